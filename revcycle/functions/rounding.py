@@ -84,3 +84,18 @@ def pct(part: Column, whole: Column, digits: int = 2, scale: int = 0) -> Column:
 def mean(total: Column, count: Column, digits: int, scale: int = 0) -> Column:
     """Rounded mean from an exact total and a row count."""
     return round_ratio(as_integer(total, scale), as_integer(count, 0) * _lit_int(10**scale), digits)
+
+
+def fixed(col: str | Column, scale: int) -> Column:
+    """A value already rounded to `scale` digits, as an exact DECIMAL.
+
+    Spark converts a double to DECIMAL through its shortest decimal text, so
+    a rounded rate such as 12.3456 becomes exactly 12.3456.
+    """
+    c = F.col(col) if isinstance(col, str) else col
+    return c.cast(DecimalType(24, scale))
+
+
+def exact_diff(a: str | Column, b: str | Column, scale: int) -> Column:
+    """``a - b`` of two values rounded to `scale` digits, computed exactly; DOUBLE out."""
+    return (fixed(a, scale) - fixed(b, scale)).cast("double")

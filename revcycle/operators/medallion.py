@@ -278,3 +278,34 @@ def kpi_month_row(silver: DataFrame, month: str | dt.date = "2025-06",
         F.lit(float(days_in_ar)).alias("avg_days_in_ar"),
         "claims_received", "claims_paid", "claims_denied",
     ).select(*KPI_COLUMNS)
+
+
+def kpi_monthly(silver: DataFrame, days_in_ar: float = 40.0) -> DataFrame:
+    """One KPI row per distinct non-NULL service month, dated its first day."""
+    rows = silver.filter(F.col("service_month").isNotNull()).groupBy(
+        F.col("service_month").alias("kpi_date")).agg(*_kpi_counts())
+    return rows.select(
+        "kpi_date",
+        F.year("kpi_date").cast("bigint").alias("year"),
+        F.month("kpi_date").cast("bigint").alias("month"),
+        *_kpi_rates(),
+        F.lit(float(days_in_ar)).alias("avg_days_in_ar"),
+        "claims_received", "claims_paid", "claims_denied",
+    ).select(*KPI_COLUMNS)
+
+
+def clean_batch(batch: DataFrame, providers: DataFrame,
+                load_ts: dt.datetime | str = DEFAULT_LOAD_TS) -> DataFrame:
+    """Silver rules applied to a newly landed batch on its own: exact copies
+    removed, invalid rows dropped, latest row per claim, enriched."""
+    rows = valid_claims(batch.select(*[c for c in SILVER_COLUMNS[:15]]).distinct())
+    return enrich_claims(dedup_claims(rows), providers, load_ts)
+
+
+def upsert_source(batch: DataFrame, providers: DataFrame,
+                  load_ts: dt.datetime | str = DEFAULT_LOAD_TS) -> DataFrame:
+    """A landed batch prepared as a merge source: exact copies removed, invalid
+    rows dropped and the silver rules applied, but no per-key pick, so a claim
+    sent twice with different values stays twice (and the merge rejects it)."""
+    rows = valid_claims(batch.select(*[c for c in SILVER_COLUMNS[:15]]).distinct())
+    return enrich_claims(rows, providers, load_ts)

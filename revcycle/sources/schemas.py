@@ -74,8 +74,10 @@ RAW = {
     "actual_lines": ACTUAL_LINES,
 }
 
-# Column order of the cleaned silver claims table.
-SILVER_COLUMNS = [f.name for f in CLAIMS.fields] + [
-    "provider_tier", "specialty", "is_network", "service_date_dt", "submit_date_dt",
-    "service_month", "days_to_submit", "silver_load_ts",
-]
+# The cleaned silver claims table: bronze columns, provider attributes, typed dates.
+SILVER_CLAIMS = StructType(CLAIMS.fields + _schema(
+    ("provider_tier", S), ("specialty", S), ("is_network", B), ("service_date_dt", DT),
+    ("submit_date_dt", DT), ("service_month", DT), ("days_to_submit", L),
+    ("silver_load_ts", TS)).fields)
+
+SILVER_COLUMNS = [f.name for f in SILVER_CLAIMS.fields]
