@@ -1,7 +1,439 @@
-"""DuckDB SQL stating what queries return, used to test them."""
+"""Reference SQL (DuckDB) stating what the report jobs return.
+
+The raw feeds are views under their own names (claims, providers, ...).
+Every query starts from one shared prelude that restates the silver and gold
+rules in SQL; tests run the jobs and these queries on the same folder and
+compare the rows.
+"""
 
 from __future__ import annotations
 
+from revcycle.functions.sqltext import bucket_sort, cents, money, pct, pdate, rr
+
+_TIE_BREAK = ", ".join(f"{c} DESC NULLS LAST" for c in [
+    "member_id", "provider_id", "claim_type", "service_date", "submit_date", "billed_amount",
+    "allowed_amount", "paid_amount", "member_liability", "claim_status", "denial_category",
+    "lob", "state", "load_timestamp"])
+
+
+def _score_sql() -> str:
+    lines = {"0-30": (1, 30, 9900, 8500), "31-60": (31, 60, 8900, 7000),
+             "61-90": (61, 90, 7400, 4500), "91-120": (91, 120, 5400, 2500),
+             "120+": (121, 365, 2900, 500)}
+    parts = []
+    for b, (first, last, top, bottom) in lines.items():
+        span = last - first
+        n = f"({top * span} - {top - bottom} * (days - {first}))::HUGEINT"
+        units = f"(sign({n}) * ((2 * abs({n}) + {span}) // {2 * span}))"
+        parts.append(f"WHEN '{b}' THEN least(greatest({units}, {bottom}), {top})::DOUBLE / 10000.0")
+    return "CASE bucket " + " ".join(parts) + " END"
+
+
+# Silver claims, denials, receivables aging (as of 2025-07-31), budget actuals and daily KPIs.
+SILVER_GOLD_PRELUDE = f"""
+WITH
+latest AS (
+  SELECT * EXCLUDE (rn) FROM (
+    SELECT *, row_number() OVER (PARTITION BY claim_id ORDER BY (load_timestamp IS NOT NULL) DESC,
+      load_timestamp DESC NULLS LAST, {_TIE_BREAK}) AS rn
+    FROM claims WHERE claim_id IS NOT NULL AND billed_amount > 0) WHERE rn = 1),
+silver AS (
+  SELECT l.claim_id, l.member_id, l.provider_id, l.claim_type, l.service_date, l.submit_date,
+    l.billed_amount, l.allowed_amount, l.paid_amount, l.member_liability,
+    upper(trim(l.claim_status)) AS claim_status, l.denial_category, l.lob, l.state,
+    l.load_timestamp, p.provider_tier, p.specialty, p.is_network,
+    {pdate('l.service_date')} AS service_date_dt, {pdate('l.submit_date')} AS submit_date_dt,
+    date_trunc('month', service_date_dt)::DATE AS service_month,
+    date_diff('day', service_date_dt, submit_date_dt)::BIGINT AS days_to_submit,
+    TIMESTAMPTZ '2025-08-01 00:00:00+00' AS silver_load_ts
+  FROM latest l LEFT JOIN providers p ON l.provider_id = p.provider_id),
+appeal_pick AS (
+  SELECT claim_id, appeal_dt AS appeal_date, outcome AS appeal_outcome FROM (
+    SELECT claim_id, {pdate('appeal_date')} AS appeal_dt, lower(trim(appeal_outcome)) AS outcome,
+      row_number() OVER (PARTITION BY claim_id ORDER BY appeal_level DESC NULLS LAST,
+        appeal_dt DESC, appeal_id DESC NULLS LAST, outcome DESC NULLS LAST) AS rn
+    FROM appeals WHERE {pdate('appeal_date')} IS NOT NULL) WHERE rn = 1),
+denials AS (
+  SELECT 'DEN-' || s.claim_id AS denial_id, s.claim_id, s.member_id, s.provider_id,
+    s.submit_date_dt AS denial_date, s.denial_category, c.carc_code, c.denial_description,
+    c.recommended_action, s.billed_amount AS denial_amount,
+    a.appeal_date IS NOT NULL AS is_appealed, a.appeal_date, a.appeal_outcome, s.lob, s.state
+  FROM silver s LEFT JOIN denial_codes c ON s.denial_category = c.denial_category
+  LEFT JOIN appeal_pick a ON s.claim_id = a.claim_id
+  WHERE s.claim_status = 'DENIED'),
+ar_days AS (
+  SELECT *, date_diff('day', submit_date_dt, DATE '2025-07-31')::BIGINT AS days,
+    CASE WHEN days <= 30 THEN '0-30' WHEN days <= 60 THEN '31-60' WHEN days <= 90 THEN '61-90'
+         WHEN days <= 120 THEN '91-120' ELSE '120+' END AS bucket
+  FROM silver WHERE claim_status IN ('DENIED', 'PENDING') AND submit_date_dt IS NOT NULL
+    AND submit_date_dt <= DATE '2025-07-31'),
+ar AS (
+  SELECT 'AR-' || claim_id AS ar_id, claim_id, member_id, provider_id,
+    service_date_dt AS service_date,
+    ({money('billed_amount')} - {money('paid_amount')} - {money('member_liability')})::DOUBLE
+      AS balance_amount,
+    lob, state, bucket AS aging_bucket, days AS days_outstanding,
+    {_score_sql()} AS recovery_score, claim_status = 'DENIED' AS denial_related
+  FROM ar_days),
+budget_sums AS (
+  SELECT period, department, sum({money('budget_amount')}) AS b FROM budget_lines GROUP BY ALL),
+actual_sums AS (
+  SELECT period, department, sum({money('amount')}) AS a FROM (
+    SELECT DISTINCT ON (entry_id) * FROM actual_lines WHERE department IS NOT NULL)
+  GROUP BY ALL),
+budget AS (
+  SELECT coalesce(bs.period, acs.period) AS period,
+    substr(coalesce(bs.period, acs.period), 1, 4)::BIGINT AS year,
+    substr(coalesce(bs.period, acs.period), 6, 2)::BIGINT AS month,
+    coalesce(bs.department, acs.department) AS department,
+    bs.b::DOUBLE AS budget_amount, acs.a::DOUBLE AS actual_amount,
+    (acs.a - bs.b)::DOUBLE AS variance_amount,
+    CASE WHEN bs.b <> 0 THEN {rr(cents('acs.a - bs.b') + ' * 100', cents('bs.b'), 2)} END
+      AS variance_pct
+  FROM budget_sums bs FULL OUTER JOIN actual_sums acs
+    ON bs.period = acs.period AND bs.department = acs.department),
+kpi AS (
+  SELECT d.kpi_date, year(d.kpi_date)::BIGINT AS year, month(d.kpi_date)::BIGINT AS month,
+    {rr('d.denied', 'd.received', 4)} AS denial_rate,
+    {rr('d.paid_c', 'd.billed_c', 4)} AS collection_rate,
+    {rr('a.days_sum', 'a.n', 1)} AS avg_days_in_ar,
+    d.received AS claims_received, d.paid AS claims_paid, d.denied AS claims_denied
+  FROM (SELECT service_date_dt AS kpi_date, count(*) AS received,
+          count(*) FILTER (claim_status = 'PAID') AS paid,
+          count(*) FILTER (claim_status = 'DENIED') AS denied,
+          {cents(f"sum({money('paid_amount')})")} AS paid_c,
+          {cents(f"sum({money('billed_amount')})")} AS billed_c
+        FROM silver WHERE service_date_dt IS NOT NULL GROUP BY 1) d
+  LEFT JOIN (SELECT service_date AS kpi_date, sum(days_outstanding) AS days_sum, count(*) AS n
+             FROM ar GROUP BY 1) a ON d.kpi_date = a.kpi_date)
+"""
+
+_BILLED = cents(f"sum({money('billed_amount')})")
+_PAID = cents(f"sum({money('paid_amount')})")
+_DENIED = "count(*) FILTER (claim_status = 'DENIED')"
+
+
+def _r0(sum_cents: str) -> str:
+    return rr(sum_cents, "100", 0)
+
+
+def _r2(sum_cents: str) -> str:
+    return rr(sum_cents, "100", 2)
+
+
+CLAIMS_BY_STATUS = f"""
+SELECT claim_status, count(*) AS claim_count, {_r2(_BILLED)} AS total_billed,
+  {_r2(_PAID)} AS total_paid, {rr(_BILLED, 'count(*) * 100', 2)} AS avg_billed
+FROM silver GROUP BY claim_status"""
+
+OVERALL_RATES = f"""
+SELECT count(*) AS total_claims, {_DENIED} AS denied_claims,
+  count(*) FILTER (claim_status = 'PAID') AS paid_claims,
+  count(*) FILTER (claim_status = 'PENDING') AS pending_claims,
+  {pct(_DENIED, 'count(*)')} AS denial_rate_pct, {pct(_PAID, _BILLED)} AS collection_rate_pct
+FROM silver"""
+
+MONTHLY_VOLUME = f"""
+SELECT service_month, count(*) AS claims_submitted, {_DENIED} AS claims_denied,
+  {_r0(_BILLED)} AS total_billed, {_r0(_PAID)} AS total_collected,
+  {pct(_DENIED, 'count(*)')} AS denial_rate_pct
+FROM silver WHERE service_month IS NOT NULL GROUP BY service_month"""
+
+LOB_SUMMARY = f"""
+SELECT lob, count(*) AS total_claims, {_DENIED} AS denied_claims, {_r0(_BILLED)} AS total_billed,
+  {_r0(_PAID)} AS total_paid, {pct(_DENIED, 'count(*)')} AS denial_rate_pct,
+  {pct(_PAID, _BILLED)} AS collection_rate_pct
+FROM silver GROUP BY lob"""
+
+STATE_FINANCIALS = f"""
+SELECT state, count(*) AS claim_count, {_r0(_BILLED)} AS total_billed, {_r0(_PAID)} AS total_paid,
+  {_r0(cents(f"sum({money('member_liability')})"))} AS total_member_liability,
+  {_r0(cents(f"sum({money('billed_amount')} - {money('paid_amount')} - {money('member_liability')})"))}
+    AS total_uncollected,
+  {pct(_PAID, _BILLED)} AS collection_rate_pct
+FROM silver GROUP BY state"""
+
+TOP_PROVIDERS_BILLED = f"""
+SELECT * FROM (
+  SELECT s.provider_id, p.provider_name, p.specialty, p.provider_tier, p.is_network,
+    count(*) AS claim_count, {_r0(_BILLED.replace('billed_amount', 's.billed_amount'))} AS total_billed,
+    {_r0(_PAID.replace('paid_amount', 's.paid_amount'))} AS total_paid,
+    {rr(_BILLED.replace('billed_amount', 's.billed_amount'), 'count(*) * 100', 2)} AS avg_billed,
+    {pct(_DENIED.replace('claim_status', 's.claim_status'), 'count(*)')} AS denial_rate_pct
+  FROM silver s JOIN providers p ON s.provider_id = p.provider_id
+  GROUP BY s.provider_id, p.provider_name, p.specialty, p.provider_tier, p.is_network)
+ORDER BY total_billed DESC, provider_id LIMIT 10"""
+
+SPECIALTY_DENIALS = f"""
+SELECT p.specialty, count(*) AS total_claims, {_DENIED.replace('claim_status', 's.claim_status')}
+    AS denied_claims,
+  {pct(_DENIED.replace('claim_status', 's.claim_status'), 'count(*)')} AS denial_rate_pct,
+  {_r0(_BILLED.replace('billed_amount', 's.billed_amount'))} AS total_billed,
+  {pct(_PAID.replace('paid_amount', 's.paid_amount'), _BILLED.replace('billed_amount', 's.billed_amount'))}
+    AS collection_rate_pct
+FROM silver s JOIN providers p ON s.provider_id = p.provider_id GROUP BY p.specialty"""
+
+_DEN_AMT = cents(f"sum({money('denial_amount')})")
+_APPEALED = "count(*) FILTER (is_appealed)"
+_APPROVED = "count(*) FILTER (appeal_outcome = 'approved')"
+
+DENIAL_CATEGORY_SUMMARY = f"""
+SELECT denial_category, carc_code, denial_description, count(*) AS denial_count,
+  {_r0(_DEN_AMT)} AS total_denied_amount, {rr(_DEN_AMT, 'count(*) * 100', 2)} AS avg_denied_amount,
+  {_APPEALED} AS appealed_count, {pct(_APPEALED, 'count(*)')} AS appeal_rate_pct,
+  {pct(_APPROVED, _APPEALED)} AS appeal_win_rate_pct
+FROM denials GROUP BY ALL"""
+
+DENIAL_HEATMAP = f"""
+SELECT state, denial_category, count(*) AS denial_count, {_r0(_DEN_AMT)} AS total_amount,
+  {rr(_DEN_AMT, 'count(*) * 100', 2)} AS avg_amount
+FROM denials GROUP BY ALL"""
+
+MONTHLY_REVENUE_BY_LOB = f"""
+SELECT lob, service_month, count(*) AS claim_count, {_r0(_BILLED)} AS total_billed,
+  {_r0(_PAID)} AS total_collected, {_r0(f"{_BILLED} - {_PAID}")} AS revenue_gap,
+  {pct(_PAID, _BILLED)} AS collection_rate_pct
+FROM silver WHERE service_date_dt >= DATE '2024-01-01' GROUP BY ALL"""
+
+TOP_MEMBERS_BILLED = f"""
+SELECT * FROM (
+  SELECT s.member_id, m.state, m.plan_type, m.lob, count(*) AS total_claims,
+    {_r2(_BILLED.replace('billed_amount', 's.billed_amount'))} AS total_billed,
+    {_r2(_PAID.replace('paid_amount', 's.paid_amount'))} AS total_paid,
+    {_r2(_BILLED.replace('billed_amount', 's.billed_amount') + ' - ' + _PAID.replace('paid_amount', 's.paid_amount'))}
+      AS total_outstanding
+  FROM silver s JOIN members m ON s.member_id = m.member_id
+  GROUP BY s.member_id, m.state, m.plan_type, m.lob)
+ORDER BY total_billed DESC, member_id LIMIT 10"""
+
+PROVIDERS_BY_SPECIALTY = f"""
+SELECT specialty, count(DISTINCT provider_id) AS provider_count,
+  count(*) FILTER (is_network) AS in_network_count,
+  count(*) FILTER (NOT is_network) AS out_of_network_count,
+  {pct('count(*) FILTER (is_network)', 'count(DISTINCT provider_id)', 1)} AS in_network_pct
+FROM providers GROUP BY specialty"""
+
+DAYS_TO_SUBMIT_BY_TYPE = f"""
+SELECT claim_type, count(*) AS claim_count, {rr('sum(days_to_submit)', 'count(*)', 1)}
+    AS avg_days_to_submit,
+  min(days_to_submit) AS min_days, max(days_to_submit) AS max_days,
+  CASE WHEN sum(days_to_submit) > 30 * count(*) THEN '⚠ Timely filing risk' ELSE '✓ OK' END
+    AS filing_flag
+FROM silver WHERE claim_status = 'PAID' AND days_to_submit IS NOT NULL GROUP BY claim_type"""
+
+TOP_DENIAL_CATEGORY_BY_LOB = """
+SELECT lob, denial_category, denial_count FROM (
+  SELECT *, max(denial_count) OVER (PARTITION BY lob) AS top FROM (
+    SELECT lob, denial_category, count(*) AS denial_count
+    FROM silver WHERE claim_status = 'DENIED' AND denial_category IS NOT NULL
+    GROUP BY lob, denial_category))
+WHERE denial_count = top"""
+
+OON_RATE_BY_STATE = f"""
+SELECT s.state, count(*) AS total_claims,
+  count(*) FILTER (p.is_network = false) AS oon_claims,
+  count(*) FILTER (p.is_network) AS in_network_claims,
+  {pct('count(*) FILTER (p.is_network = false)', 'count(*)')} AS oon_rate_pct
+FROM silver s JOIN providers p ON s.provider_id = p.provider_id GROUP BY s.state"""
+
+PROVIDER_WRITE_OFF = f"""
+SELECT * FROM (
+  SELECT s.provider_id, p.provider_name, p.specialty, count(*) AS total_claims,
+    count(*) FILTER (s.claim_status = 'DENIED') AS denied_claims,
+    count(*) FILTER (s.claim_status = 'DENIED' AND d.is_appealed = false) AS written_off_claims,
+    {pct("count(*) FILTER (s.claim_status = 'DENIED' AND d.is_appealed = false)", 'count(*)')}
+      AS write_off_rate_pct
+  FROM silver s JOIN providers p ON s.provider_id = p.provider_id
+  LEFT JOIN denials d ON s.claim_id = d.claim_id
+  WHERE s.service_month >= DATE '2025-01-31'
+  GROUP BY s.provider_id, p.provider_name, p.specialty HAVING count(*) >= 10)
+ORDER BY write_off_rate_pct DESC, provider_id LIMIT 20"""
+
+DS_CLAIMS_TREND = f"""
+SELECT service_month, lob, count(*) AS total_claims, {_DENIED} AS denied_claims,
+  count(*) FILTER (claim_status = 'PAID') AS paid_claims, {_r0(_BILLED)} AS total_billed,
+  {_r0(_PAID)} AS total_collected, {pct(_DENIED, 'count(*)')} AS denial_rate_pct,
+  {pct(_PAID, _BILLED)} AS collection_rate_pct
+FROM silver WHERE service_month >= DATE '2024-01-01' GROUP BY ALL"""
+
+_BAL = cents(f"sum({money('balance_amount')})")
+_SCORE_SUM = "(sum(recovery_score::DECIMAL(9,4)) * 10000)::HUGEINT"
+
+DS_AR_AGING = f"""
+SELECT aging_bucket, lob, count(*) AS record_count, {_r0(_BAL)} AS total_balance,
+  {rr(_SCORE_SUM, 'count(*) * 10000', 4)} AS avg_recovery_score,
+  {rr('sum(days_outstanding)', 'count(*)', 1)} AS avg_days_outstanding,
+  {bucket_sort()} AS bucket_sort,
+  {pct(_BAL, f"sum({_BAL}) OVER (PARTITION BY lob)")} AS pct_of_lob
+FROM ar GROUP BY aging_bucket, lob"""
+
+DS_DENIAL_BREAKDOWN = f"""
+SELECT denial_category, carc_code, denial_description, lob, state, count(*) AS denial_count,
+  {_r0(_DEN_AMT)} AS total_denied_amount, {rr(_DEN_AMT, 'count(*) * 100', 2)} AS avg_denied_amount,
+  {_APPEALED} AS appealed_count, {pct(_APPROVED, _APPEALED)} AS appeal_win_rate_pct
+FROM denials GROUP BY ALL"""
+
+
+def _rolling(col: str, scale: int, digits: int) -> str:
+    frame = "OVER (ORDER BY kpi_date ROWS BETWEEN 6 PRECEDING AND CURRENT ROW)"
+    s = f"(sum(({col})::DECIMAL(18,{scale})) {frame} * {10 ** scale})::HUGEINT"
+    return rr(s, f"count({col}) {frame} * {10 ** scale}", digits)
+
+
+KPI_ROLLING_7D = f"""
+SELECT kpi_date, denial_rate, collection_rate, avg_days_in_ar,
+  {_rolling('denial_rate', 4, 4)} AS rolling_7d_denial_rate,
+  {_rolling('collection_rate', 4, 4)} AS rolling_7d_collection_rate
+FROM kpi"""
+
+DS_KPI_TREND = f"""
+SELECT *, {_rolling('denial_rate', 4, 4)} AS rolling_7d_denial_rate,
+  {_rolling('collection_rate', 4, 4)} AS rolling_7d_collection_rate,
+  {_rolling('avg_days_in_ar', 1, 1)} AS rolling_7d_days_in_ar
+FROM kpi"""
+
+KPI_DAILY_BUILD = "SELECT * FROM kpi"
+BUDGET_ACTUALS_BUILD = "SELECT * FROM budget"
+SILVER_DENIALS_BUILD = "SELECT * FROM denials"
+AR_AGING_BUILD = "SELECT * FROM ar"
+SILVER_CLAIMS_BUILD = "SELECT * FROM silver"
+
+BUDGET_YTD = f"""
+SELECT department, {_r0(cents(f"sum({money('budget_amount')})"))} AS ytd_budget,
+  {_r0(cents(f"sum({money('actual_amount')})"))} AS ytd_actual,
+  {_r0(cents(f"sum({money('variance_amount')})"))} AS ytd_variance,
+  {pct(cents(f"sum({money('variance_amount')})"), cents(f"sum({money('budget_amount')})"))}
+    AS ytd_variance_pct
+FROM budget WHERE year = 2024 AND budget_amount IS NOT NULL AND actual_amount IS NOT NULL
+GROUP BY department"""
+
+_AR_SUMS = f"""count(*) AS record_count, {_BAL} AS bal_c, {_SCORE_SUM} AS score_u,
+  sum(days_outstanding) AS days_sum,
+  (sum({money('balance_amount')} * recovery_score::DECIMAL(9,4)) * 1000000)::HUGEINT AS coll_u,
+  (sum({money('balance_amount')} * (1 - recovery_score::DECIMAL(9,4))) * 1000000)::HUGEINT AS wo_u"""
+
+AR_RECOVERY_WATERFALL = f""",
+g AS (SELECT aging_bucket, lob, {_AR_SUMS} FROM ar GROUP BY aging_bucket, lob),
+h AS (SELECT *, {bucket_sort()} AS bucket_sort,
+        (sign(coll_u) * ((abs(coll_u) + 5000) // 10000)) AS coll2 FROM g)
+SELECT aging_bucket, lob, record_count, bal_c::DOUBLE / 100.0 AS total_balance,
+  {rr('score_u', 'record_count * 10000', 4)} AS avg_recovery_score,
+  coll2::DOUBLE / 100.0 AS expected_collections,
+  {rr('wo_u', '1000000', 2)} AS expected_writeoff, bucket_sort,
+  (sum(coll2) OVER (PARTITION BY lob ORDER BY bucket_sort ROWS UNBOUNDED PRECEDING))::DOUBLE
+    / 100.0 AS cumulative_expected_collections,
+  {pct('sum(coll2) OVER (PARTITION BY lob ORDER BY bucket_sort ROWS UNBOUNDED PRECEDING)',
+       'sum(bal_c) OVER (PARTITION BY lob)')} AS cumulative_recovery_pct_of_ar,
+  {pct('coll2', 'bal_c')} AS bucket_recovery_pct
+FROM h"""
+
+AR_WRITEOFF_CONCENTRATION = f""",
+g AS (
+  SELECT lob, (sum({money('balance_amount')} * (1 - recovery_score::DECIMAL(9,4))) * 1000000)::HUGEINT AS t,
+    (coalesce(sum({money('balance_amount')} * (1 - recovery_score::DECIMAL(9,4)))
+      FILTER (aging_bucket = '120+'), 0) * 1000000)::HUGEINT AS o
+  FROM ar GROUP BY lob)
+SELECT lob, {rr('t', '1000000', 2)} AS total_expected_writeoff,
+  {rr('o', '1000000', 2)} AS writeoff_120_plus, {pct('o', 't')} AS writeoff_120_plus_pct,
+  CASE WHEN t <> 0 AND o * 100 > 60 * t THEN 'High write-off concentration' ELSE 'Normal' END
+    AS concentration_flag
+FROM g"""
+
+AR_HIGH_RISK_BY_STATE = """
+SELECT state, count(*) AS high_risk_count FROM ar
+WHERE aging_bucket = '120+' AND balance_amount > 10000 AND recovery_score < 0.20 GROUP BY state"""
+
+MV_BY_LOB = f"""
+SELECT s.lob, {pct("count(*) FILTER (s.claim_status = 'DENIED')", 'count(s.claim_status)')}
+    AS denial_rate,
+  {pct(_PAID.replace('paid_amount', 's.paid_amount'), _BILLED.replace('billed_amount', 's.billed_amount'))}
+    AS collection_rate,
+  sum({money('a.balance_amount')})::DOUBLE AS total_ar_balance, count(a.ar_id) AS record_count
+FROM ar a LEFT JOIN silver s ON a.claim_id = s.claim_id GROUP BY s.lob"""
+
+MV_HIGH_VALUE_RISK = f"""
+SELECT coalesce(balance_amount > 10000 AND aging_bucket = '120+', false) AS is_high_value_risk,
+  count(*) AS record_count, sum({money('balance_amount')})::DOUBLE AS total_ar_balance
+FROM ar GROUP BY 1"""
+
+MV_PRIOR_AUTH_BY_STATE = f"""
+SELECT state, count(*) AS total_claims,
+  count(*) FILTER (claim_status = 'DENIED' AND denial_category = 'prior_auth') AS prior_auth_denials,
+  {pct("count(*) FILTER (claim_status = 'DENIED' AND denial_category = 'prior_auth')", 'count(*)')}
+    AS prior_auth_denial_rate
+FROM silver WHERE service_date_dt BETWEEN DATE '2024-01-01' AND DATE '2024-12-31' GROUP BY state"""
+
+RUN_SUMMARY = f"""
+SELECT lob, count(*) AS total_claims, count(*) FILTER (claim_status = 'PAID') AS paid_claims,
+  {_DENIED} AS denied_claims, {_r0(_BILLED)} AS total_billed, {_r0(_PAID)} AS total_collected,
+  {pct(_DENIED, 'count(*)')} AS denial_rate_pct
+FROM silver WHERE service_month = DATE '2025-06-01' GROUP BY lob"""
+
+MEMBER_PLAN_TYPE = """
+SELECT member_id, lob, CASE lob WHEN 'MA' THEN 'HMO' WHEN 'MCD' THEN 'Managed_Medicaid'
+  WHEN 'COM' THEN 'PPO' END AS plan_type FROM members"""
+
+CLAIMS_AS_OF_LOAD = """
+SELECT * FROM claims
+WHERE load_timestamp IS NULL OR load_timestamp <= TIMESTAMPTZ '2025-03-31 23:59:59.999999+00'"""
+
+DQ_INVALID_AMOUNTS = """
+SELECT 'invalid_billed_amounts' AS "check", count(*)::DOUBLE AS observed,
+  CASE WHEN count(*) > 0 THEN 'FAIL' ELSE 'PASS' END AS status
+FROM claims WHERE billed_amount IS NULL OR billed_amount <= 0"""
+
+DQ_DUPLICATE_KEYS = """
+SELECT 'duplicate_claim_ids' AS "check", count(*)::DOUBLE AS observed,
+  CASE WHEN count(*) > 0 THEN 'FAIL' ELSE 'PASS' END AS status
+FROM (SELECT claim_id FROM claims WHERE claim_id IS NOT NULL GROUP BY 1 HAVING count(*) > 1)"""
+
+_PRELUDED = {
+    "silver_claims_build": SILVER_CLAIMS_BUILD,
+    "silver_denials_build": SILVER_DENIALS_BUILD,
+    "ar_aging_build": AR_AGING_BUILD,
+    "budget_actuals_build": BUDGET_ACTUALS_BUILD,
+    "kpi_daily_build": KPI_DAILY_BUILD,
+    "claims_by_status": CLAIMS_BY_STATUS,
+    "overall_rates": OVERALL_RATES,
+    "monthly_volume": MONTHLY_VOLUME,
+    "lob_summary": LOB_SUMMARY,
+    "state_financials": STATE_FINANCIALS,
+    "top_providers_billed": TOP_PROVIDERS_BILLED,
+    "specialty_denials": SPECIALTY_DENIALS,
+    "denial_category_summary": DENIAL_CATEGORY_SUMMARY,
+    "denial_heatmap": DENIAL_HEATMAP,
+    "monthly_revenue_by_lob": MONTHLY_REVENUE_BY_LOB,
+    "top_members_billed": TOP_MEMBERS_BILLED,
+    "days_to_submit_by_type": DAYS_TO_SUBMIT_BY_TYPE,
+    "top_denial_category_by_lob": TOP_DENIAL_CATEGORY_BY_LOB,
+    "oon_rate_by_state": OON_RATE_BY_STATE,
+    "provider_write_off": PROVIDER_WRITE_OFF,
+    "ds_claims_trend": DS_CLAIMS_TREND,
+    "ds_ar_aging": DS_AR_AGING,
+    "ds_denial_breakdown": DS_DENIAL_BREAKDOWN,
+    "ds_kpi_trend": DS_KPI_TREND,
+    "kpi_rolling_7d": KPI_ROLLING_7D,
+    "budget_ytd": BUDGET_YTD,
+    "ar_recovery_waterfall": AR_RECOVERY_WATERFALL,
+    "ar_writeoff_concentration": AR_WRITEOFF_CONCENTRATION,
+    "ar_high_risk_by_state": AR_HIGH_RISK_BY_STATE,
+    "mv_by_lob": MV_BY_LOB,
+    "mv_high_value_risk": MV_HIGH_VALUE_RISK,
+    "mv_prior_auth_by_state": MV_PRIOR_AUTH_BY_STATE,
+    "run_summary": RUN_SUMMARY,
+}
+
+_PLAIN = {
+    "providers_by_specialty": PROVIDERS_BY_SPECIALTY,
+    "member_plan_type": MEMBER_PLAN_TYPE,
+    "claims_as_of_load": CLAIMS_AS_OF_LOAD,
+    "dq_invalid_amounts": DQ_INVALID_AMOUNTS,
+    "dq_duplicate_keys": DQ_DUPLICATE_KEYS,
+}
+
 
 def oracle_queries() -> dict[str, str]:
-    return {}
+    """Query name -> complete DuckDB SQL over the raw feeds."""
+    out = {name: SILVER_GOLD_PRELUDE + sql for name, sql in _PRELUDED.items()}
+    out.update({name: sql.strip() for name, sql in _PLAIN.items()})
+    return out
