@@ -7,16 +7,17 @@
 * daily and monthly KPI rows
 
 Skew: one provider holds about a tenth of all claims, and any key may hold
-far more.  "Latest row per key" is therefore an aggregation (``max`` of a
-struct), which combines rows map-side before the shuffle, instead of a window
-that ships every row of a hot key to one task.
+far more.  "Latest row per key" is a ``row_number() = 1`` filter, which Spark
+plans as a group limit on both sides of the shuffle: each input partition
+keeps only its best row per key before anything is shuffled, so a hot key
+arrives at its task as at most one row per input partition.
 """
 
 from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from revcycle.functions.dates import month_start, parse_iso_date, to_date, utc
@@ -53,10 +54,10 @@ def latest_per_key(df: DataFrame, key: str, order: list[Column]) -> DataFrame:
     are kept as one group.
     """
     others = [c for c in df.columns if c != key]
-    packed = F.struct(*[o.alias(f"_o{i}") for i, o in enumerate(order)],
-                      *[F.col(c) for c in others])
-    return (df.groupBy(key).agg(F.max(packed).alias("_r"))
-            .select(key, *[F.col(f"_r.{c}").alias(c) for c in others]))
+    ranking = Window.partitionBy(key).orderBy(
+        *[o.desc_nulls_last() for o in order], *[F.col(c).desc_nulls_last() for c in others])
+    return (df.withColumn("_pick", F.row_number().over(ranking))
+            .filter(F.col("_pick") == 1).drop("_pick"))
 
 
 def valid_claims(bronze: DataFrame) -> DataFrame:
