@@ -121,75 +121,93 @@ def gold_rebuild(spark: SparkSession, data_dir: str) -> DataFrame:
 # --- claim, denial and provider summaries -----------------------------------
 
 def claims_member_preview(spark, data_dir):
+    """First `n` claims by id with the member's full name (first, space, last)."""
     i = Inputs(spark, data_dir)
     return claims.claims_member_preview(i.silver, i.raw.members)
 
 
 def claims_by_status(spark, data_dir):
+    """Per status: count, billed and paid totals and mean billed, largest first."""
     return claims.claims_by_status(Inputs(spark, data_dir).silver)
 
 
 def overall_rates(spark, data_dir):
+    """Portfolio totals in exactly one row."""
     return claims.overall_rates(Inputs(spark, data_dir).silver)
 
 
 def monthly_volume(spark, data_dir):
+    """Per service month: volume, denials, billed and collected, denial rate."""
     return claims.monthly_volume(Inputs(spark, data_dir).silver)
 
 
 def top_providers_billed(spark, data_dir):
+    """The `n` providers with the largest rounded billed total (ties by id)."""
     i = Inputs(spark, data_dir)
     return claims.top_providers_billed(i.silver, i.raw.providers)
 
 
 def specialty_denials(spark, data_dir):
+    """Per provider specialty: volume, denial rate, billed and collection rate."""
     i = Inputs(spark, data_dir)
     return claims.specialty_denials(i.silver, i.raw.providers)
 
 
 def lob_summary(spark, data_dir):
+    """Per line of business: claims, denials, billed, paid, denial and collection rates."""
     return claims.lob_summary(Inputs(spark, data_dir).silver)
 
 
 def state_financials(spark, data_dir):
+    """Per claim state: billed, paid, member liability, uncollected and collection rate."""
     return claims.state_financials(Inputs(spark, data_dir).silver)
 
 
 def denial_category_summary(spark, data_dir):
+    """Per category and reason code: denials, amounts, appeal rate and win rate."""
     return claims.denial_category_summary(Inputs(spark, data_dir).denials)
 
 
 def denial_heatmap(spark, data_dir):
+    """Per state and category, in long form: denial count, total and mean amount."""
     return claims.denial_heatmap(Inputs(spark, data_dir).denials)
 
 
 def monthly_revenue_by_lob(spark, data_dir):
+    """Per lob and month from `start`: billed, collected, revenue gap and collection rate."""
     return claims.monthly_revenue_by_lob(Inputs(spark, data_dir).silver)
 
 
 def top_members_billed(spark, data_dir):
+    """The `n` members with the largest billed total, with state, plan and lob."""
     i = Inputs(spark, data_dir)
     return claims.top_members_billed(i.silver, i.raw.members)
 
 
 def providers_by_specialty(spark, data_dir):
+    """Per specialty: providers, in- and out-of-network counts, in-network share (r1)."""
     return claims.providers_by_specialty(RawTables(spark, data_dir).providers)
 
 
 def days_to_submit_by_type(spark, data_dir):
+    """Submission lag of PAID claims per type; flags types whose mean lag exceeds
+    `risk_days`."""
     return claims.days_to_submit_by_type(Inputs(spark, data_dir).silver)
 
 
 def top_denial_category_by_lob(spark, data_dir):
+    """Most frequent denial category in each lob; tied categories all kept."""
     return claims.top_denial_category_by_lob(Inputs(spark, data_dir).silver)
 
 
 def oon_rate_by_state(spark, data_dir):
+    """Per claim state: claims served out of network and their share (r2)."""
     i = Inputs(spark, data_dir)
     return claims.oon_rate_by_state(i.silver, i.raw.providers)
 
 
 def provider_write_off(spark, data_dir):
+    """Providers with the highest share of recent claims denied and never appealed."""
     i = Inputs(spark, data_dir)
     return claims.provider_write_off(i.silver, i.raw.providers, i.denials)
 
@@ -197,58 +215,73 @@ def provider_write_off(spark, data_dir):
 # --- trends and rankings ------------------------------------------------------
 
 def denial_trend_rolling(spark, data_dir):
+    """Monthly denial rate (r4) per lob with change, 3-row mean, deviation and alert."""
     return trends.denial_trend_rolling(Inputs(spark, data_dir).silver)
 
 
 def denial_spikes(spark, data_dir):
+    """Only the spike months of the rolling trend, largest deviation first."""
     return trends.denial_spikes(Inputs(spark, data_dir).silver)
 
 
 def denial_mom(spark, data_dir):
+    """Monthly denial rate (r4) per lob against the previous month."""
     return trends.denial_mom(Inputs(spark, data_dir).silver)
 
 
 def ytd_collections(spark, data_dir):
+    """PAID claims per lob and month with year-to-date running totals of the rounded sums."""
     return trends.ytd_collections(Inputs(spark, data_dir).silver)
 
 
 def kpi_rolling_7d(spark, data_dir):
+    """Daily denial and collection fractions with `rows`-row rolling means (r4)."""
     return trends.kpi_rolling_7d(Inputs(spark, data_dir).kpi)
 
 
 def collection_breach_months(spark, data_dir):
+    """Per month, from each day's unrounded `rows`-row rolling collection mean: its monthly
+    average and minimum as % (r2), days below `threshold` and a status."""
     return trends.collection_breach_months(Inputs(spark, data_dir).kpi)
 
 
 def collection_trend_mom(spark, data_dir):
+    """Monthly collection rate (r4) of one lob against the previous month."""
     return trends.collection_trend_mom(Inputs(spark, data_dir).silver)
 
 
 def collection_yoy(spark, data_dir):
+    """Monthly collection rate of one lob beside the same month one year earlier."""
     return trends.collection_yoy(Inputs(spark, data_dir).silver)
 
 
 def provider_scorecard(spark, data_dir):
+    """Rank providers within their specialty on denial rate, collection rate and volume;
+    tier them and keep those with percentile at most `top`."""
     i = Inputs(spark, data_dir)
     return trends.provider_scorecard(i.silver, i.raw.providers)
 
 
 def scorecard_oon_vs_specialty(spark, data_dir):
+    """Out-of-network top performers with their denial rate against the specialty mean."""
     i = Inputs(spark, data_dir)
     return trends.scorecard_oon_vs_specialty(i.silver, i.raw.providers)
 
 
 def provider_rank_in_state(spark, data_dir):
+    """Providers with the highest denial rates in each claim state (ties at the cut kept)."""
     i = Inputs(spark, data_dir)
     return trends.provider_rank_in_state(i.silver, i.raw.providers)
 
 
 def provider_peer_deviation(spark, data_dir):
+    """Each provider's denial rate in a state against its state and specialty peers."""
     i = Inputs(spark, data_dir)
     return trends.provider_peer_deviation(i.silver, i.raw.providers)
 
 
 def provider_scorecard_yoy(spark, data_dir):
+    """Composite scores of two years side by side with denial rates and a trend."""
     i = Inputs(spark, data_dir)
     return trends.provider_scorecard_yoy(i.silver, i.raw.providers)
 
@@ -256,61 +289,78 @@ def provider_scorecard_yoy(spark, data_dir):
 # --- receivables and budget ---------------------------------------------------
 
 def ar_bucket_share(spark, data_dir):
+    """Per bucket and lob: counts, balances, mean score and days, and the lob's share of the
+    bucket's (rounded) balance."""
     return finance.ar_bucket_share(Inputs(spark, data_dir).ar)
 
 
 def ar_at_risk(spark, data_dir):
+    """Old, unlikely-to-recover receivables per state, lob and specialty with large
+    exposure."""
     i = Inputs(spark, data_dir)
     return finance.ar_at_risk(i.ar, i.raw.providers)
 
 
 def ar_critical_by_state(spark, data_dir):
+    """Per claim state: receivables at risk and the critical subset with its balance."""
     i = Inputs(spark, data_dir)
     return finance.ar_critical_by_state(i.ar, i.silver, i.raw.providers)
 
 
 def ar_recovery_waterfall(spark, data_dir):
+    """Expected collections and write-offs per bucket and lob, with cumulative recovery in
+    bucket order within each lob."""
     return finance.ar_recovery_waterfall(Inputs(spark, data_dir).ar)
 
 
 def ar_writeoff_concentration(spark, data_dir):
+    """Share of expected write-off sitting in the oldest bucket, per lob."""
     return finance.ar_writeoff_concentration(Inputs(spark, data_dir).ar)
 
 
 def ar_high_risk_by_state(spark, data_dir):
+    """Count per state of oldest-bucket receivables above `min_balance` scoring below
+    `max_score`."""
     return finance.ar_high_risk_by_state(Inputs(spark, data_dir).ar)
 
 
 def ar_at_risk_by_provider(spark, data_dir):
+    """Providers with the largest oldest-bucket, low-score balances."""
     i = Inputs(spark, data_dir)
     return finance.ar_at_risk_by_provider(i.ar, i.raw.providers)
 
 
 def ar_claim_join(spark, data_dir):
+    """First `n` receivables by id with their claim's status, lob and amounts."""
     i = Inputs(spark, data_dir)
     return finance.ar_claim_join(i.ar, i.silver)
 
 
 def ar_claim_denial_join(spark, data_dir):
+    """First `n` receivables by id with claim status and, when denied, the denial details."""
     i = Inputs(spark, data_dir)
     return finance.ar_claim_denial_join(i.ar, i.silver, i.denials)
 
 
 def budget_status_monthly(spark, data_dir):
+    """Monthly budget, actuals and variance (r0) per department with a status label."""
     return finance.budget_status_monthly(Inputs(spark, data_dir).budget)
 
 
 def budget_ytd(spark, data_dir):
+    """Year-to-date budget, actuals and variance per department."""
     return finance.budget_ytd(Inputs(spark, data_dir).budget)
 
 
 def budget_chronic_overspend(spark, data_dir):
+    """Departments over budget by more than `tolerance` % in at least `min_months` months."""
     return finance.budget_chronic_overspend(Inputs(spark, data_dir).budget)
 
 
 # --- metric layer -------------------------------------------------------------
 
 def metric_base(spark, data_dir):
+    """Receivable rows left-joined to their claim, denial and the claim's provider."""
     return metrics.metric_base(Inputs(spark, data_dir).metric_tables)
 
 
@@ -321,76 +371,97 @@ def metric_query(spark, data_dir):
 
 
 def mv_by_lob(spark, data_dir):
+    """Per lob: denial rate, collection rate, receivable balance and record count."""
     return metrics.mv_by_lob(Inputs(spark, data_dir).metric_tables)
 
 
 def mv_aging(spark, data_dir):
+    """Per bucket and lob: records, balance, mean days, mean score, net recoverable."""
     return metrics.mv_aging(Inputs(spark, data_dir).metric_tables)
 
 
 def mv_appeals(spark, data_dir):
+    """Per denial category and reason code: records, denial, appeal and approval rates,
+    balance."""
     return metrics.mv_appeals(Inputs(spark, data_dir).metric_tables)
 
 
 def mv_monthly(spark, data_dir):
+    """Per service month from `start`: both rates, balance and record count."""
     return metrics.mv_monthly(Inputs(spark, data_dir).metric_tables)
 
 
 def mv_state_recovery(spark, data_dir):
+    """Per receivable state: balance, net recoverable and their ratio as % (r1)."""
     return metrics.mv_state_recovery(Inputs(spark, data_dir).metric_tables)
 
 
 def mv_high_value_risk(spark, data_dir):
+    """Records and balance split by the high-value-risk flag added to the view."""
     return metrics.mv_high_value_risk(Inputs(spark, data_dir).metric_tables)
 
 
 def mv_recoverable_check(spark, data_dir):
+    """Per bucket: the net recoverable measure beside the same sum taken straight from AR."""
     return metrics.mv_recoverable_check(Inputs(spark, data_dir).metric_tables)
 
 
 def mv_recovery_by_bucket(spark, data_dir):
+    """Per bucket and lob: net recoverable, balance and recovery % (r2)."""
     return metrics.mv_recovery_by_bucket(Inputs(spark, data_dir).metric_tables)
 
 
 def mv_state_lob_year(spark, data_dir):
+    """Per state and lob for one service year (a filter, not a grouping column)."""
     return metrics.mv_state_lob_year(Inputs(spark, data_dir).metric_tables)
 
 
 def mv_point_lookup(spark, data_dir):
+    """Receivable balance of one lob in one bucket: exactly one row."""
     return metrics.mv_point_lookup(Inputs(spark, data_dir).metric_tables)
 
 
 def mv_prior_auth_by_state(spark, data_dir):
+    """Claims-rooted: prior-authorization denials as a share of all claims per state."""
     return metrics.mv_prior_auth_by_state(Inputs(spark, data_dir).silver)
 
 
 def mv_aging_trend(spark, data_dir):
+    """Balance per service month and bucket for one lob over the last `months` months."""
     return metrics.mv_aging_trend(Inputs(spark, data_dir).metric_tables)
 
 
 def mv_lob_collection_compare(spark, data_dir):
+    """Claims-rooted: monthly collection rate of the given lobs side by side."""
     return metrics.mv_lob_collection_compare(Inputs(spark, data_dir).silver)
 
 
 # --- dashboard ------------------------------------------------------------------
 
 def ds_claims_trend(spark, data_dir):
+    """Per service month and lob from `start`: counts, amounts, denial and collection rates."""
     return dashboard.ds_claims_trend(Inputs(spark, data_dir).silver)
 
 
 def ds_ar_aging(spark, data_dir):
+    """Per bucket and lob: counts, balance, mean score and days, bucket order and the
+    bucket's share of the lob's (unrounded) balance."""
     return dashboard.ds_ar_aging(Inputs(spark, data_dir).ar)
 
 
 def ds_budget_variance(spark, data_dir):
+    """One year's monthly budget status per department, with plain labels."""
     return dashboard.ds_budget_variance(Inputs(spark, data_dir).budget)
 
 
 def ds_denial_breakdown(spark, data_dir):
+    """Per category, code, description, lob and state: denials, amounts, appeals, win rate."""
     return dashboard.ds_denial_breakdown(Inputs(spark, data_dir).denials)
 
 
 def ds_kpi_trend(spark, data_dir):
+    """Every daily KPI column plus `rows`-row rolling means of both rates (r4) and of days
+    in receivables (r1)."""
     return dashboard.ds_kpi_trend(Inputs(spark, data_dir).kpi)
 
 
@@ -411,10 +482,12 @@ def widget_series(spark, data_dir):
 
 
 def kpi_threshold_flags(spark, data_dir):
+    """Days whose rolling collection rate is below the target or the alert line."""
     return dashboard.kpi_threshold_flags(dashboard.ds_kpi_trend(Inputs(spark, data_dir).kpi))
 
 
 def dashboard_refresh(spark, data_dir):
+    """Rebuild the gold state once, then write all five dashboard datasets from it."""
     return refresh.dashboard_refresh(spark, RawTables(spark, data_dir),
                                      new_run_dir(spark, "dashboard"))
 
@@ -422,28 +495,35 @@ def dashboard_refresh(spark, data_dir):
 # --- quality checks and the month-end job -----------------------------------------
 
 def dq_required_tables(spark, data_dir):
+    """Count each required table; a missing one stops the run with an error."""
     raw = RawTables(spark, data_dir)
     return quality.dq_required_tables(spark, {n: (lambda n=n: raw.read(n))
                                               for n in ("claims", "members", "providers")})
 
 
 def dq_duplicate_keys(spark, data_dir):
+    """Number of distinct non-NULL keys occurring in more than one row; any is a FAIL."""
     return quality.dq_duplicate_keys(RawTables(spark, data_dir).claims)
 
 
 def dq_denial_rate_range(spark, data_dir):
+    """The month's denial rate (r2) outside [lo, hi] is a WARN; NULL and the bounds pass."""
     return quality.dq_denial_rate_range(Inputs(spark, data_dir).silver)
 
 
 def dq_invalid_amounts(spark, data_dir):
+    """Rows with NULL, zero or negative billed amount (copies counted); any is a FAIL."""
     return quality.dq_invalid_amounts(RawTables(spark, data_dir).claims)
 
 
 def dq_report(spark, data_dir):
+    """The three claim checks in one result (duplicate keys, denial-rate range, invalid
+    amounts). The range and amount checks share one scan."""
     return quality.dq_report(Inputs(spark, data_dir).silver)
 
 
 def run_summary(spark, data_dir):
+    """Per lob for one month: counts, billed and collected (r0) and denial rate."""
     return quality.run_summary(Inputs(spark, data_dir).silver)
 
 
@@ -509,10 +589,14 @@ def backfill_load_timestamp(spark, data_dir):
 
 
 def claims_as_of_load(spark, data_dir):
+    """Rows as the table stood at `as_of_ts`: loaded by then, or in the initial load (NULL
+    load time)."""
     return changes.as_of_load(RawTables(spark, data_dir).claims, DEFAULT_AS_OF_TS)
 
 
 def load_history(spark, data_dir):
+    """One row per load day (UTC date of the load time) with rows added and the running
+    total; rows without a load time are the initial load, first."""
     return changes.load_history(RawTables(spark, data_dir).claims)
 
 
@@ -537,6 +621,7 @@ def table_inventory(spark, data_dir):
 
 
 def table_detail(spark, data_dir):
+    """Rows, columns, files and bytes of the Parquet table at `path` (``DESCRIBE DETAIL``)."""
     return storage.table_detail(spark, raw_path(data_dir, "claims"))
 
 
