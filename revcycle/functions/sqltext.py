@@ -39,3 +39,11 @@ def pdate(col: str) -> str:
 def bucket_sort(col: str = "aging_bucket") -> str:
     return (f"(CASE {col} WHEN '0-30' THEN 1 WHEN '31-60' THEN 2 WHEN '61-90' THEN 3 "
             f"WHEN '91-120' THEN 4 WHEN '120+' THEN 5 END)::BIGINT")
+
+
+def ri(n: str, d: str) -> str:
+    """Exact half-away-from-zero ``round(n / d)`` of integer-valued n and d as HUGEINT;
+    NULL if d = 0."""
+    n_, d_ = f"(({n})::HUGEINT)", f"(({d})::HUGEINT)"
+    return (f"(CASE WHEN {d_} = 0 THEN NULL ELSE sign({n_}) * sign({d_}) * "
+            f"((2 * abs({n_}) + abs({d_})) // (2 * abs({d_}))) END)")

@@ -8,7 +8,7 @@ compare the rows.
 
 from __future__ import annotations
 
-from revcycle.functions.sqltext import bucket_sort, cents, money, pct, pdate, rr
+from revcycle.functions.sqltext import bucket_sort, cents, money, pct, pdate, ri, rr
 
 _TIE_BREAK = ", ".join(f"{c} DESC NULLS LAST" for c in [
     "member_id", "provider_id", "claim_type", "service_date", "submit_date", "billed_amount",
@@ -387,6 +387,221 @@ SELECT 'duplicate_claim_ids' AS "check", count(*)::DOUBLE AS observed,
   CASE WHEN count(*) > 0 THEN 'FAIL' ELSE 'PASS' END AS status
 FROM (SELECT claim_id FROM claims WHERE claim_id IS NOT NULL GROUP BY 1 HAVING count(*) > 1)"""
 
+# --- trends -----------------------------------------------------------------
+# Rates are kept as integers in units of 1e-4 (q) so that differences, means
+# and comparisons are exact; output divides by 10000.
+
+def _monthly_denial_units(where: str) -> str:
+    return f"""
+m AS (
+  SELECT lob, service_month, count(*) AS total_claims,
+    {ri(_DENIED + ' * 1000000', 'count(*)')} AS q
+  FROM silver WHERE {where} GROUP BY lob, service_month),
+w AS (
+  SELECT *, lag(q) OVER (PARTITION BY lob ORDER BY service_month) AS pq,
+    {ri('sum(q) OVER r3', 'count(q) OVER r3')} AS rq
+  FROM m WINDOW r3 AS (PARTITION BY lob ORDER BY service_month
+                       ROWS BETWEEN 2 PRECEDING AND CURRENT ROW))"""
+
+
+_TREND_ROWS = """
+SELECT service_month, lob, total_claims, q / 10000.0 AS denial_rate_pct,
+  pq / 10000.0 AS prev_month_rate, (q - pq) / 10000.0 AS mom_change_ppts,
+  CASE WHEN pq IS NULL THEN '— (first month)' WHEN q > pq THEN '↑ Worse'
+       WHEN q < pq THEN '↓ Better' ELSE '→ Flat' END AS mom_direction,
+  rq / 10000.0 AS rolling_3m_avg, (q - rq) / 10000.0 AS deviation_from_rolling_avg,
+  CASE WHEN q - rq > 10000 THEN '⚠ Spike — investigate'
+       WHEN q - rq < -10000 THEN '✓ Improvement' ELSE '→ Within trend' END AS trend_alert
+FROM w"""
+
+_YEAR_2024 = "service_month >= DATE '2024-01-01' AND service_month < DATE '2025-01-01'"
+
+DENIAL_TREND_ROLLING = "," + _monthly_denial_units(_YEAR_2024) + _TREND_ROWS
+
+DENIAL_SPIKES = ("," + _monthly_denial_units(_YEAR_2024) + ", t AS (" + _TREND_ROWS + ")"
+                 + """
+SELECT * FROM t WHERE trend_alert = '⚠ Spike — investigate'
+ORDER BY deviation_from_rolling_avg DESC, lob, service_month""")
+
+DENIAL_MOM = "," + _monthly_denial_units("service_month >= DATE '2024-01-01'") + """
+SELECT service_month, lob, total_claims, q / 10000.0 AS denial_rate,
+  pq / 10000.0 AS prev_month_rate, (q - pq) / 10000.0 AS mom_change,
+  CASE WHEN q > pq THEN '↑ Worse' WHEN q < pq THEN '↓ Better' ELSE '→ Flat' END AS trend
+FROM w"""
+
+YTD_COLLECTIONS = f""",
+m AS (
+  SELECT lob, service_month, {ri(_PAID, '100')} AS c, {ri(_BILLED, '100')} AS b
+  FROM silver WHERE claim_status = 'PAID' AND service_month >= DATE '2024-01-01'
+  GROUP BY lob, service_month)
+SELECT service_month, lob, c::DOUBLE AS monthly_collected, b::DOUBLE AS monthly_billed,
+  (sum(c) OVER y)::DOUBLE AS ytd_collected, (sum(b) OVER y)::DOUBLE AS ytd_billed
+FROM m WINDOW y AS (PARTITION BY lob, year(service_month) ORDER BY service_month
+                    ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW)"""
+
+_MA_MONTHS = f"""
+ma AS (
+  SELECT service_month, count(*) AS total_claims,
+    {ri(_PAID + ' * 1000000', _BILLED)} AS q
+  FROM silver WHERE lob = 'MA' AND service_month IS NOT NULL GROUP BY service_month)"""
+
+COLLECTION_TREND_MOM = "," + _MA_MONTHS + """,
+w AS (SELECT *, lag(q) OVER (ORDER BY service_month) AS pq FROM ma
+      WHERE service_month >= DATE '2024-01-01' AND service_month < DATE '2025-01-01')
+SELECT service_month, total_claims, q / 10000.0 AS collection_rate_pct,
+  pq / 10000.0 AS prev_month_rate, (q - pq) / 10000.0 AS mom_change_ppts,
+  CASE WHEN q > pq THEN '↑ Improved' WHEN q < pq THEN '↓ Worsened'
+       WHEN pq IS NULL THEN '— First month' ELSE '→ Flat' END AS direction
+FROM w"""
+
+COLLECTION_YOY = "," + _MA_MONTHS + """
+SELECT c.service_month, c.total_claims, c.q / 10000.0 AS collection_rate_pct,
+  p.q / 10000.0 AS prior_year_rate, (c.q - p.q) / 10000.0 AS yoy_change_ppts
+FROM ma c LEFT JOIN ma p ON p.service_month = c.service_month - INTERVAL 1 YEAR
+WHERE c.service_month >= DATE '2024-01-01' AND c.service_month < DATE '2025-01-01'"""
+
+# Daily rolling means are s/n with n in 1..7; scaled by 420 (a multiple of
+# every n) they become integers m, in units of 1/(420 * 10000).
+COLLECTION_BREACH_MONTHS = f""",
+k AS (
+  SELECT kpi_date, (collection_rate * 10000)::HUGEINT AS c FROM kpi),
+r AS (
+  SELECT kpi_date, (sum(c) OVER w7) * (420 // count(c) OVER w7) AS m, count(c) OVER w7 AS n
+  FROM k WINDOW w7 AS (ORDER BY kpi_date ROWS BETWEEN 6 PRECEDING AND CURRENT ROW)),
+g AS (
+  SELECT date_trunc('month', kpi_date)::DATE AS month, sum(m) AS sm, count(*) AS d,
+    min(m) AS mn, count(*) FILTER (m < 3696000) AS below
+  FROM r GROUP BY 1)
+SELECT month, {ri('sm', '420 * d')} / 100.0 AS avg_rolling_cr_pct,
+  {ri('mn', '420')} / 100.0 AS worst_day_pct, below AS days_below_threshold,
+  CASE WHEN {ri('sm', '420 * d')} < 8800 THEN '🔴 Below threshold — investigate'
+       WHEN mn < 3696000 THEN '🟡 Dipped below threshold at least once'
+       ELSE '🟢 OK' END AS status
+FROM g"""
+
+# --- provider scorecards ------------------------------------------------------
+# Denial and collection percentages kept as integers in hundredths (dq, cq).
+
+def _provider_grain(where: str, group: str, min_claims: int) -> str:
+    return f"""
+SELECT {group}, count(*) AS total_claims,
+  {ri(_DENIED + ' * 10000', 'count(*)')} AS dq, {ri(_PAID + ' * 10000', _BILLED)} AS cq
+FROM silver s JOIN providers p ON s.provider_id = p.provider_id
+WHERE {where} GROUP BY ALL HAVING count(*) >= {min_claims}"""
+
+
+def _scored(where: str) -> str:
+    return f"""
+SELECT *, {ri('(denial_rank + collection_rank + volume_rank) * 100', '3')} AS cs,
+  {ri('(denial_rank + collection_rank + volume_rank) * 10000', '3 * specialty_provider_count')}
+    AS pq
+FROM (
+  SELECT *, rank() OVER (PARTITION BY specialty ORDER BY dq) AS denial_rank,
+    rank() OVER (PARTITION BY specialty ORDER BY cq DESC) AS collection_rank,
+    rank() OVER (PARTITION BY specialty ORDER BY total_claims DESC) AS volume_rank,
+    count(*) OVER (PARTITION BY specialty) AS specialty_provider_count
+  FROM ({_provider_grain(where, 's.provider_id, p.specialty', 20)}))"""
+
+
+_TIER = """CASE WHEN pq <= 2500 THEN 'Tier 1 — Top Performer'
+       WHEN pq <= 5000 THEN 'Tier 2 — Above Average'
+       WHEN pq <= 7500 THEN 'Tier 3 — Below Average' ELSE 'Tier 4 — Underperformer' END"""
+
+PROVIDER_SCORECARD = f"""
+SELECT g.provider_id, g.specialty, p.provider_name, p.provider_tier, p.is_network,
+  g.total_claims, dq / 100.0 AS denial_rate_pct, cq / 100.0 AS collection_rate_pct,
+  denial_rank::BIGINT AS denial_rank, collection_rank::BIGINT AS collection_rank,
+  volume_rank::BIGINT AS volume_rank, cs / 100.0 AS composite_score,
+  specialty_provider_count::BIGINT AS specialty_provider_count, {_TIER} AS performance_tier
+FROM ({_scored('TRUE')}) g JOIN providers p ON g.provider_id = p.provider_id
+WHERE pq <= 2500"""
+
+
+def _signed_ppts(units: str) -> str:
+    return (f"(CASE WHEN {units} < 0 THEN '-' ELSE '+' END || (abs({units}) // 100)::VARCHAR || '.' "
+            f"|| lpad((abs({units}) % 100)::VARCHAR, 2, '0') || ' ppts')")
+
+
+SCORECARD_OON_VS_SPECIALTY = f"""
+SELECT provider_id, specialty, provider_name, total_claims, denial_rate_pct, composite_score,
+  performance_tier, {_signed_ppts('v')} AS vs_specialty
+FROM (
+  SELECT g.provider_id, g.specialty, p.provider_name, g.total_claims, dq / 100.0 AS denial_rate_pct,
+    cs / 100.0 AS composite_score, {_TIER} AS performance_tier, p.is_network, pq,
+    {ri('dq * count(*) OVER sp - sum(dq) OVER sp', 'count(*) OVER sp')} AS v
+  FROM ({_scored('TRUE')}) g JOIN providers p ON g.provider_id = p.provider_id
+  WINDOW sp AS (PARTITION BY g.specialty))
+WHERE is_network = false AND pq <= 2500"""
+
+_STATE_GRAIN = _provider_grain("TRUE", "s.state, s.provider_id, p.provider_name, p.specialty, "
+                               "p.provider_tier", 10)
+
+PROVIDER_RANK_IN_STATE = f"""
+SELECT state, provider_id, provider_name, specialty, provider_tier, total_claims,
+  dq / 100.0 AS denial_rate_pct, rk::BIGINT AS denial_rank_in_state,
+  {ri('sum_ss', 'n_ss')} / 100.0 AS state_specialty_avg_denial_rate
+FROM (
+  SELECT *, rank() OVER (PARTITION BY state ORDER BY dq DESC) AS rk,
+    sum(dq) OVER (PARTITION BY state, specialty) AS sum_ss,
+    count(*) OVER (PARTITION BY state, specialty) AS n_ss
+  FROM ({_STATE_GRAIN}))
+WHERE rk <= 3"""
+
+PROVIDER_PEER_DEVIATION = f"""
+SELECT provider_id, state, provider_name, specialty, provider_tier, total_claims,
+  dq / 100.0 AS denial_rate_pct, {ri('sum_ss', 'n_ss')} / 100.0 AS state_specialty_avg_denial_rate,
+  {ri('dq * n_ss - sum_ss', 'n_ss')} / 100.0 AS deviation_from_peer_avg,
+  CASE WHEN dq * n_ss > sum_ss + 200 * n_ss THEN '⚠ Outlier — review'
+       ELSE '→ Within peer range' END AS peer_comparison
+FROM (
+  SELECT *, sum(dq) OVER (PARTITION BY state, specialty) AS sum_ss,
+    count(*) OVER (PARTITION BY state, specialty) AS n_ss
+  FROM ({_STATE_GRAIN}))"""
+
+_Y24 = "s.service_month >= DATE '2024-01-01' AND s.service_month < DATE '2025-01-01'"
+_Y25 = "s.service_month >= DATE '2025-01-01' AND s.service_month < DATE '2026-01-01'"
+
+PROVIDER_SCORECARD_YOY = f""",
+a AS ({_scored(_Y24)}),
+b AS ({_scored(_Y25)}),
+both_years AS (
+  SELECT coalesce(a.provider_id, b.provider_id) AS provider_id, a.cs AS c24, b.cs AS c25,
+    a.dq AS d24, b.dq AS d25
+  FROM a FULL OUTER JOIN b ON a.provider_id = b.provider_id)
+SELECT x.provider_id, p.provider_name, p.specialty, c24 / 100.0 AS score_2024,
+  c25 / 100.0 AS score_2025, d24 / 100.0 AS denial_rate_2024, d25 / 100.0 AS denial_rate_2025,
+  CASE WHEN c24 IS NULL THEN '🆕 New in 2025' WHEN c25 IS NULL THEN '❌ No 2025 data'
+       WHEN c25 < c24 THEN '↑ Improved' WHEN c25 > c24 THEN '↓ Worsened' ELSE '→ Flat' END
+    AS yoy_trend
+FROM both_years x JOIN providers p ON x.provider_id = p.provider_id"""
+
+# --- budget -------------------------------------------------------------------
+
+def _budget_status(where: str, over: str, under: str, on_track: str) -> str:
+    return f"""
+SELECT period, year, month, department, {ri(cents('budget_amount'), '100')}::DOUBLE AS budget_amount,
+  {ri(cents('actual_amount'), '100')}::DOUBLE AS actual_amount,
+  {ri(cents('variance_amount'), '100')}::DOUBLE AS variance_amount, variance_pct,
+  CASE WHEN variance_pct > 5 THEN '{over}' WHEN variance_pct < -5 THEN '{under}'
+       ELSE '{on_track}' END AS budget_status
+FROM budget WHERE budget_amount IS NOT NULL AND actual_amount IS NOT NULL AND {where}"""
+
+
+BUDGET_STATUS_MONTHLY = (_budget_status("TRUE", "⚠ Over Budget", "✓ Under Budget", "→ On Track")
+                         + "\nORDER BY year, month, abs(variance_pct) DESC")
+
+DS_BUDGET_VARIANCE = (_budget_status("year = 2024", "Over Budget", "Under Budget", "On Track")
+                      + "\nORDER BY department, period")
+
+BUDGET_CHRONIC_OVERSPEND = f"""
+SELECT department, count(*) AS months_tracked,
+  count(*) FILTER (variance_pct > 5) AS months_over_budget,
+  {ri('sum((variance_pct * 100)::HUGEINT)', 'count(*)')} / 100.0 AS avg_variance_pct,
+  max(variance_pct) AS worst_variance_pct
+FROM budget WHERE year = 2024 AND variance_pct IS NOT NULL
+GROUP BY department HAVING count(*) FILTER (variance_pct > 5) >= 3
+ORDER BY months_over_budget DESC"""
+
 _PRELUDED = {
     "silver_claims_build": SILVER_CLAIMS_BUILD,
     "silver_denials_build": SILVER_DENIALS_BUILD,
@@ -421,6 +636,21 @@ _PRELUDED = {
     "mv_high_value_risk": MV_HIGH_VALUE_RISK,
     "mv_prior_auth_by_state": MV_PRIOR_AUTH_BY_STATE,
     "run_summary": RUN_SUMMARY,
+    "denial_trend_rolling": DENIAL_TREND_ROLLING,
+    "denial_spikes": DENIAL_SPIKES,
+    "denial_mom": DENIAL_MOM,
+    "ytd_collections": YTD_COLLECTIONS,
+    "collection_trend_mom": COLLECTION_TREND_MOM,
+    "collection_yoy": COLLECTION_YOY,
+    "collection_breach_months": COLLECTION_BREACH_MONTHS,
+    "provider_scorecard": PROVIDER_SCORECARD,
+    "scorecard_oon_vs_specialty": SCORECARD_OON_VS_SPECIALTY,
+    "provider_rank_in_state": PROVIDER_RANK_IN_STATE,
+    "provider_peer_deviation": PROVIDER_PEER_DEVIATION,
+    "provider_scorecard_yoy": PROVIDER_SCORECARD_YOY,
+    "budget_status_monthly": BUDGET_STATUS_MONTHLY,
+    "ds_budget_variance": DS_BUDGET_VARIANCE,
+    "budget_chronic_overspend": BUDGET_CHRONIC_OVERSPEND,
 }
 
 _PLAIN = {

@@ -4,23 +4,38 @@ Tables are Parquet folders.  A versioned table keeps every load as a
 ``snapshot_id`` partition, so reading an old version is a partition-pruned
 filter and restoring one republishes it as the newest snapshot; nothing is
 ever overwritten while it is read.
+
+A snapshot counts only once its row is in the table's commit log
+(``<path>/_snapshots``, one small row per snapshot), written after its data.
+A write that dies halfway therefore never becomes visible, and retrying it
+replaces only that snapshot's partition.  Finding the newest snapshot reads
+the log, not the table.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.utils import AnalysisException
 from pyspark.sql.types import DoubleType, FloatType, LongType, StructField, StructType
 
 SNAPSHOT_COL = "snapshot_id"
 
 
+def _balanced(df: DataFrame, partition_by: list[str]) -> DataFrame:
+    """Shuffle rows by the partition columns before a partitioned write, letting
+    adaptive execution split large values and merge small ones, so each
+    partition folder gets a few well-sized files instead of one per task."""
+    return df.hint("rebalance", *partition_by)
+
+
 def write_overwrite(df: DataFrame, path: str, partition_by: list[str] | None = None) -> None:
     """Replace the table at `path` with `df` (overwrite, never append)."""
-    writer = df.write.mode("overwrite")
     if partition_by:
-        writer = writer.partitionBy(*partition_by)
-    writer.parquet(path)
+        df.transform(_balanced, partition_by).write.mode("overwrite") \
+            .partitionBy(*partition_by).parquet(path)
+    else:
+        df.write.mode("overwrite").parquet(path)
 
 
 def read_back(spark: SparkSession, path: str, like: DataFrame) -> DataFrame:
@@ -47,16 +62,45 @@ def _with_snapshot(schema: StructType) -> StructType:
     return StructType(schema.fields + [StructField(SNAPSHOT_COL, LongType(), True)])
 
 
+def _log_path(path: str) -> str:
+    return f"{path.rstrip('/')}/_snapshots"
+
+
 def write_snapshot(df: DataFrame, path: str, snapshot_id: int) -> None:
-    """Add `df` as snapshot `snapshot_id` of the versioned table at `path`."""
+    """Add `df` as snapshot `snapshot_id` of the versioned table at `path`.
+
+    The data replaces whatever an earlier, unfinished attempt left in that
+    snapshot's partition; the snapshot becomes visible when its log row is
+    written.  A committed snapshot is never replaced.
+    """
+    spark = df.sparkSession
+    if snapshot_id in _committed(spark, path):
+        raise ValueError(f"snapshot {snapshot_id} already exists in {path}")
     (df.withColumn(SNAPSHOT_COL, F.lit(snapshot_id).cast("bigint"))
-     .write.mode("append").partitionBy(SNAPSHOT_COL).parquet(path))
+     .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .partitionBy(SNAPSHOT_COL).parquet(path))
+    entry = spark.range(1).select(F.lit(snapshot_id).cast("bigint").alias(SNAPSHOT_COL),
+                                  F.current_timestamp().alias("committed_at"))
+    entry.coalesce(1).write.mode("append").parquet(_log_path(path))
+
+
+def _committed(spark: SparkSession, path: str) -> list[int]:
+    try:
+        rows = spark.read.parquet(_log_path(path)).select(SNAPSHOT_COL).collect()
+    except AnalysisException:
+        return []
+    return sorted({int(r[0]) for r in rows})
 
 
 def snapshot_ids(spark: SparkSession, path: str) -> list[int]:
-    """The snapshot ids of a versioned table, oldest first (one row per snapshot)."""
-    rows = spark.read.parquet(path).select(SNAPSHOT_COL).distinct().collect()
-    return sorted(int(r[0]) for r in rows)
+    """The committed snapshot ids of a versioned table, oldest first.
+
+    Raises AnalysisException when the table has no snapshot at all.
+    """
+    ids = _committed(spark, path)
+    if not ids:
+        raise AnalysisException(f"no committed snapshot in {path}")
+    return ids
 
 
 def read_snapshot(spark: SparkSession, path: str, schema: StructType,
@@ -75,7 +119,8 @@ def read_snapshot(spark: SparkSession, path: str, schema: StructType,
 def snapshot_history(spark: SparkSession, path: str, operations: dict[int, str] | None = None
                      ) -> DataFrame:
     """One row per snapshot: id, operation, row count (``DESCRIBE HISTORY``)."""
-    table = spark.read.parquet(path)
+    committed = snapshot_ids(spark, path)
+    table = spark.read.parquet(path).filter(F.col(SNAPSHOT_COL).isin(committed))
     ops = operations or {}
     op_col = F.lit("WRITE")
     for sid, op in ops.items():
