@@ -602,6 +602,152 @@ FROM budget WHERE year = 2024 AND variance_pct IS NOT NULL
 GROUP BY department HAVING count(*) FILTER (variance_pct > 5) >= 3
 ORDER BY months_over_budget DESC"""
 
+# --- receivables --------------------------------------------------------------
+
+_BAL = cents(f"sum({money('balance_amount')})")
+_SCORE = "sum((recovery_score * 10000)::HUGEINT)"
+_OLD_LOW = "aging_bucket = '120+' AND recovery_score < 0.20"
+
+AR_BUCKET_SHARE = f"""
+SELECT aging_bucket, lob, record_count, tb::DOUBLE AS total_balance,
+  {ri('bc', 'record_count')} / 100.0 AS avg_balance,
+  {ri('sc', 'record_count')} / 10000.0 AS avg_recovery_score,
+  {ri('ds * 10', 'record_count')} / 10.0 AS avg_days_out,
+  {rr('tb * 100', 'sum(tb) OVER (PARTITION BY aging_bucket)', 2)} AS pct_of_bucket
+FROM (SELECT *, {ri('bc', '100')} AS tb FROM (
+  SELECT aging_bucket, lob, count(*) AS record_count, {_BAL} AS bc, {_SCORE} AS sc,
+    sum(days_outstanding) AS ds
+  FROM ar GROUP BY ALL))
+ORDER BY {bucket_sort()}, lob"""
+
+AR_AT_RISK = f"""
+SELECT state, lob, specialty, high_risk_count, high_value_count,
+  tb::DOUBLE AS total_at_risk_balance, {ri('sc', 'high_risk_count')} / 10000.0 AS avg_recovery_score,
+  {ri('ds * 10', 'high_risk_count')} / 10.0 AS avg_days_outstanding
+FROM (
+  SELECT a.state, a.lob, p.specialty, count(*) AS high_risk_count,
+    count(*) FILTER (a.balance_amount > 10000) AS high_value_count,
+    {ri(_BAL, '100')} AS tb, {_SCORE} AS sc, sum(days_outstanding) AS ds
+  FROM ar a LEFT JOIN providers p ON a.provider_id = p.provider_id
+  WHERE {_OLD_LOW} GROUP BY ALL)
+WHERE tb > 50000
+ORDER BY total_at_risk_balance DESC"""
+
+_CRITICAL = "a.aging_bucket = '120+' AND a.recovery_score < 0.20 AND a.balance_amount > 10000"
+
+AR_CRITICAL_BY_STATE = f"""
+SELECT s.state, count(*) AS total_at_risk, count(*) FILTER ({_CRITICAL}) AS critical_count,
+  coalesce(sum({money('a.balance_amount')}) FILTER ({_CRITICAL}), 0)::DOUBLE AS critical_balance
+FROM ar a JOIN silver s ON a.claim_id = s.claim_id JOIN providers p ON a.provider_id = p.provider_id
+WHERE a.aging_bucket IN ('91-120', '120+') AND a.recovery_score < 0.50
+GROUP BY s.state ORDER BY critical_balance DESC"""
+
+AR_AT_RISK_BY_PROVIDER = f"""
+SELECT a.provider_id, p.provider_name, p.specialty, count(*) AS at_risk_count,
+  sum({money('a.balance_amount')})::DOUBLE AS at_risk_balance
+FROM ar a JOIN providers p ON a.provider_id = p.provider_id
+WHERE {_OLD_LOW} GROUP BY ALL ORDER BY at_risk_balance DESC, a.provider_id LIMIT 10"""
+
+AR_CLAIM_JOIN = """
+SELECT a.ar_id, a.claim_id, a.aging_bucket, a.balance_amount, s.claim_status, s.lob,
+  s.billed_amount, s.paid_amount
+FROM ar a JOIN silver s ON a.claim_id = s.claim_id ORDER BY a.ar_id LIMIT 10"""
+
+AR_CLAIM_DENIAL_JOIN = """
+SELECT a.ar_id, a.claim_id, a.aging_bucket, a.balance_amount, s.claim_status, d.denial_category,
+  d.carc_code, d.is_appealed
+FROM ar a JOIN silver s ON a.claim_id = s.claim_id LEFT JOIN denials d ON a.claim_id = d.claim_id
+ORDER BY a.ar_id LIMIT 10"""
+
+CLAIMS_MEMBER_PREVIEW = """
+SELECT s.claim_id, s.member_id, m.first_name || ' ' || m.last_name AS member_name, s.claim_type,
+  s.service_date_dt, s.billed_amount, s.claim_status
+FROM silver s JOIN members m ON s.member_id = m.member_id ORDER BY s.claim_id LIMIT 100"""
+
+# --- metric layer -------------------------------------------------------------
+
+_METRIC_BASE_CTE = """,
+mb AS (
+  SELECT a.ar_id, s.lob, s.claim_type, a.state, a.aging_bucket, a.denial_related,
+    a.balance_amount, a.days_outstanding, a.recovery_score, d.denial_category, d.carc_code,
+    d.is_appealed, d.appeal_outcome, p.provider_tier, p.specialty, p.is_network,
+    s.service_month, year(s.service_date_dt)::BIGINT AS service_year, s.claim_status,
+    s.billed_amount, s.paid_amount
+  FROM ar a LEFT JOIN silver s ON a.claim_id = s.claim_id
+  LEFT JOIN denials d ON a.claim_id = d.claim_id
+  LEFT JOIN providers p ON s.provider_id = p.provider_id)"""
+
+_MB_BAL = f"sum({money('balance_amount')})"
+# balance (cents) times score (1e-4 units): exact, in units of 1e-6
+_NET_UNITS = "sum((balance_amount * 100)::HUGEINT * (recovery_score * 10000)::HUGEINT)"
+_NET_CENTS = ri(_NET_UNITS, "10000")
+_MB_DENIAL_RATE = pct("count(*) FILTER (claim_status = 'DENIED')", "count(*)")
+_MB_COLLECTION_RATE = pct(_PAID, _BILLED)
+
+METRIC_BASE = _METRIC_BASE_CTE + "\nSELECT * FROM mb"
+
+MV_AGING = _METRIC_BASE_CTE + f"""
+SELECT aging_bucket, lob, count(*) AS record_count, {_MB_BAL}::DOUBLE AS total_ar_balance,
+  avg(days_outstanding) AS avg_days_in_ar, {ri(_SCORE, 'count(*)')} / 10000.0 AS avg_recovery_score,
+  {_NET_CENTS} / 100.0 AS net_recoverable_amount
+FROM mb GROUP BY aging_bucket, lob ORDER BY {bucket_sort()}, lob"""
+
+MV_APPEALS = _METRIC_BASE_CTE + f"""
+SELECT denial_category, carc_code, count(*) AS record_count, {_MB_DENIAL_RATE} AS denial_rate,
+  {pct("count(*) FILTER (is_appealed)", "count(*) FILTER (claim_status = 'DENIED')")} AS appeal_rate,
+  {pct("count(*) FILTER (appeal_outcome = 'approved')", "count(*) FILTER (is_appealed)")}
+    AS appeal_approval_rate,
+  {_MB_BAL}::DOUBLE AS total_ar_balance
+FROM mb WHERE denial_category IS NOT NULL GROUP BY ALL"""
+
+MV_MONTHLY = _METRIC_BASE_CTE + f"""
+SELECT service_month, {_MB_DENIAL_RATE} AS denial_rate, {_MB_COLLECTION_RATE} AS collection_rate,
+  {_MB_BAL}::DOUBLE AS total_ar_balance, count(*) AS record_count
+FROM mb WHERE service_month >= DATE '2024-01-01' GROUP BY ALL ORDER BY service_month"""
+
+MV_STATE_RECOVERY = _METRIC_BASE_CTE + f"""
+SELECT state, {_MB_BAL}::DOUBLE AS total_ar_balance, {_NET_CENTS} / 100.0 AS net_recoverable_amount,
+  {rr(_NET_CENTS + ' * 100', cents(_MB_BAL), 1)} AS recovery_pct
+FROM mb GROUP BY ALL"""
+
+MV_RECOVERABLE_CHECK = _METRIC_BASE_CTE + f""",
+m AS (SELECT aging_bucket, {_NET_CENTS} AS v FROM mb GROUP BY ALL),
+d AS (SELECT aging_bucket, {_NET_CENTS} AS v FROM ar GROUP BY ALL)
+SELECT d.aging_bucket, m.v / 100.0 AS measure_value, d.v / 100.0 AS direct_value,
+  m.v = d.v AS matches
+FROM d LEFT JOIN m ON d.aging_bucket = m.aging_bucket"""
+
+MV_RECOVERY_BY_BUCKET = _METRIC_BASE_CTE + f"""
+SELECT aging_bucket, lob, {_NET_CENTS} / 100.0 AS net_recoverable_amount,
+  {_MB_BAL}::DOUBLE AS total_ar_balance, {rr(_NET_CENTS + ' * 100', cents(_MB_BAL), 2)} AS recovery_pct
+FROM mb GROUP BY aging_bucket, lob ORDER BY {bucket_sort()}, lob"""
+
+MV_STATE_LOB_YEAR = _METRIC_BASE_CTE + f"""
+SELECT state, lob, {_MB_DENIAL_RATE} AS denial_rate, {_MB_COLLECTION_RATE} AS collection_rate,
+  {_MB_BAL}::DOUBLE AS total_ar_balance, {ri(_SCORE, 'count(*)')} / 10000.0 AS avg_recovery_score,
+  count(*) AS record_count
+FROM mb WHERE service_year = 2024 GROUP BY ALL"""
+
+MV_POINT_LOOKUP = _METRIC_BASE_CTE + f"""
+SELECT 'MA' AS lob, '0-30' AS aging_bucket, {_MB_BAL}::DOUBLE AS total_ar_balance
+FROM mb WHERE lob = 'MA' AND aging_bucket = '0-30'"""
+
+MV_AGING_TREND = _METRIC_BASE_CTE + f"""
+SELECT service_month, aging_bucket, count(*) AS record_count, {_MB_BAL}::DOUBLE AS total_ar_balance
+FROM mb WHERE lob = 'MA' AND service_month BETWEEN DATE '2024-08-01' AND DATE '2025-07-01'
+GROUP BY service_month, aging_bucket ORDER BY service_month, {bucket_sort()}"""
+
+def _lob_collection_rate(lob: str) -> str:
+    def lob_sum(col: str) -> str:
+        return cents(f"sum(CASE WHEN lob = '{lob}' THEN {money(col)} END)")
+    return pct(lob_sum("paid_amount"), lob_sum("billed_amount"))
+
+
+MV_LOB_COLLECTION_COMPARE = f"""
+SELECT service_month, {_lob_collection_rate('MA')} AS ma_collection_rate,
+  {_lob_collection_rate('MCD')} AS mcd_collection_rate
+FROM silver WHERE service_month IS NOT NULL AND lob IN ('MA', 'MCD') GROUP BY service_month"""
+
 _PRELUDED = {
     "silver_claims_build": SILVER_CLAIMS_BUILD,
     "silver_denials_build": SILVER_DENIALS_BUILD,
@@ -651,6 +797,24 @@ _PRELUDED = {
     "budget_status_monthly": BUDGET_STATUS_MONTHLY,
     "ds_budget_variance": DS_BUDGET_VARIANCE,
     "budget_chronic_overspend": BUDGET_CHRONIC_OVERSPEND,
+    "ar_bucket_share": AR_BUCKET_SHARE,
+    "ar_at_risk": AR_AT_RISK,
+    "ar_critical_by_state": AR_CRITICAL_BY_STATE,
+    "ar_at_risk_by_provider": AR_AT_RISK_BY_PROVIDER,
+    "ar_claim_join": AR_CLAIM_JOIN,
+    "ar_claim_denial_join": AR_CLAIM_DENIAL_JOIN,
+    "claims_member_preview": CLAIMS_MEMBER_PREVIEW,
+    "metric_base": METRIC_BASE,
+    "mv_aging": MV_AGING,
+    "mv_appeals": MV_APPEALS,
+    "mv_monthly": MV_MONTHLY,
+    "mv_state_recovery": MV_STATE_RECOVERY,
+    "mv_recoverable_check": MV_RECOVERABLE_CHECK,
+    "mv_recovery_by_bucket": MV_RECOVERY_BY_BUCKET,
+    "mv_state_lob_year": MV_STATE_LOB_YEAR,
+    "mv_point_lookup": MV_POINT_LOOKUP,
+    "mv_aging_trend": MV_AGING_TREND,
+    "mv_lob_collection_compare": MV_LOB_COLLECTION_COMPARE,
 }
 
 _PLAIN = {
