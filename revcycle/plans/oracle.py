@@ -748,6 +748,68 @@ SELECT service_month, {_lob_collection_rate('MA')} AS ma_collection_rate,
   {_lob_collection_rate('MCD')} AS mcd_collection_rate
 FROM silver WHERE service_month IS NOT NULL AND lob IN ('MA', 'MCD') GROUP BY service_month"""
 
+# --- dashboard widgets, monthly KPI row and checks ------------------------------
+
+DASHBOARD_FILTER = f""",
+t AS ({DS_CLAIMS_TREND})
+SELECT * FROM t
+WHERE service_month BETWEEN DATE '2024-03-01' AND DATE '2024-08-01' AND lob IN ('MA', 'MCD')"""
+
+WIDGET_SERIES = f""",
+t AS ({DS_DENIAL_BREAKDOWN})
+SELECT denial_category, lob, sum(denial_count)::BIGINT AS denial_count,
+  sum(appealed_count)::BIGINT AS appealed_count,
+  sum({money('total_denied_amount')})::DOUBLE AS total_denied_amount,
+  {pct('sum(appealed_count)', 'sum(denial_count)')} AS appeal_rate_pct
+FROM t GROUP BY denial_category, lob"""
+
+KPI_THRESHOLD_FLAGS = f""",
+t AS ({DS_KPI_TREND})
+SELECT kpi_date, rolling_7d_collection_rate, rolling_7d_collection_rate < 0.90 AS below_target,
+  rolling_7d_collection_rate < 0.88 AS below_alert
+FROM t"""
+
+KPI_MONTH_ROW = f"""
+SELECT DATE '2025-06-01' AS kpi_date, 2025::BIGINT AS year, 6::BIGINT AS month,
+  {rr(_DENIED, 'count(*)', 4)} AS denial_rate, {rr(_PAID, _BILLED, 4)} AS collection_rate,
+  40.0::DOUBLE AS avg_days_in_ar, count(*) AS claims_received,
+  count(*) FILTER (claim_status = 'PAID') AS claims_paid, {_DENIED} AS claims_denied
+FROM silver WHERE service_month = DATE '2025-06-01'"""
+
+_RANGE_CHECK = f"""
+SELECT 'denial_rate_range' AS "check", observed,
+  CASE WHEN observed < 2 OR observed > 20 THEN 'WARN' ELSE 'PASS' END AS status
+FROM (SELECT {pct(_DENIED, 'count(*)')} AS observed
+      FROM silver WHERE service_month = DATE '2025-06-01')"""
+
+DQ_DENIAL_RATE_RANGE = _RANGE_CHECK
+
+DQ_REPORT = ("\n" + DQ_DUPLICATE_KEYS.strip().replace("FROM claims", "FROM silver")
+             + "\nUNION ALL" + _RANGE_CHECK + "\nUNION ALL\n"
+             + DQ_INVALID_AMOUNTS.strip().replace("FROM claims", "FROM silver"))
+
+EXPORT_REPORT_CSV = DS_CLAIMS_TREND
+
+MASK_MEMBER_DOB = """
+SELECT member_id, first_name, last_name, '****' AS date_of_birth, gender, state, lob, plan_type,
+  enrollment_date, is_active, created_at
+FROM members"""
+
+LOAD_HISTORY = """
+SELECT load_date, rows_added,
+  sum(rows_added) OVER (ORDER BY load_date NULLS FIRST ROWS UNBOUNDED PRECEDING)::BIGINT
+    AS total_rows,
+  first_load_ts, last_load_ts
+FROM (SELECT load_timestamp::DATE AS load_date, count(*) AS rows_added,
+        min(load_timestamp) AS first_load_ts, max(load_timestamp) AS last_load_ts
+      FROM claims GROUP BY 1)"""
+
+BACKFILL_LOAD_TIMESTAMP = """
+SELECT claim_id, member_id, provider_id, claim_type, service_date, submit_date, billed_amount,
+  allowed_amount, paid_amount, member_liability, claim_status, denial_category, lob, state,
+  coalesce(load_timestamp, TIMESTAMPTZ '2025-01-01 00:00:00+00') AS load_timestamp
+FROM claims"""
+
 _PRELUDED = {
     "silver_claims_build": SILVER_CLAIMS_BUILD,
     "silver_denials_build": SILVER_DENIALS_BUILD,
@@ -815,6 +877,13 @@ _PRELUDED = {
     "mv_point_lookup": MV_POINT_LOOKUP,
     "mv_aging_trend": MV_AGING_TREND,
     "mv_lob_collection_compare": MV_LOB_COLLECTION_COMPARE,
+    "dashboard_filter": DASHBOARD_FILTER,
+    "widget_series": WIDGET_SERIES,
+    "kpi_threshold_flags": KPI_THRESHOLD_FLAGS,
+    "kpi_month_row": KPI_MONTH_ROW,
+    "dq_denial_rate_range": DQ_DENIAL_RATE_RANGE,
+    "dq_report": DQ_REPORT,
+    "export_report_csv": EXPORT_REPORT_CSV,
 }
 
 _PLAIN = {
@@ -823,6 +892,9 @@ _PLAIN = {
     "claims_as_of_load": CLAIMS_AS_OF_LOAD,
     "dq_invalid_amounts": DQ_INVALID_AMOUNTS,
     "dq_duplicate_keys": DQ_DUPLICATE_KEYS,
+    "mask_member_dob": MASK_MEMBER_DOB,
+    "load_history": LOAD_HISTORY,
+    "backfill_load_timestamp": BACKFILL_LOAD_TIMESTAMP,
 }
 
 
