@@ -810,6 +810,95 @@ SELECT claim_id, member_id, provider_id, claim_type, service_date, submit_date,
   coalesce(load_timestamp, TIMESTAMPTZ '2025-01-01 00:00:00+00') AS load_timestamp
 FROM claims"""
 
+# --- table changes and loads --------------------------------------------------
+
+_CLAIM_COLUMNS = ("claim_id, member_id, provider_id, claim_type, service_date, submit_date, "
+                  "billed_amount, allowed_amount, paid_amount, member_liability, claim_status, "
+                  "denial_category, lob, state, load_timestamp")
+
+KEYED_APPEND = f"""
+SELECT * FROM claims
+UNION ALL
+SELECT DISTINCT {_CLAIM_COLUMNS} FROM claim_arrivals a
+WHERE NOT EXISTS (SELECT 1 FROM claims c WHERE c.claim_id = a.claim_id)"""
+
+_RAW_SOURCE = "FROM claims WHERE claim_id IS NOT NULL AND billed_amount > 0"
+assert SILVER_GOLD_PRELUDE.count(_RAW_SOURCE) == 1
+
+# The same silver and gold rules over bronze claims after the keyed append.
+AFTER_APPEND_PRELUDE = ("WITH\nappended AS (" + KEYED_APPEND + "),"
+                        + SILVER_GOLD_PRELUDE.split("WITH", 1)[1]
+                        .replace(_RAW_SOURCE, "FROM appended WHERE claim_id IS NOT NULL "
+                                              "AND billed_amount > 0"))
+
+_SILVER_BODY = SILVER_GOLD_PRELUDE.split("silver AS (", 1)[1].split("),\nappeal_pick AS", 1)[0]
+
+CLAIMS_UPSERT = f""",
+src_rows AS (
+  SELECT DISTINCT {_CLAIM_COLUMNS} FROM claim_arrivals
+  WHERE claim_id IS NOT NULL AND billed_amount > 0),
+src AS ({_SILVER_BODY.replace("FROM latest l", "FROM src_rows l")})
+SELECT * FROM src
+UNION ALL
+SELECT * FROM silver WHERE claim_id NOT IN (SELECT claim_id FROM src)"""
+
+SILVER_INCREMENTAL_UPSERT = AFTER_APPEND_PRELUDE + "\nSELECT * FROM silver"
+
+RUN_SUMMARY_AFTER_APPEND = AFTER_APPEND_PRELUDE + RUN_SUMMARY.replace("2025-06-01", "2025-07-01")
+
+_MONTH_ROW_COLUMNS = f"""year(service_month)::BIGINT AS year, month(service_month)::BIGINT AS month,
+  {rr(_DENIED, 'count(*)', 4)} AS denial_rate, {rr(_PAID, _BILLED, 4)} AS collection_rate,
+  40.0::DOUBLE AS avg_days_in_ar, count(*) AS claims_received,
+  count(*) FILTER (claim_status = 'PAID') AS claims_paid, {_DENIED} AS claims_denied"""
+
+# Month rows of silver before the batch, restated from the raw claims.
+KPI_MONTHLY_UPSERT = AFTER_APPEND_PRELUDE + f""",
+before AS (
+  SELECT upper(trim(claim_status)) AS claim_status,
+    date_trunc('month', {pdate('service_date')})::DATE AS service_month, paid_amount, billed_amount
+  FROM (SELECT *, row_number() OVER (PARTITION BY claim_id ORDER BY
+          (load_timestamp IS NOT NULL) DESC, load_timestamp DESC NULLS LAST, {_TIE_BREAK}) AS rn
+        {_RAW_SOURCE}) WHERE rn = 1)
+SELECT service_month AS kpi_date, {_MONTH_ROW_COLUMNS}
+FROM before WHERE service_month IS NOT NULL AND service_month <> DATE '2025-07-01'
+GROUP BY service_month
+UNION ALL
+SELECT DATE '2025-07-01' AS kpi_date, 2025::BIGINT AS year, 7::BIGINT AS month,
+  {rr(_DENIED, 'count(*)', 4)} AS denial_rate, {rr(_PAID, _BILLED, 4)} AS collection_rate,
+  40.0::DOUBLE AS avg_days_in_ar, count(*) AS claims_received,
+  count(*) FILTER (claim_status = 'PAID') AS claims_paid, {_DENIED} AS claims_denied
+FROM silver WHERE service_month = DATE '2025-07-01'"""
+
+RESTORE_LOAD = CLAIMS_AS_OF_LOAD
+
+BRONZE_LOAD = """
+SELECT 'bronze_members' AS table_name, count(*) AS row_count FROM members
+UNION ALL SELECT 'bronze_providers', count(*) FROM providers
+UNION ALL SELECT 'bronze_claims', count(*) FROM claims"""
+
+GOLD_REBUILD = """
+SELECT 'silver_claims' AS table_name, count(*) AS row_count FROM silver
+UNION ALL SELECT 'silver_denials', count(*) FROM denials
+UNION ALL SELECT 'gold_ar_aging', count(*) FROM ar
+UNION ALL SELECT 'gold_budget_actuals', count(*) FROM budget
+UNION ALL SELECT 'gold_kpi_daily', count(*) FROM kpi"""
+
+TABLE_INVENTORY = "\nUNION ALL\n".join(
+    f"SELECT '{t}' AS table_name, count(*) AS row_count FROM {t}" for t in
+    ["claims", "claim_arrivals", "members", "providers", "appeals", "denial_codes",
+     "budget_lines", "actual_lines"])
+
+DQ_REQUIRED_TABLES = "\nUNION ALL\n".join(
+    f"SELECT '{t}' AS table_name, count(*) AS row_count, 'PASS' AS status FROM {t}"
+    for t in ["claims", "members", "providers"])
+
+DASHBOARD_REFRESH = "\nUNION ALL\n".join(
+    f"SELECT '{name}' AS dataset_name, (SELECT count(*) FROM ({sql})) AS row_count"
+    for name, sql in [("ds_claims_trend", DS_CLAIMS_TREND), ("ds_ar_aging", DS_AR_AGING),
+                      ("ds_budget_variance", DS_BUDGET_VARIANCE),
+                      ("ds_denial_breakdown", DS_DENIAL_BREAKDOWN),
+                      ("ds_kpi_trend", DS_KPI_TREND)])
+
 _PRELUDED = {
     "silver_claims_build": SILVER_CLAIMS_BUILD,
     "silver_denials_build": SILVER_DENIALS_BUILD,
@@ -884,6 +973,9 @@ _PRELUDED = {
     "dq_denial_rate_range": DQ_DENIAL_RATE_RANGE,
     "dq_report": DQ_REPORT,
     "export_report_csv": EXPORT_REPORT_CSV,
+    "claims_upsert": CLAIMS_UPSERT,
+    "gold_rebuild": GOLD_REBUILD,
+    "dashboard_refresh": DASHBOARD_REFRESH,
 }
 
 _PLAIN = {
@@ -895,6 +987,14 @@ _PLAIN = {
     "mask_member_dob": MASK_MEMBER_DOB,
     "load_history": LOAD_HISTORY,
     "backfill_load_timestamp": BACKFILL_LOAD_TIMESTAMP,
+    "keyed_append": KEYED_APPEND,
+    "silver_incremental_upsert": SILVER_INCREMENTAL_UPSERT,
+    "month_end_refresh": RUN_SUMMARY_AFTER_APPEND,
+    "kpi_monthly_upsert": KPI_MONTHLY_UPSERT,
+    "restore_load": RESTORE_LOAD,
+    "bronze_load": BRONZE_LOAD,
+    "table_inventory": TABLE_INVENTORY,
+    "dq_required_tables": DQ_REQUIRED_TABLES,
 }
 
 

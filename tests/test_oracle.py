@@ -18,6 +18,10 @@ from revcycle.plans.oracle import oracle_queries
 
 QUERIES = oracle_queries()
 
+# The messy folder's batch sends one claim twice with different values; a
+# merge must reject such a batch rather than pick one.
+REJECTED = {("claims_upsert", "odd")}
+
 
 @pytest.fixture(scope="module", params=["sf0.01", "odd"])
 def folder(request, data_root):
@@ -26,6 +30,10 @@ def folder(request, data_root):
 
 @pytest.mark.parametrize("name", sorted(QUERIES))
 def test_job_matches_reference_sql(spark, folder, name):
+    if (name, os.path.basename(folder)) in REJECTED:
+        with pytest.raises(Exception, match="repeats key"):
+            getattr(jobs, name)(spark, folder).collect()
+        return
     got = getattr(jobs, name)(spark, folder)
     rows = [tuple(r) for r in got.collect()]
     cur = duck(folder).execute(QUERIES[name])
