@@ -26,6 +26,24 @@ DEFAULT_CONF = {
 }
 
 
+# Settings for a large cluster (hundreds of executors, tens of terabytes of
+# claims).  Shuffles start wide and adaptive execution merges partitions down
+# to the advisory size, so small months and large months both get sensible
+# tasks; scans split files into 256 MB pieces; a partition five times the
+# median and over 512 MB counts as skewed and is split for joins.  Pass as
+# ``build_session(conf=SCALE_CONF)`` or set the same keys on the cluster.
+SCALE_CONF = {
+    "spark.sql.shuffle.partitions": "8000",
+    "spark.sql.files.maxPartitionBytes": "256m",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "256m",
+    "spark.sql.adaptive.coalescePartitions.parallelismFirst": "false",
+    "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "5",
+    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "512m",
+    "spark.sql.adaptive.optimizeSkewsInRebalancePartitions.enabled": "true",
+    "spark.sql.autoBroadcastJoinThreshold": "64m",
+}
+
+
 def build_session(master: str | None = None, app_name: str = "revcycle",
                   conf: dict[str, str] | None = None) -> SparkSession:
     """Create or reuse a session with the settings above plus `conf`."""
