@@ -159,6 +159,34 @@ def denial_category_summary(denials: DataFrame) -> DataFrame:
         pct(F.col("_approved"), F.col("_appealed")).alias("appeal_win_rate_pct"))
 
 
+def appeal_turnaround(denials: DataFrame, within_days: int = 30) -> DataFrame:
+    """Per denial category: how many denials were appealed, how long appeals
+    took and how many were filed within `within_days` of the denial.
+
+    days_to_appeal is the deciding appeal's date minus the denial date, taken
+    where both are known.  avg_days_to_appeal = r1(mean days);
+    within_pct = r2(100 * appeals filed within `within_days` / appeals with
+    both dates), NULL when there are none; approved_pct = r2(100 * approved /
+    appealed).  A NULL category is a group of its own.
+    """
+    days = F.datediff("appeal_date", "denial_date").cast("bigint")
+    dated = F.col("is_appealed") & days.isNotNull()
+    g = denials.groupBy("denial_category").agg(
+        F.count(F.lit(1)).alias("_n"),
+        count_if(F.col("is_appealed")).alias("_appealed"),
+        count_if(F.col("is_appealed") & (F.col("appeal_outcome") == "approved")).alias("_won"),
+        count_if(dated).alias("_dated"),
+        F.sum(F.when(dated, days)).alias("_days"),
+        count_if(dated & (days <= within_days)).alias("_within"))
+    return g.select(
+        "denial_category", F.col("_n").alias("denial_count"),
+        F.col("_appealed").alias("appealed_count"),
+        mean(F.col("_days"), F.col("_dated"), 1).alias("avg_days_to_appeal"),
+        pct(F.col("_within"), F.col("_dated")).alias("within_pct"),
+        pct(F.col("_won"), F.col("_appealed")).alias("approved_pct"),
+    ).orderBy(F.desc("denial_count"), F.col("denial_category").asc_nulls_last())
+
+
 def denial_heatmap(denials: DataFrame) -> DataFrame:
     """Per state and category, in long form: denial count, total and mean amount."""
     g = denials.groupBy("state", "denial_category").agg(*_denial_sums())

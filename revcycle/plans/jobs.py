@@ -168,6 +168,12 @@ def denial_category_summary(spark, data_dir):
     return claims.denial_category_summary(Inputs(spark, data_dir).denials)
 
 
+def appeal_turnaround(spark, data_dir):
+    """Per denial category: appeals filed, mean days from denial to the deciding
+    appeal, the share filed within 30 days and the share approved."""
+    return claims.appeal_turnaround(Inputs(spark, data_dir).denials)
+
+
 def denial_heatmap(spark, data_dir):
     """Per state and category, in long form: denial count, total and mean amount."""
     return claims.denial_heatmap(Inputs(spark, data_dir).denials)

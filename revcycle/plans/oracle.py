@@ -899,6 +899,18 @@ DASHBOARD_REFRESH = "\nUNION ALL\n".join(
                       ("ds_denial_breakdown", DS_DENIAL_BREAKDOWN),
                       ("ds_kpi_trend", DS_KPI_TREND)])
 
+APPEAL_TURNAROUND = f""",
+t AS (SELECT *, date_diff('day', denial_date, appeal_date)::BIGINT AS days FROM denials)
+SELECT denial_category, count(*) AS denial_count, count(*) FILTER (is_appealed) AS appealed_count,
+  {rr('sum(days) FILTER (is_appealed AND days IS NOT NULL)',
+      'count(*) FILTER (is_appealed AND days IS NOT NULL)', 1)} AS avg_days_to_appeal,
+  {pct('count(*) FILTER (is_appealed AND days <= 30)',
+       'count(*) FILTER (is_appealed AND days IS NOT NULL)')} AS within_pct,
+  {pct("count(*) FILTER (is_appealed AND appeal_outcome = 'approved')",
+       'count(*) FILTER (is_appealed)')} AS approved_pct
+FROM t GROUP BY denial_category
+ORDER BY denial_count DESC, denial_category NULLS LAST"""
+
 _PRELUDED = {
     "silver_claims_build": SILVER_CLAIMS_BUILD,
     "silver_denials_build": SILVER_DENIALS_BUILD,
@@ -976,6 +988,7 @@ _PRELUDED = {
     "claims_upsert": CLAIMS_UPSERT,
     "gold_rebuild": GOLD_REBUILD,
     "dashboard_refresh": DASHBOARD_REFRESH,
+    "appeal_turnaround": APPEAL_TURNAROUND,
 }
 
 _PLAIN = {

@@ -181,3 +181,20 @@ def test_high_risk_thresholds_are_strict(spark):
         "recovery_score double")
     got = [(r.state, r.high_risk_count) for r in finance.ar_high_risk_by_state(ar).collect()]
     assert got == [("FL", 1)]
+
+
+def test_appeal_turnaround_counts_the_day_boundary(spark):
+    rows = [{"claim_id": f"c{i}", "provider_id": "P1", "claim_status": "DENIED",
+             "denial_category": "coding", "submit_date": "2025-03-01"} for i in range(4)]
+    filed = appeals(spark, [
+        {"appeal_id": 1, "claim_id": "c0", "appeal_date": "2025-03-31",
+         "appeal_outcome": " Approved "},
+        {"appeal_id": 2, "claim_id": "c1", "appeal_date": "2025-04-01"},
+        {"appeal_id": 3, "claim_id": "c2", "appeal_date": "not a date"},
+    ])
+    den = medallion.silver_denials(_silver(spark, rows), filed, denial_codes(spark))
+    r = reports.appeal_turnaround(den).first()
+    assert (r.denial_count, r.appealed_count) == (4, 2)
+    assert r.avg_days_to_appeal == 30.5
+    assert r.within_pct == 50.0
+    assert r.approved_pct == 50.0
