@@ -911,6 +911,22 @@ SELECT denial_category, count(*) AS denial_count, count(*) FILTER (is_appealed)
 FROM t GROUP BY denial_category
 ORDER BY denial_count DESC, denial_category NULLS LAST"""
 
+# All eleven metric-layer measures per aging bucket and line of business.
+METRIC_QUERY = _METRIC_BASE_CTE + f"""
+SELECT aging_bucket, lob, {_MB_BAL}::DOUBLE AS total_ar_balance, count(ar_id) AS record_count,
+  {pct("count(*) FILTER (claim_status = 'DENIED')", 'count(claim_status)')} AS denial_rate,
+  {_MB_COLLECTION_RATE} AS collection_rate,
+  sum(days_outstanding)::DOUBLE / count(days_outstanding) AS avg_days_in_ar,
+  {ri(_SCORE, 'count(recovery_score)')} / 10000.0 AS avg_recovery_score,
+  sum({money('billed_amount')})::DOUBLE AS total_billed,
+  sum({money('paid_amount')})::DOUBLE AS total_paid,
+  {pct("count(*) FILTER (is_appealed)", "count(*) FILTER (claim_status = 'DENIED')")}
+    AS appeal_rate,
+  {pct("count(*) FILTER (appeal_outcome = 'approved')", "count(*) FILTER (is_appealed)")}
+    AS appeal_approval_rate,
+  {_NET_CENTS} / 100.0 AS net_recoverable_amount
+FROM mb GROUP BY aging_bucket, lob"""
+
 _PRELUDED = {
     "silver_claims_build": SILVER_CLAIMS_BUILD,
     "silver_denials_build": SILVER_DENIALS_BUILD,
@@ -989,6 +1005,7 @@ _PRELUDED = {
     "gold_rebuild": GOLD_REBUILD,
     "dashboard_refresh": DASHBOARD_REFRESH,
     "appeal_turnaround": APPEAL_TURNAROUND,
+    "metric_query": METRIC_QUERY,
 }
 
 _PLAIN = {
