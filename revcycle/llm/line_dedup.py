@@ -12,6 +12,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from revcycle.llm.shared import keep
+
 MIN_CHARS = 20
 MIN_DOCUMENTS = 3
 
@@ -54,9 +56,10 @@ def drop_shared_lines(docs: DataFrame, min_chars: int = MIN_CHARS,
     long_enough = lambda key: F.char_length(key) >= min_chars
 
     once = keyed.select("id", F.explode(F.array_distinct(F.filter("keys", long_enough))).alias("key"))
-    shared = (once.select("id", _hash(F.col("key")).alias("h")).select("id", "h.a", "h.b")
-              .groupBy("a", "b").agg(F.count(F.lit(1)).alias("n"), F.max("id").alias("keeper"))
-              .filter(F.col("n") >= min_documents).drop("n"))
+    # Kept, so that the join below has plain inputs, and Spark can split a line that very many share.
+    shared = keep(once.select("id", _hash(F.col("key")).alias("h")).select("id", "h.a", "h.b")
+                  .groupBy("a", "b").agg(F.count(F.lit(1)).alias("n"), F.max("id").alias("keeper"))
+                  .filter(F.col("n") >= min_documents).drop("n"))
 
     placed = (keyed.select("id", "version", F.posexplode("keys").alias("at", "key"))
               .filter(long_enough(F.col("key")))
