@@ -16,3 +16,8 @@ def sample_per_class(rows: DataFrame, class_col: str, id_col: str, most: int) ->
     """At most `most` rows of each class, the same ones in every run."""
     order = Window.partitionBy(class_col).orderBy(F.xxhash64(id_col), id_col)
     return rows.withColumn("__n", F.row_number().over(order)).filter(F.col("__n") <= most).drop("__n")
+
+
+def sample(rows: DataFrame, id_col: str, most: int) -> DataFrame:
+    """At most `most` rows, the same ones in every run; each task passes on no more than that."""
+    return rows.orderBy(F.xxhash64(id_col), id_col).limit(most)

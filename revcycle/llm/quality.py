@@ -20,7 +20,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from revcycle.llm.folds import sample_per_class
+from revcycle.llm.folds import sample
 from revcycle.llm.shared import keep, rows_with_ids
 from revcycle.llm.words import SPACED, annotate, find_words, text_slices
 
@@ -149,8 +149,7 @@ def learn_quality(docs: DataFrame, trusted_ids: DataFrame, trusted: int = TRUSTE
     """Train on bounded samples: documents in `trusted_ids` (column `id`), and any of `docs`."""
     known = trusted_ids.select("id", F.lit("trusted").alias("kind"))
     any_doc = docs.select(F.col(id_col).alias("id"), F.lit("unlabelled").alias("kind")).filter("id is not null")
-    ids = keep(sample_per_class(known, "kind", "id", trusted).union(
-        sample_per_class(any_doc, "kind", "id", unlabelled)))
+    ids = keep(sample(known, "id", trusted).union(sample(any_doc, "id", unlabelled)))
 
     def start():
         return lambda texts: [describe(texts).tolist()]
