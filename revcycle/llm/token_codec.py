@@ -8,11 +8,11 @@ leaves at most, each mended on its way to the root, until the root is empty.
 
 from __future__ import annotations
 
+import re
 from array import array
 from functools import lru_cache
 
 import pyarrow as pa
-import regex
 from pyspark.sql import DataFrame
 from tokenizers import Tokenizer
 
@@ -20,53 +20,62 @@ from revcycle.llm.bpe import SPACE, BoundedCache, Vocabulary, load_vocabulary
 from revcycle.llm.words import annotate
 
 # Entries of each of a Python worker's two caches.
-CACHED_WORDS = 250_000
+CACHED_WORDS = 500_000
 
-CHUNKS = regex.compile(rf"[^{SPACE}]+")
-_PLACES = 32  # bits for a pair's place in its word
-_EMPTY = 1 << 62
+CHUNKS = re.compile(rf"[^{SPACE}]+")
+# Words of printable ASCII (in lower case) split without the library.
+_ASCII_WORDS = re.compile(r"'s|'t|'re|'ve|'m|'ll|'d|[a-z]+|[0-9]|[^a-z0-9]+")
 
+# A pair in the tree is one number: its rank, then its place in the word, then the merged id.
+_ID_BITS, _PLACE_BITS = 24, 32
+_ID, _PLACE = (1 << _ID_BITS) - 1, (1 << _PLACE_BITS) - 1
+_EMPTY = 1 << 100
 
-def merge_word(symbols: list[int], merges: dict[tuple[int, int], tuple[int, int]]) -> list[int]:
+
+def rank_pairs(merges: dict[tuple[int, int], tuple[int, int]]) -> dict[tuple[int, int], int]:
+    """Each pair as the tree holds it, at place 0."""
+    return {pair: rank << _ID_BITS + _PLACE_BITS | merged for pair, (rank, merged) in merges.items()}
+
+
+def merge_word(symbols: list[int], ranked: dict[tuple[int, int], int]) -> list[int]:
     """Byte-pair encode one word's symbols."""
-    pairs = len(symbols) - 1
-    leaves = 1 << max(pairs - 1, 0).bit_length()
+    pairs, find = len(symbols) - 1, ranked.get
+    if pairs < 1:
+        return symbols
+    leaves = 1 << (pairs - 1).bit_length()
     tree = [_EMPTY] * (2 * leaves)
-    for i in range(pairs):
-        if found := merges.get((symbols[i], symbols[i + 1])):
-            tree[leaves + i] = found[0] << _PLACES | i
+    for i, pair in enumerate(zip(symbols, symbols[1:])):
+        if (value := find(pair)) is not None:
+            tree[leaves + i] = value + (i << _ID_BITS)
     for node in range(leaves - 1, 0, -1):
-        tree[node] = min(tree[2 * node], tree[2 * node + 1])
-    after = list(range(1, pairs + 2))
-    before = list(range(-1, pairs))
-
-    def put(place: int, value: int) -> None:
-        node = leaves + place
-        tree[node] = value
-        while node > 1:
-            least = min(tree[node], tree[node ^ 1])
-            node >>= 1
-            if tree[node] == least:
-                return
-            tree[node] = least
-
-    def rank(place: int) -> int:
-        right = after[place]
-        found = merges.get((symbols[place], symbols[right])) if right <= pairs else None
-        return found[0] << _PLACES | place if found else _EMPTY
-
-    while pairs > 0 and tree[1] != _EMPTY:
-        left = tree[1] & (1 << _PLACES) - 1
+        a, b = tree[2 * node], tree[2 * node + 1]
+        tree[node] = a if a < b else b
+    after, before = [*range(1, pairs + 2)], [*range(-1, pairs)]
+
+    while (root := tree[1]) != _EMPTY:
+        left = root >> _ID_BITS & _PLACE
         right = after[left]
-        symbols[left], symbols[right] = merges[symbols[left], symbols[right]][1], -1
+        symbols[left], symbols[right] = root & _ID, -1
         after[left] = beyond = after[right]
         if beyond <= pairs:
             before[beyond] = left
-        if right < pairs:
-            put(right, _EMPTY)
-        put(left, rank(left))
-        if before[left] >= 0:
-            put(before[left], rank(before[left]))
+        for place in (right, left, before[left]):
+            if place < 0 or place >= pairs:
+                continue
+            value, follower = _EMPTY, after[place]
+            if place != right and follower <= pairs:
+                value = find((symbols[place], symbols[follower]))
+                value = _EMPTY if value is None else value + (place << _ID_BITS)
+            node = leaves + place
+            tree[node] = value
+            while node > 1:
+                other = tree[node ^ 1]
+                if other < value:
+                    value = other
+                node >>= 1
+                if tree[node] == value:
+                    break
+                tree[node] = value
     return [s for s in symbols if s >= 0]
 
 
@@ -82,6 +91,7 @@ class TokenCodec:
         rules = Tokenizer.from_str(content)
         self._normalize = rules.normalizer.normalize_str
         self._split = rules.pre_tokenizer.pre_tokenize_str
+        self._ranked = rank_pairs(self.vocabulary.merges)
         self._special = self.vocabulary.special_pattern()
         self._words = BoundedCache(self._encode_word, cached_words)
         self._chunks = BoundedCache(self._encode_chunk, cached_words)
@@ -89,9 +99,11 @@ class TokenCodec:
     def _encode_word(self, word: str) -> bytes:
         ids, end = self.vocabulary.ids, self.vocabulary.word_end
         symbols = [ids[c] for c in word[:-1]] + [ids[word[-1] + end]]
-        return array("I", merge_word(symbols, self.vocabulary.merges)).tobytes()
+        return array("I", merge_word(symbols, self._ranked)).tobytes()
 
     def _encode_chunk(self, chunk: str) -> bytes:
+        if chunk.isascii() and chunk.isprintable():
+            return b"".join(map(self._words.__getitem__, _ASCII_WORDS.findall(chunk.lower())))
         return b"".join(self._words[word] for word, _ in self._split(self._normalize(chunk)))
 
     def encode(self, text: str) -> array:

@@ -8,6 +8,7 @@ put together.
 
 from __future__ import annotations
 
+import re
 from functools import lru_cache
 from heapq import heapify, heappop, heappush
 
@@ -15,6 +16,7 @@ import pyarrow as pa
 import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from tokenizers.pre_tokenizers import ByteLevel
 
 from revcycle.llm.bpe import SPACE, BoundedCache, Vocabulary, byte_letters, load_vocabulary
 from revcycle.llm.words import annotate
@@ -24,8 +26,10 @@ CACHED_WORDS = 400_000
 
 # How byte-level tokenizers split a text before merging.
 WORDS = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+")
+# Beyond this character, which letters there are depends on the Unicode version: the library's counts.
+LATIN = "\u024f"
 # The same boundaries where white space is involved, and no others: cheap to find.
-CHUNKS = regex.compile(rf" ?[^{SPACE}]+|[{SPACE}]+(?![^{SPACE}])|[{SPACE}]+")
+CHUNKS = re.compile(rf" ?[^{SPACE}]+|[{SPACE}]+(?![^{SPACE}])|[{SPACE}]+")
 
 
 def count_merges(symbols: list[int], merges: dict[tuple[int, int], tuple[int, int]]) -> int:
@@ -65,6 +69,7 @@ class TokenCounter:
     def __init__(self, vocabulary: Vocabulary, cached_words: int = CACHED_WORDS):
         self._merges = vocabulary.merges
         self._of_byte = [vocabulary.ids[c] for c in byte_letters()]
+        self._split = ByteLevel(add_prefix_space=False).pre_tokenize_str
         self._special = vocabulary.special_pattern()
         self._words = BoundedCache(self._count_word, cached_words)
         self._chunks = BoundedCache(self._count_chunk, cached_words)
@@ -74,7 +79,10 @@ class TokenCounter:
         return len(data) - count_merges([self._of_byte[b] for b in data], self._merges)
 
     def _count_chunk(self, chunk: str) -> int:
-        return sum(map(self._words.__getitem__, WORDS.findall(chunk)))
+        words = WORDS.findall(chunk)
+        if max(chunk) > LATIN:
+            words = [chunk[a:b] for _, (a, b) in self._split(chunk)]
+        return sum(map(self._words.__getitem__, words))
 
     def count(self, text: str) -> int:
         """Tokens of `text`; a special token's own string counts as one."""
