@@ -77,8 +77,8 @@ class LanguageField:
 
     def word_chances(self, found: Words) -> np.ndarray:
         """Each word's probability of being in each language."""
-        if not len(found.starts):
-            return np.zeros((0, len(self.languages)))
+        if not len(found.starts) or not self.languages:
+            return np.zeros((len(found.starts), len(self.languages)))
         place, chain = chains(found.first)
         emitted = np.zeros((place.max() + 1, chain.max() + 1, len(self.languages)))
         inside = np.zeros(emitted.shape[:2], bool)
@@ -204,7 +204,7 @@ def label_languages(docs: DataFrame, field: LanguageField, text_col: str = "text
             for row, _, data, offsets in text_slices(texts):
                 found = find_words(data, offsets, _LETTERS)
                 chances = field.word_chances(found)
-                likeliest = chances.argmax(axis=1) if len(chances) else np.zeros(0, int)
+                likeliest = chances.argmax(axis=1) if chances.size else np.zeros(0, int)
                 plain = np.concatenate([[0], np.cumsum(_ASCII_LETTERS[data])])[offsets]
                 for i, (a, b) in enumerate(zip(found.first[:-1], found.first[1:])):
                     lettered = plain[i + 1] > plain[i] or (

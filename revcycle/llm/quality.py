@@ -85,7 +85,7 @@ def _chance(x: np.ndarray) -> np.ndarray:
     return 1 / (1 + np.exp(-np.clip(x, -30, 30)))
 
 
-def estimate_prior(trusted: np.ndarray, unlabelled: np.ndarray, least: float = 0.05) -> float:
+def estimate_prior(trusted: np.ndarray, unlabelled: np.ndarray, least: float = 0.5) -> float:
     """The share of good texts among unlabelled ones, from scores of both.
 
     If a share p is good, then of any set of scores the unlabelled texts have at
