@@ -32,6 +32,8 @@ WORDS = 5
 PERCENT = 80
 # Counters for how common n-grams are.  N-grams that share one are ordered by their mean.
 COUNTERS = 1 << 17
+# Size of the outlines that rule out most pairs before their sets are compared.
+OUTLINE_BITS = 2048
 
 
 def shingles(texts: pa.Array, words: int) -> Iterator[np.ndarray]:
@@ -166,15 +168,41 @@ def _open_pairs(entries: DataFrame, groups: DataFrame, percent: int) -> DataFram
             .select(F.greatest("x.id", "y.id").alias("x"), F.least("x.id", "y.id").alias("y")).distinct())
 
 
+def _outline(values: np.ndarray) -> bytes:
+    """A bit for every place that an n-gram of the set falls on."""
+    bits = np.zeros(OUTLINE_BITS, bool)
+    bits[values & np.uint64(OUTLINE_BITS - 1)] = True
+    return np.packbits(bits).tobytes()
+
+
+def _with_sides(pairs: DataFrame, sets: DataFrame, column: str) -> DataFrame:
+    """Add a column of `sets` to both sides of each pair, as `of_x` and `of_y`."""
+    for side in ("x", "y"):
+        pairs = pairs.join(sets.select(F.col("id").alias(side), F.col(column).alias(f"of_{side}")), side)
+    return pairs
+
+
 def _links(pairs: DataFrame, docs: DataFrame, words: int, percent: int, id_col: str,
            text_col: str) -> DataFrame:
-    """Those of the pairs (x, y) whose sets are similar, checked on the sets themselves."""
+    """Those of the pairs (x, y) whose sets are similar, checked on the sets themselves.
+
+    Bits in which two outlines differ are n-grams that only one of the sets has.
+    Where these are too many already, the sets need not be brought together.
+    """
     def start():
-        return lambda texts: [[values.tobytes() for values in shingles(texts, words)]]
+        def sets(texts: pa.Array) -> list[list]:
+            found = [*shingles(texts, words)]
+            return [[v.tobytes() for v in found], [(len(v), _outline(v)) for v in found]]
+        return sets
 
     needed = keep(pairs.select(F.explode(F.array("x", "y")).alias("id")).distinct())
     texts = rows_with_ids(docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text")), "id", needed)
-    sets = keep(annotate(texts, "text", start, "grams binary", ["id"]))
+    sets = keep(annotate(texts, "text", start, "grams binary, outline struct<n:long,bits:binary>", ["id"]))
+
+    @F.udf("boolean", useArrow=True)
+    def possible(n: int, x: bytes, y: bytes) -> bool:
+        apart = (int.from_bytes(x) ^ int.from_bytes(y)).bit_count()
+        return (100 + percent) * apart <= (100 - percent) * n
 
     @F.udf("boolean", useArrow=True)
     def similar(x: bytes, y: bytes) -> bool:
@@ -182,9 +210,10 @@ def _links(pairs: DataFrame, docs: DataFrame, words: int, percent: int, id_col:
         both = len(np.intersect1d(a, b, assume_unique=True))
         return 100 * both >= percent * (len(a) + len(b) - both)
 
-    return (pairs.join(sets.select(F.col("id").alias("x"), F.col("grams").alias("gx")), "x")
-            .join(sets.select(F.col("id").alias("y"), F.col("grams").alias("gy")), "y")
-            .filter(similar("gx", "gy")).select(F.col("x").alias("a"), F.col("y").alias("b")))
+    likely = _with_sides(pairs, sets, "outline").filter(
+        possible(F.col("of_x.n") + F.col("of_y.n"), "of_x.bits", "of_y.bits")).select("x", "y")
+    return _with_sides(likely, sets, "grams").filter(similar("of_x", "of_y")).select(
+        F.col("x").alias("a"), F.col("y").alias("b"))
 
 
 def group_similar(docs: DataFrame, words: int = WORDS, percent: int = PERCENT, id_col: str = "doc_id",
