@@ -16,6 +16,6 @@ def join_lookup(df: DataFrame, lookup: DataFrame, on, how: str = "left",
     Beyond `max_rows` the join is left to the planner (sort-merge, or a
     broadcast that adaptive execution picks from measured sizes).
     """
-    if lookup.limit(max_rows + 1).count() <= max_rows:
+    if lookup.count() <= max_rows:
         return df.join(F.broadcast(lookup), on, how)
     return df.join(lookup, on, how)

@@ -196,7 +196,7 @@ def register_namespace(spark: SparkSession, namespace: str, location: str,
 
 def table_inventory(spark: SparkSession, namespace: str) -> DataFrame:
     """One row per table of a namespace with its row count."""
-    names = sorted(t.name for t in spark.catalog.listTables(namespace))
+    names = sorted(t.name for t in spark.catalog.listTables(namespace) if not t.isTemporary)
     counts = [spark.table(f"{namespace}.{n}").agg(F.count(F.lit(1)).alias("row_count"))
               .select(F.lit(n).alias("table_name"), "row_count") for n in names]
     if not counts:

@@ -162,3 +162,14 @@ def test_month_end_refresh_missing_table_writes_nothing(spark, small_dir):
     with pytest.raises(quality.MissingTableError):
         refresh.month_end_refresh(spark, raw, wh, raw.claim_arrivals, "2025-07")
     assert wh.snapshots("bronze_claims") == [0] and not wh.exists("silver_claims")
+
+
+def test_inventory_leaves_out_temporary_views(spark, tmp_path):
+    spark.range(3).write.parquet(f"{tmp_path}/three")
+    spark.range(1).createOrReplaceTempView("passing_view")
+    storage.register_namespace(spark, "inventory_test", f"{tmp_path}/namespace", {"three": f"{tmp_path}/three"})
+    try:
+        assert [tuple(r) for r in storage.table_inventory(spark, "inventory_test").collect()] == [("three", 3)]
+    finally:
+        spark.catalog.dropTempView("passing_view")
+        spark.sql("DROP DATABASE inventory_test CASCADE")
