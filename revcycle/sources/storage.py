@@ -163,10 +163,15 @@ def table_detail(spark: SparkSession, path: str) -> DataFrame:
 
 
 def _plain_number(col: str):
-    """A floating-point column as plain decimal text (no exponent, no trailing zeros)."""
-    text = F.col(col).cast("decimal(38,10)").cast("string")
+    """A floating-point column as plain decimal text, or with an exponent where that would lose digits."""
+    text = F.col(col).try_cast("decimal(38,10)").cast("string")
     text = F.regexp_replace(text, r"(\.[0-9]*?)0+$", "$1")
-    return F.regexp_replace(text, r"\.$", "")
+    text = F.regexp_replace(text, r"\.$", "")
+    return F.when(text.try_cast("double") == F.col(col), text).otherwise(F.col(col).cast("string"))
+
+
+# Keep spaces at the ends of strings, as they are data.
+_KEEP_SPACES = {"ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
 
 
 def export_csv(df: DataFrame, path: str) -> None:
@@ -176,13 +181,13 @@ def export_csv(df: DataFrame, path: str) -> None:
                       if isinstance(f.dataType, (DoubleType, FloatType)) else F.col(f.name)
                       for f in df.schema.fields])
     (out.write.mode("overwrite").option("header", True).option("dateFormat", "yyyy-MM-dd")
-     .option("nullValue", "").csv(path))
+     .option("nullValue", "").options(**_KEEP_SPACES).csv(path))
 
 
 def read_csv(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     """Read a CSV export back with a declared schema."""
     return (spark.read.schema(schema).option("header", True).option("dateFormat", "yyyy-MM-dd")
-            .option("nullValue", "").csv(path))
+            .option("nullValue", "").option("multiLine", True).options(**_KEEP_SPACES).csv(path))
 
 
 def register_namespace(spark: SparkSession, namespace: str, location: str,

@@ -173,3 +173,11 @@ def test_inventory_leaves_out_temporary_views(spark, tmp_path):
     finally:
         spark.catalog.dropTempView("passing_view")
         spark.sql("DROP DATABASE inventory_test CASCADE")
+
+
+def test_export_csv_keeps_spaces_line_breaks_and_all_digits(spark, tmp_path):
+    rows = [(" MA ", 1e-12), ("two\nlines", 1e30), ('say "x", y', 0.1), (None, None), ("whole", 25.0)]
+    df = spark.createDataFrame(rows, "name string, amount double")
+    storage.export_csv(df, f"{tmp_path}/out")
+    back = storage.read_csv(spark, f"{tmp_path}/out", df.schema).collect()
+    assert {tuple(r) for r in back} == set(rows)
