@@ -17,7 +17,7 @@ Equal sets count as one throughout, so copies cost nothing.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -175,10 +175,17 @@ def _outline(values: np.ndarray) -> bytes:
     return np.packbits(bits).tobytes()
 
 
-def _with_sides(pairs: DataFrame, sets: DataFrame, column: str) -> DataFrame:
-    """Add a column of `sets` to both sides of each pair, as `of_x` and `of_y`."""
+def _with_sides(pairs: DataFrame, docs: DataFrame, start: Callable, schema: str, id_col: str,
+                text_col: str) -> DataFrame:
+    """Add what `start` makes of the texts to both sides of each pair, as `of_x` and `of_y`.
+
+    Only the documents that the pairs name are worked on.
+    """
+    named = keep(pairs.select(F.explode(F.array("x", "y")).alias("id")).distinct())
+    texts = rows_with_ids(docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text")), "id", named)
+    made = keep(annotate(texts, "text", start, f"made {schema}", ["id"]))
     for side in ("x", "y"):
-        pairs = pairs.join(sets.select(F.col("id").alias(side), F.col(column).alias(f"of_{side}")), side)
+        pairs = pairs.join(made.select(F.col("id").alias(side), F.col("made").alias(f"of_{side}")), side)
     return pairs
 
 
@@ -187,17 +194,13 @@ def _links(pairs: DataFrame, docs: DataFrame, words: int, percent: int, id_col:
     """Those of the pairs (x, y) whose sets are similar, checked on the sets themselves.
 
     Bits in which two outlines differ are n-grams that only one of the sets has.
-    Where these are too many already, the sets need not be brought together.
+    Where these are too many already, the sets are never brought together.
     """
-    def start():
-        def sets(texts: pa.Array) -> list[list]:
-            found = [*shingles(texts, words)]
-            return [[v.tobytes() for v in found], [(len(v), _outline(v)) for v in found]]
-        return sets
+    def outlines():
+        return lambda texts: [[(len(v), _outline(v)) for v in shingles(texts, words)]]
 
-    needed = keep(pairs.select(F.explode(F.array("x", "y")).alias("id")).distinct())
-    texts = rows_with_ids(docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text")), "id", needed)
-    sets = keep(annotate(texts, "text", start, "grams binary, outline struct<n:long,bits:binary>", ["id"]))
+    def sets():
+        return lambda texts: [[v.tobytes() for v in shingles(texts, words)]]
 
     @F.udf("boolean", useArrow=True)
     def possible(n: int, x: bytes, y: bytes) -> bool:
@@ -210,9 +213,10 @@ def _links(pairs: DataFrame, docs: DataFrame, words: int, percent: int, id_col:
         both = len(np.intersect1d(a, b, assume_unique=True))
         return 100 * both >= percent * (len(a) + len(b) - both)
 
-    likely = _with_sides(pairs, sets, "outline").filter(
-        possible(F.col("of_x.n") + F.col("of_y.n"), "of_x.bits", "of_y.bits")).select("x", "y")
-    return _with_sides(likely, sets, "grams").filter(similar("of_x", "of_y")).select(
+    outlined = _with_sides(pairs, docs, outlines, "struct<n:long,bits:binary>", id_col, text_col)
+    likely = keep(outlined.filter(possible(F.col("of_x.n") + F.col("of_y.n"), "of_x.bits", "of_y.bits"))
+                  .select("x", "y"))
+    return _with_sides(likely, docs, sets, "binary", id_col, text_col).filter(similar("of_x", "of_y")).select(
         F.col("x").alias("a"), F.col("y").alias("b"))
 
 
