@@ -25,7 +25,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from revcycle.llm.components import components
-from revcycle.llm.shared import keep, rows_with_ids
+from revcycle.llm.shared import BROADCAST_IDS, keep, rows_with_ids
 from revcycle.llm.words import SPACED, annotate, find_words, mix, run_hashes, text_slices
 
 WORDS = 5
@@ -179,14 +179,17 @@ def _with_sides(pairs: DataFrame, docs: DataFrame, start: Callable, schema: str,
                 text_col: str) -> DataFrame:
     """Add what `start` makes of the texts to both sides of each pair, as `of_x` and `of_y`.
 
-    Only the documents that the pairs name are worked on.
+    Only the documents that the pairs name are worked on.  Up to `BROADCAST_IDS` pairs go to
+    where the x side is, so that only that side of each pair moves, to meet the y side.
     """
     named = keep(pairs.select(F.explode(F.array("x", "y")).alias("id")).distinct())
     texts = rows_with_ids(docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text")), "id", named)
     made = keep(annotate(texts, "text", start, f"made {schema}", ["id"]))
-    for side in ("x", "y"):
-        pairs = pairs.join(made.select(F.col("id").alias(side), F.col("made").alias(f"of_{side}")), side)
-    return pairs
+    y_side = rows_with_ids(made, "id", pairs.select(F.col("y").alias("id")).distinct())
+    if pairs.count() <= BROADCAST_IDS:
+        pairs = F.broadcast(pairs)
+    return (made.select(F.col("id").alias("x"), F.col("made").alias("of_x")).join(pairs, "x")
+            .join(y_side.select(F.col("id").alias("y"), F.col("made").alias("of_y")), "y"))
 
 
 def _links(pairs: DataFrame, docs: DataFrame, words: int, percent: int, id_col: str,
