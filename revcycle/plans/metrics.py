@@ -131,7 +131,7 @@ def metric_base(tables: MetricTables, joins: frozenset | set | None = None) -> D
 
     All joins are many-to-one (claims, denials and providers are unique on
     their keys), so the row count equals the receivables count.  With
-    `joins`, only those joins are made and the other columns read NULL.
+    `joins`, only those joins are made and the columns of others are left out.
     """
     joins = {CLAIMS, DENIALS, PROVIDERS} if joins is None else set(joins)
     if PROVIDERS in joins:
@@ -153,11 +153,7 @@ def metric_base(tables: MetricTables, joins: frozenset | set | None = None) -> D
         base = base.join(tables.providers.select(
             F.col("provider_id").alias("_claim_provider"), "provider_tier", "specialty",
             "is_network"), "_claim_provider", "left")
-    present = set(base.columns)
-    types = {"service_year": "bigint", "is_appealed": "boolean", "is_network": "boolean",
-             "service_month": "date", "billed_amount": "double", "paid_amount": "double"}
-    return base.select(*[F.col(c) if c in present else F.lit(None).cast(types.get(c, "string"))
-                         .alias(c) for c in BASE_COLUMNS])
+    return base.select(*[c for c in BASE_COLUMNS if c in base.columns])
 
 
 class MetricQueryError(ValueError):
@@ -171,7 +167,8 @@ def metric_query(view: MetricView, tables: MetricTables, dims: list[str] | tuple
     """Evaluate `measures` grouped by `dims`, after filtering on dimensions.
 
     `where` may refer to any dimension; list the ones it uses in `where_dims`
-    so their joins are made.  Without `dims` the result is one row.
+    so that only their joins are made; with none listed, all joins are.
+    Without `dims` the result is one row.
     """
     for d in list(dims) + list(where_dims):
         if d in view.measures:
@@ -181,15 +178,13 @@ def metric_query(view: MetricView, tables: MetricTables, dims: list[str] | tuple
     for m in measures:
         if m not in view.measures:
             raise MetricQueryError(f"unknown measure {m}")
-    joins: set = set()
+    joins: set = {CLAIMS, DENIALS, PROVIDERS} if where is not None and not where_dims else set()
     for d in list(dims) + list(where_dims):
         joins |= view.dimensions[d].joins
     for m in measures:
         joins |= view.measures[m].joins
     base = metric_base(tables, joins)
-    extra = [d for d in list(dims) + list(where_dims) if d not in base.columns]
-    for d in extra:
-        base = base.withColumn(d, view.dimensions[d].expr)
+    base = base.withColumns({d: view.dimensions[d].expr for d in [*dims, *where_dims]})
     if where is not None:
         base = base.filter(where)
     aggs = [view.measures[m].expr.alias(m) for m in measures]

@@ -4,8 +4,8 @@ month-end refresh.
 Every job writes to folders under an output root it is given and reads each
 written table back before the next step, which cuts the lineage (a lost
 executor costs one stage, not the whole job).  The month-end refresh keeps
-each table as ``snapshot_id`` partitions and publishes a new snapshot only
-after the quality checks pass.
+each table as ``snapshot_id`` partitions.  Its new snapshots count once the
+one of bronze claims is there, which is written last, after the quality checks.
 """
 
 from __future__ import annotations
@@ -115,12 +115,19 @@ def dashboard_refresh(spark: SparkSession, raw: RawTables, out_dir: str) -> Data
 
 BRONZE_CLAIMS, BRONZE_MEMBERS, BRONZE_PROVIDERS = "bronze_claims", "bronze_members", \
     "bronze_providers"
-SILVER, KPI_MONTHLY = "silver_claims", "kpi_monthly"
+SILVER, DENIALS, AR, KPI_DAILY, KPI_MONTHLY = "silver_claims", "silver_denials", "gold_ar_aging", \
+    "gold_kpi_daily", "kpi_monthly"
+TABLES = (BRONZE_CLAIMS, BRONZE_MEMBERS, BRONZE_PROVIDERS, SILVER, DENIALS, AR, KPI_DAILY, KPI_MONTHLY)
 
 
 @dataclass
 class Warehouse:
-    """Tables stored as ``<root>/<name>`` folders of ``snapshot_id`` partitions."""
+    """Tables stored as ``<root>/<name>`` folders of ``snapshot_id`` partitions.
+
+    A run writes all its tables under one id, bronze claims last.  The newest
+    snapshot of bronze claims therefore tells which run finished last, and
+    later snapshots of other tables are leftovers of runs that did not.
+    """
 
     spark: SparkSession
     root: str
@@ -135,11 +142,16 @@ class Warehouse:
             return []
 
     def exists(self, name: str) -> bool:
-        return bool(self.snapshots(name))
+        return self.current_id(name) is not None
 
     def current_id(self, name: str) -> int | None:
-        ids = self.snapshots(name)
-        return ids[-1] if ids else None
+        """The snapshot of a table that the last finished run left, if any."""
+        finished = max(self.snapshots(BRONZE_CLAIMS), default=-1)
+        return max((i for i in self.snapshots(name) if i <= finished), default=None)
+
+    def next_id(self) -> int:
+        """An id that no run has used, finished or not."""
+        return 1 + max((i for name in TABLES for i in self.snapshots(name)), default=-1)
 
     def read(self, name: str, schema, snapshot_id: int | None = None) -> DataFrame:
         sid = self.current_id(name) if snapshot_id is None else snapshot_id
@@ -172,16 +184,16 @@ def month_end_refresh(spark: SparkSession, raw: RawTables, warehouse: Warehouse,
 
     1. Stop with an error, before any write, if bronze claims, members or
        providers is missing (an empty table passes).
-    2. Append the batch to bronze claims, skipping claims already loaded.
-    3. Rebuild silver (incrementally from the new rows, or in full), denials,
-       receivables aging and daily KPIs; upsert the month's KPI row into the
-       monthly KPI table.
-    4. Run the quality report on the new silver; a FAIL stops the run with
-       every published table unchanged.
-    5. Publish all tables as one new snapshot each and return the month's
-       run summary.
-
-    Rerunning with the same batch finds nothing new and changes no table.
+    2. Find the batch's claims that bronze does not hold yet.
+    3. Write a new silver (incrementally from those, or in full) and run the
+       quality report on it; a FAIL stops the run.
+    4. Write denials, receivables aging and daily KPIs, and upsert the month's
+       KPI row into the monthly KPI table.
+    5. Write bronze claims with the new rows appended, which makes all these
+       snapshots current at once, and return the month's run summary.
+
+    A run that stops earlier changes no current table, and a rerun does all of
+    it again.  Rerunning a finished batch finds nothing new and writes nothing.
     """
     if mode not in ("incremental", "full"):
         raise ValueError(f"mode must be incremental or full, not {mode!r}")
@@ -204,28 +216,22 @@ def month_end_refresh(spark: SparkSession, raw: RawTables, warehouse: Warehouse,
         silver_now = warehouse.read(SILVER, schemas.SILVER_CLAIMS)
         return quality.run_summary(silver_now, report_month)
 
-    new_id = bronze_id + 1 if has_new else bronze_id
-    new_bronze = bronze.unionByName(fresh) if has_new else bronze
-    if mode == "incremental" and silver_id is not None:
-        old_silver = warehouse.read(SILVER, schemas.SILVER_CLAIMS)
+    new_id = warehouse.next_id()
+    if mode == "incremental" and built_from_current:
         new_silver = changes.merge_upsert(
-            old_silver, medallion.clean_batch(fresh, providers, load_ts), ["claim_id"],
-            check=False)
+            warehouse.read(SILVER, schemas.SILVER_CLAIMS),
+            medallion.clean_batch(fresh, providers, load_ts), ["claim_id"], check=False)
     else:
-        new_silver = medallion.silver_claims(new_bronze, providers, load_ts)
-
-    # Checks run before anything is published.
-    quality.raise_on_failure(quality.dq_report(new_silver, report_month))
-
-    if has_new:
-        warehouse.publish(BRONZE_CLAIMS, new_bronze, new_id)
+        new_silver = medallion.silver_claims(bronze.unionByName(fresh), providers, load_ts)
     warehouse.publish(SILVER, new_silver, new_id)
     silver = warehouse.read(SILVER, schemas.SILVER_CLAIMS, new_id)
-    warehouse.publish("silver_denials",
-                      medallion.silver_denials(silver, raw.appeals, raw.denial_codes), new_id)
-    warehouse.publish("gold_ar_aging", medallion.ar_aging(silver, as_of), new_id)
-    ar = warehouse.read("gold_ar_aging", medallion.ar_aging(silver, as_of).schema, new_id)
-    warehouse.publish("gold_kpi_daily", medallion.kpi_daily(silver, ar), new_id)
+    quality.raise_on_failure(quality.dq_report(silver, report_month))
+
+    warehouse.publish(DENIALS, medallion.silver_denials(silver, raw.appeals, raw.denial_codes), new_id)
+    aging = medallion.ar_aging(silver, as_of)
+    warehouse.publish(AR, aging, new_id)
+    ar = warehouse.read(AR, aging.schema, new_id)
+    warehouse.publish(KPI_DAILY, medallion.kpi_daily(silver, ar), new_id)
 
     kpi_row = medallion.kpi_month_row(silver, report_month)
     kpi_schema = kpi_row.schema
@@ -236,5 +242,6 @@ def month_end_refresh(spark: SparkSession, raw: RawTables, warehouse: Warehouse,
                     else medallion.silver_claims(bronze, providers, load_ts))
         target = medallion.kpi_monthly(previous)
     warehouse.publish(KPI_MONTHLY, changes.merge_upsert(target, kpi_row, ["kpi_date"]), new_id)
+    warehouse.publish(BRONZE_CLAIMS, bronze.unionByName(fresh), new_id)
     return quality.run_summary(silver, report_month)
 

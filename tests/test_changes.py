@@ -155,6 +155,37 @@ def test_month_end_refresh_modes_and_rerun(spark, small_dir):
     assert results["full"]
 
 
+def test_month_end_refresh_survives_interruptions_and_goes_on(spark, small_dir, monkeypatch):
+    """Stopped before each of its writes in turn, a rerun still loads the whole batch;
+    a second batch merged into that silver equals a rebuild."""
+    raw = RawTables(spark, small_dir)
+    wh = refresh.Warehouse(spark, f"{_fresh_dir()}/wh")
+    refresh.seed_warehouse(spark, raw, wh)
+    publish, before = refresh.Warehouse.publish, {t: wh.current_id(t) for t in refresh.TABLES}
+    for stop in ("silver_denials", "gold_kpi_daily", "bronze_claims"):
+        def fail(self, name, df, snapshot_id, stop=stop):
+            if name == stop:
+                raise InterruptedError(name)
+            publish(self, name, df, snapshot_id)
+        monkeypatch.setattr(refresh.Warehouse, "publish", fail)
+        with pytest.raises(InterruptedError):
+            refresh.month_end_refresh(spark, raw, wh, raw.claim_arrivals, "2025-07")
+        assert {t: wh.current_id(t) for t in refresh.TABLES} == before
+    monkeypatch.undo()
+
+    later = raw.claim_arrivals.withColumn("claim_id", F.concat(F.lit("later-"), "claim_id"))
+    expected = raw.claims
+    for batch in (raw.claim_arrivals, later):
+        refresh.month_end_refresh(spark, raw, wh, batch, "2025-07")
+        expected = changes.keyed_append(expected, batch)
+        assert len({wh.current_id(t) for t in refresh.TABLES if t not in ("bronze_members", "bronze_providers")}) == 1
+        assert wh.read("bronze_claims", schemas.CLAIMS).count() == expected.count()
+        silver = wh.read("silver_claims", schemas.SILVER_CLAIMS)
+        rebuilt = medallion.silver_claims(expected, raw.providers)
+        assert rows_of(silver.drop("silver_load_ts").collect()) == rows_of(
+            rebuilt.select(silver.columns).drop("silver_load_ts").collect())
+
+
 def test_month_end_refresh_missing_table_writes_nothing(spark, small_dir):
     raw = RawTables(spark, small_dir)
     wh = refresh.Warehouse(spark, f"{_fresh_dir()}/wh")

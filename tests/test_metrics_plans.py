@@ -90,3 +90,14 @@ def test_job_plan_stays_in_the_jvm(spark, data_root, name):
     for bad in ("BatchEvalPython", "ArrowEvalPython", "CartesianProduct",
                 "BroadcastNestedLoopJoin"):
         assert bad not in plan, f"{name} plans {bad}"
+
+
+def test_metric_filter_makes_its_joins_and_redefined_dimensions_count(inputs):
+    view, tables = metrics.rcm_finance(), inputs.metric_tables
+    mine = F.col("specialty").isNotNull()
+    found = metrics.metric_query(view, tables, [], ["record_count"], where=mine).first()
+    listed = metrics.metric_query(view, tables, [], ["record_count"], where=mine, where_dims=["specialty"]).first()
+    assert found == listed and found.record_count > 0
+    lower = view.with_dimension("state", metrics.Dimension(F.lower("state")))
+    states = metrics.metric_query(lower, tables, ["state"], ["record_count"]).collect()
+    assert states and all(r.state is None or r.state == r.state.lower() for r in states)
