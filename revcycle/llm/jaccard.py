@@ -32,7 +32,7 @@ WORDS = 5
 PERCENT = 80
 # Counters for how common n-grams are.  N-grams that share one are ordered by their mean.
 COUNTERS = 1 << 17
-# Size of the outlines that rule out most pairs before their sets are compared.
+# Least size of the outlines that rule out most pairs before their sets are compared.
 OUTLINE_BITS = 2048
 
 
@@ -169,10 +169,20 @@ def _open_pairs(entries: DataFrame, groups: DataFrame, percent: int) -> DataFram
 
 
 def _outline(values: np.ndarray) -> bytes:
-    """A bit for every place that an n-gram of the set falls on."""
-    bits = np.zeros(OUTLINE_BITS, bool)
-    bits[values & np.uint64(OUTLINE_BITS - 1)] = True
-    return np.packbits(bits).tobytes()
+    """For each of at least as many places as n-grams, whether an odd number of them falls on it."""
+    size = max(OUTLINE_BITS, 1 << len(values).bit_length())
+    fallen = np.bincount((values & np.uint64(size - 1)).astype(np.int64), minlength=size)
+    return np.packbits(fallen % 2 == 1).tobytes()
+
+
+def _places_apart(x: bytes, y: bytes) -> int:
+    """In how many places two outlines differ: at most the number of n-grams that only one set has.
+
+    The places of a longer outline are folded onto those of a shorter one.
+    """
+    size = min(len(x), len(y))
+    a, b = (np.bitwise_xor.reduce(np.frombuffer(o, np.uint8).reshape(-1, size), axis=0) for o in (x, y))
+    return int.from_bytes((a ^ b).tobytes()).bit_count()
 
 
 def _with_sides(pairs: DataFrame, docs: DataFrame, start: Callable, schema: str, id_col: str,
@@ -196,8 +206,7 @@ def _links(pairs: DataFrame, docs: DataFrame, words: int, percent: int, id_col:
            text_col: str) -> DataFrame:
     """Those of the pairs (x, y) whose sets are similar, checked on the sets themselves.
 
-    Bits in which two outlines differ are n-grams that only one of the sets has.
-    Where these are too many already, the sets are never brought together.
+    Where outlines differ in too many places already, the sets are never brought together.
     """
     def outlines():
         return lambda texts: [[(len(v), _outline(v)) for v in shingles(texts, words)]]
@@ -207,8 +216,7 @@ def _links(pairs: DataFrame, docs: DataFrame, words: int, percent: int, id_col:
 
     @F.udf("boolean", useArrow=True)
     def possible(n: int, x: bytes, y: bytes) -> bool:
-        apart = (int.from_bytes(x) ^ int.from_bytes(y)).bit_count()
-        return (100 + percent) * apart <= (100 - percent) * n
+        return (100 + percent) * _places_apart(x, y) <= (100 - percent) * n
 
     @F.udf("boolean", useArrow=True)
     def similar(x: bytes, y: bytes) -> bool:
