@@ -52,6 +52,16 @@ def test_similar_groups_equal_brute_force(make_docs, odd_texts, words, percent):
     assert found == groups_by_brute_force(rows, words, percent)
 
 
+def test_similar_groups_of_long_texts(make_docs):
+    """Long sets have longer outlines; similar ones may have outlines of two lengths."""
+    base = [f"t{k}" for k in range(4200)]
+    texts = [base, base[:4000], base[:3700], base[1000:], base[:2000] + ["new"] + base[2000:], base[:2100], base[:2040]]
+    rows = list(enumerate(map(" ".join, texts)))
+    found = {tuple(r) for r in group_similar(make_docs(rows), 3, 90).collect()}
+    assert found == groups_by_brute_force(rows, 3, 90)
+    assert len({group for _, _, group in found}) == 3
+
+
 def test_shared_lines(make_docs):
     line, long = "Terms of use apply to this page", "L" * 5000
     rows = [(1, f"{line}\nfirst\nkeep me"), (2, f"  {line.upper()}\t\n{line}"), (3, f"x\n{line}\nx"), (4, None), (5, ""),
