@@ -24,8 +24,14 @@ from revcycle.llm.token_codec import encode_texts
 
 
 def identify_languages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Reject documents without any language; fill in the language where none was given."""
-    labelled = label_languages(docs, learn_languages(docs)).filter(F.col("lang_pred") != UNKNOWN)
+    """Reject documents without letters; fill in the language where none was given.
+
+    Where no document has a language to learn from, it stays null.
+    """
+    field = learn_languages(docs)
+    if not field.languages:
+        return docs.filter(F.col("text").rlike(r"\p{L}"))
+    labelled = label_languages(docs, field).filter(F.col("lang_pred") != UNKNOWN)
     return labelled.withColumn("lang", F.coalesce("lang", "lang_pred")).select(docs.columns)
 
 
