@@ -42,10 +42,22 @@ def remove_shared_lines(spark: SparkSession, docs: DataFrame, folder: str) -> Da
 
 
 def remove_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Keep the document with the least id of each group of similar ones."""
-    groups = group_similar(docs)
-    surplus = keep(groups.filter("doc_id <> component_id").select(F.col("doc_id").alias("id")).distinct())
-    return rows_with_ids(docs, "doc_id", surplus, "left_anti")
+    """Keep one row of each group of similar texts: the one with the least id, or any if none has an id.
+
+    An id can occur with several texts, so a row is known by its id and its text.
+    Rows that are equal in both are copies too.  Texts without words are in no group.
+    """
+    text = F.coalesce("text", F.lit(""))
+    row = F.struct(F.col("doc_id").isNull().alias("nameless"), F.coalesce("doc_id", F.lit(0)).alias("doc_id"),
+                   F.xxhash64(text).alias("a"), F.xxhash64(F.lit(1), text).alias("b"))
+    known = docs.withColumn("row", row)
+    groups = keep(group_similar(known.select("row", "text"), id_col="row").filter("n_shingles > 0")
+                  .groupBy("row", "component_id").count())
+    surplus = keep(groups.filter("row <> component_id").select(F.col("row").alias("id")))
+    repeated = keep(groups.filter("row = component_id and count > 1").select(F.col("row").alias("id")))
+    left = rows_with_ids(known, "row", surplus, "left_anti")
+    once = rows_with_ids(left, "row", repeated, "left_anti")
+    return once.union(rows_with_ids(left, "row", repeated).dropDuplicates(["row"])).select(docs.columns)
 
 
 def remove_benchmark_texts(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

@@ -4,7 +4,15 @@ from __future__ import annotations
 
 from pyspark.sql import functions as F
 
-from corpus_pipeline import identify_languages
+from corpus_pipeline import identify_languages, remove_near_duplicates
+
+
+def test_one_row_stays_of_each_group(make_docs):
+    """Ids that are missing, or occur with several texts."""
+    a, b, c, d = (" ".join(f"{name}{k}" for k in range(40)) for name in "abcd")
+    rows = [(1, a), (2, a), (2, b), (3, c), (3, c), (3, c), (None, d), (None, d), (None, a + " more"), (4, None), (5, "")]
+    left = remove_near_duplicates(None, make_docs(rows), "").collect()
+    assert sorted(((r.doc_id or 0, r.text or "") for r in left)) == [(0, d), (1, a), (2, b), (3, c), (4, ""), (5, "")]
 
 
 def test_documents_stay_where_no_language_is_known(make_docs):
