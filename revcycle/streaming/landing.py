@@ -20,18 +20,23 @@ LANDING_COLUMNS = [f.name for f in CLAIMS.fields] + ["file_name"]
 
 def landing_stream(spark: SparkSession, landing_dir: str, name_prefix: str = "",
                    max_files_per_trigger: int | None = None) -> DataFrame:
-    """Claim CSV files of `landing_dir` as a stream, read with the declared
-    bronze schema (no inference; dates stay strings), plus the file each row
-    came from as ``name_prefix`` + the file's name."""
+    """Claim CSV files of `landing_dir` and all folders below it as a stream,
+    read with the declared bronze schema (no inference; dates stay strings),
+    plus the file each row came from as ``name_prefix`` + its path below
+    `landing_dir`."""
     reader = (spark.readStream.schema(CLAIMS).option("header", True)
-              .option("mode", "PERMISSIVE").option("enforceSchema", True)
+              .option("recursiveFileLookup", True).option("mode", "PERMISSIVE").option("enforceSchema", True)
               .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False))
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     rows = reader.csv(landing_dir)
+    root = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(landing_dir)
+    root = root.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).makeQualified(root)
+    # The path is a URI, in which a plus sign stands for itself.
+    path = F.url_decode(F.replace(F.col("_metadata.file_path"), F.lit("+"), F.lit("%2B")))
+    below = F.substr(path, F.lit(len(root.toString().rstrip("/")) + 2))
     return rows.select(*[f.name for f in CLAIMS.fields],
-                       F.concat(F.lit(name_prefix), F.col("_metadata.file_name"))
-                       .alias("file_name"))
+                       F.concat(F.lit(name_prefix), below).alias("file_name"))
 
 
 def start_landing_ingest(spark: SparkSession, landing_dir: str, table_dir: str,

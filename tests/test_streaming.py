@@ -22,6 +22,18 @@ def _land(folder: str, name: str, ids: list[str]) -> None:
         out.write("\n".join([HEADER] + [_claim_line(i) for i in ids]) + "\n")
 
 
+def test_files_of_all_folders_load(spark):
+    run = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    for folder, claim in (("", "A1"), ("east", "B1"), ("west/late+new files", "C1")):
+        os.makedirs(f"{run}/inbox/{folder}", exist_ok=True)
+        _land(f"{run}/inbox/{folder}", "batch.csv", [claim])
+    landing.ingest_available(spark, f"{run}/inbox", f"{run}/table", f"{run}/checkpoint")
+    rows = landing.read_landing_table(spark, f"{run}/table").collect()
+    assert {(r.claim_id, r.file_name) for r in rows} == {
+        ("A1", "batch.csv"), ("B1", "east/batch.csv"), ("C1", "west/late+new files/batch.csv")}
+    assert len(rows) == 3
+
+
 def test_each_file_loads_once_across_restarts(spark):
     run = tempfile.mkdtemp(prefix="run-", dir="/tmp")
     inbox, table, checkpoint = f"{run}/inbox", f"{run}/table", f"{run}/checkpoint"
