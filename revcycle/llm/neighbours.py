@@ -6,6 +6,10 @@ likely to be a neighbour.  Each round joins the graph with itself and keeps
 every vector's best, until little changes.  A query walks the graph greedily,
 always on from the nearest vectors it has met, until those lead nowhere new.
 
+How many links and how wide a walk that takes depends on the vectors and grows
+with their number.  So the answers of some queries are compared with those of
+a full scan, and links and walks are widened until enough of them agree.
+
 Graph and walks use vectors rounded to a byte per component, which suffices to
 choose a way and moves a quarter of the data.  The final order comes from the
 original vectors.
@@ -25,13 +29,17 @@ from pyspark.sql.window import Window
 
 from revcycle.llm.shared import keep
 
-LINKS = 20  # neighbours that the graph keeps per vector, in either direction
-BLOCK = 2048  # vectors compared with each other at the start, per path
+LINKS = 20  # neighbours that the graph keeps per vector at first, in either direction
+BLOCK = 2048  # most vectors compared with each other at the start, per path
+BLOCKS = 64  # least number of such blocks, unless they had fewer than LEAST_BLOCK vectors
+LEAST_BLOCK = 16
 PATHS = 6
-ROUNDS = 3
 # A round that changes a smaller share of all links is the last.
-SETTLED = 0.02
-POOL = 200  # nearest vectors that a query keeps while it walks
+SETTLED = 0.01
+POOL = 400  # nearest vectors that a query keeps at first while it walks
+# Share of the true neighbours to find: nine tenths, and a margin as it is measured on `MEASURED` queries.
+RECALL = 0.92
+MEASURED = 200
 
 _EDGES = "a long, b long, near float"
 
@@ -90,6 +98,8 @@ def _along(vectors: DataFrame, count: int, seed: int, links: int) -> DataFrame:
     A vector's place on the path says on which side of some random planes it
     lies.  Blocks have equal sizes, however many vectors share a place.
     """
+    block = max(LEAST_BLOCK, min(BLOCK, count // BLOCKS))
+
     def places(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             if len(batch):
@@ -101,7 +111,7 @@ def _along(vectors: DataFrame, count: int, seed: int, links: int) -> DataFrame:
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            parts = max(1, round(len(batch) / BLOCK))
+            parts = max(1, round(len(batch) / block))
             for ids, vectors in zip(np.array_split(batch.column(0).to_numpy(), parts),
                                     np.array_split(np.array(batch.column(1).to_pylist(), object), parts)):
                 if len(ids) < 2:
@@ -148,7 +158,7 @@ def _neighbours_of_neighbours(graph: DataFrame, vectors: DataFrame, links: int)
     return around.mapInArrow(compare, _EDGES)
 
 
-def build_graph(vectors: DataFrame, links: int = LINKS, rounds: int = ROUNDS) -> DataFrame:
+def build_graph(vectors: DataFrame, links: int = LINKS) -> DataFrame:
     """Edges (a, b, near) from each vector to its nearest `links`, as far as they were found.
 
     `vectors` has `id` and `vector`, a signed byte per component.
@@ -158,14 +168,13 @@ def build_graph(vectors: DataFrame, links: int = LINKS, rounds: int = ROUNDS) ->
     for seed in range(1, PATHS):
         start = start.union(_along(vectors, count, seed, links))
     graph = keep(_best(start, links))
-    for _ in range(rounds):
+    while True:
         better = _neighbours_of_neighbours(graph, vectors, links)
         improved = keep(_best(graph.select("a", "b", "near").union(better), links))
         changed = improved.join(graph, ["a", "b"], "left_anti").count()
         graph = improved
         if changed <= SETTLED * links * count:
-            break
-    return graph
+            return graph
 
 
 _WALK = "a long, vector binary, ids array<long>, near array<float>, walked array<boolean>, seen array<long>"
@@ -215,6 +224,42 @@ def _walk(queries: DataFrame, graph: DataFrame, vectors: DataFrame, links: int,
             return state.select("a", F.explode("ids").alias("b"))
 
 
+def _true_nearness(queries: DataFrame, given: DataFrame, most: int) -> DataFrame:
+    """For a few queries, from a scan of all vectors: the cosines `near` of the nearest `most`, per query `a`."""
+    asked = queries.collect()
+    ids = np.array([r["id"] for r in asked], np.int64)
+
+    def unit(rows: np.ndarray) -> np.ndarray:
+        rows = rows.astype(np.float64)
+        rows = rows / np.abs(rows).max(axis=1, keepdims=True)
+        return rows / np.linalg.norm(rows, axis=1, keepdims=True)
+
+    sought = unit(np.array([r["vector"] for r in asked]))
+
+    def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            if len(batch):
+                rows = batch.column(1).flatten().to_numpy(zero_copy_only=False).reshape(len(batch), -1)
+                others = batch.column(0).to_numpy()
+                near = sought @ unit(rows).T
+                near[ids[:, None] == others] = -np.inf
+                best = np.argsort(-near, axis=1)[:, :most]
+                near = np.take_along_axis(near, best, 1)
+                a, at = np.nonzero(near > -np.inf)
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(ids[a]), pa.array(others[best[a, at]]), pa.array(near[a, at])], ["a", "b", "near"])
+
+    found = given.select("id", "vector").mapInArrow(scan, "a long, b long, near double")
+    return _best(found, most).select("a", "near")
+
+
+def _recall(found: DataFrame, truth: DataFrame) -> float:
+    """The share of true neighbours in `found`; of equally near vectors, any counts."""
+    least = truth.groupBy("a").agg(F.min("near").alias("least"), F.count("near").alias("n"))
+    hits = found.join(F.broadcast(least), "a").filter("near >= least - 1e-9").count()
+    return hits / max(1, truth.count())
+
+
 def nearest(table: DataFrame, is_query: Column, most: int = 5, id_col: str = "vec_id",
             vector_col: str = "embedding", pool: int = POOL) -> DataFrame:
     """The nearest `most` other vectors of each row for which `is_query` holds.
@@ -224,20 +269,29 @@ def nearest(table: DataFrame, is_query: Column, most: int = 5, id_col: str = "ve
     id.  Vectors that are null or zero, or have a null or non-finite component,
     take no part, nor do rows without an id or vectors of another size than
     most have.  Ids are whole numbers and unique.  The search is approximate:
-    it can miss a neighbour.
+    it can miss a neighbour.  Walks start with a pool of `pool` vectors, which
+    grows together with the graph's links until the share `RECALL` is found.
     """
     given = table.filter(F.col(id_col).isNotNull() & usable(F.col(vector_col))).select(
         F.col(id_col).cast("long").alias("id"), F.col(vector_col).alias("vector"), is_query.alias("asks"))
     size = given.groupBy(F.size("vector").alias("size")).count().orderBy(F.desc("count"), "size").first()
     given = given.filter(F.size("vector") == (size["size"] if size else 0))
-    if size:
-        vectors = keep(_rounded(given))
-        queries = vectors.join(given.filter("asks").select("id"), "id", "left_semi")
-        met = _walk(queries, build_graph(vectors), vectors, LINKS, max(pool, most))
+    asking = given.filter("asks").select("id", "vector")
+    measured = asking.orderBy(F.xxhash64("id"), "id").limit(MEASURED)
+    if not size or measured.isEmpty():
+        found = table.sparkSession.createDataFrame([], "a long, b long, near double, rank int")
     else:
-        met = table.sparkSession.createDataFrame([], "a long, b long")
-    exact = (met.join(given.select(F.col("id").alias("a"), F.col("vector").alias("x")), "a")
-             .join(given.select(F.col("id").alias("b"), F.col("vector").alias("y")), "b")
-             .select("a", "b", cosine("x", "y").alias("near")))
-    return _best(exact, most).select(F.col("a").alias("query_id"), "rank", F.col("b").alias(id_col),
-                                     F.col("near").alias("score"))
+        vectors = keep(_rounded(given))
+        queries = vectors.join(asking.select("id"), "id", "left_semi")
+        truth = keep(_true_nearness(measured, given, most))
+        links, pool = LINKS, max(pool, most)
+        while True:
+            met = _walk(queries, build_graph(vectors, links), vectors, links, pool)
+            exact = (met.join(given.select(F.col("id").alias("a"), F.col("vector").alias("x")), "a")
+                     .join(given.select(F.col("id").alias("b"), F.col("vector").alias("y")), "b")
+                     .select("a", "b", cosine("x", "y").alias("near")))
+            found = keep(_best(exact, most))
+            if links >= size["count"] or _recall(found, truth) >= RECALL:
+                break
+            links, pool = 2 * links, 2 * pool
+    return found.select(F.col("a").alias("query_id"), "rank", F.col("b").alias(id_col), F.col("near").alias("score"))

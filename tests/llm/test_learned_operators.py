@@ -8,6 +8,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from revcycle.llm import neighbours
 from revcycle.llm.language import label_languages, learn_languages
 from revcycle.llm.neighbours import nearest
 from revcycle.llm.quality import learn_quality, score_quality
@@ -70,6 +71,19 @@ def test_nearest_vectors(spark):
     assert [r.vec_id for r in sorted(got, key=lambda r: (r.query_id, r.rank))[:2]] == [10, 11]
 
 
+def test_search_widens_until_it_finds_enough(spark, monkeypatch):
+    """Vectors without any structure, blocks as small against the table as in a large one, and narrow walks."""
+    monkeypatch.setattr(neighbours, "BLOCK", 32)
+    rows = np.random.default_rng(4).normal(size=(2500, 48))
+    table = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(rows)], "vec_id long, embedding array<double>")
+    got = nearest(table, F.col("vec_id") % 25 == 0, pool=5).collect()
+    unit = rows / np.linalg.norm(rows, axis=1, keepdims=True)
+    near = unit[::25] @ unit.T
+    near[np.arange(100), np.arange(0, 2500, 25)] = -2
+    true = {(25 * q, int(b)) for q, best in enumerate(np.argsort(-near, axis=1)[:, :5]) for b in best}
+    assert len(true & {(r.query_id, r.vec_id) for r in got}) >= 0.9 * len(true)
+
+
 def test_nothing_to_search_or_learn(spark):
     table = spark.createDataFrame([(50, None)], "vec_id long, embedding array<float>")
     assert nearest(table, F.lit(True)).count() == 0
