@@ -12,9 +12,10 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from revcycle.llm import (decontaminate, jaccard, language, line_dedup, neighbours, quality, secret_scan, shards,
-                          token_codec, token_count)
+from revcycle.llm import (decontaminate, divergence, jaccard, language, line_dedup, merkle, neighbours, quality,
+                          secret_scan, shards, token_codec, token_count, warc)
 from revcycle.llm.folds import in_fold
+from revcycle.session import new_run_dir
 
 
 def _documents(spark: SparkSession, folder: str) -> DataFrame:
@@ -94,3 +95,30 @@ def shared_lines(spark: SparkSession, folder: str) -> DataFrame:
     """Every document without the lines that three or more documents share, as a digest."""
     return line_dedup.drop_shared_lines(_documents(spark, folder)).select(
         "doc_id", "n_lines", "n_dropped", F.sha2("text", 256).alias("kept_sha256"))
+
+
+def archived_pages(spark: SparkSession, folder: str) -> DataFrame:
+    """Every web page's record, read back from the archives that all pages were written to."""
+    archives = warc.write_archives(spark.read.parquet(f"{folder}/pages.parquet"), new_run_dir(spark, "archives"))
+    return warc.read_archives(archives).select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")
+
+
+def source_divergence(spark: SparkSession, folder: str) -> DataFrame:
+    """How far apart the sources of each language are, and the ten terms that mark each source most."""
+    return divergence.audit_sources(_documents(spark, folder))
+
+
+def tamper_checks(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's proof in a manifest of the dataset, tried on texts of which a third were changed.
+
+    The change: capital letters A-Z made small where the checksum of the id is divisible by 3.
+    """
+    fields = ["doc_id", "source", "lang", "n_chars", "text"]
+    lowered = F.translate("text", "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz")
+    changed = F.when(F.crc32(F.col("doc_id").cast("string").cast("binary")) % 3 == 0,
+                     merkle.digest(*fields[:4], lowered))
+    found = merkle.build_manifest(_documents(spark, folder), fields, carry={"changed": changed})
+    folded = merkle.fold(F.coalesce("changed", "leaf"), F.col("path"))
+    return found.select(
+        "doc_id", "leaf", "subroot", "root", F.sha2(merkle.siblings(F.col("path")), 256).alias("proof_sha256"),
+        folded.alias("folded_root")).withColumn("verified", F.col("folded_root") == F.col("root"))
