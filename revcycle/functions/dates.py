@@ -18,6 +18,12 @@ def parse_iso_date(col: str | Column) -> Column:
     return F.when(c.rlike(ISO_DATE_PATTERN), F.try_to_date(c, "yyyy-MM-dd"))
 
 
+def utc_date(ts: str | Column) -> Column:
+    """Calendar date of an instant in UTC, whatever the session time zone."""
+    ts = F.col(ts) if isinstance(ts, str) else ts
+    return F.date_from_unix_date(F.floor(F.unix_micros(ts) / 86_400_000_000).cast("int"))
+
+
 def month_start(value: str | dt.date) -> dt.date:
     """First day of the month of a ``YYYY-MM`` / ``YYYY-MM-DD`` string or a date."""
     if isinstance(value, dt.date):

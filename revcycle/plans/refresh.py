@@ -4,13 +4,15 @@ month-end refresh.
 Every job writes to folders under an output root it is given and reads each
 written table back before the next step, which cuts the lineage (a lost
 executor costs one stage, not the whole job).  The month-end refresh keeps
-each table as ``snapshot_id`` partitions.  Its new snapshots count once the
-one of bronze claims is there, which is written last, after the quality checks.
+versions of each table.  Its new versions count once the one of bronze claims
+is there, which is written last, after the quality checks.
 """
 
 from __future__ import annotations
 
 import datetime as dt
+import uuid
+from collections.abc import Iterable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -159,8 +161,26 @@ class Warehouse:
             raise quality.MissingTableError(f"table {name} does not exist in {self.root}")
         return storage.read_snapshot(self.spark, self.path(name), schema, sid)
 
-    def publish(self, name: str, df: DataFrame, snapshot_id: int) -> None:
-        storage.write_snapshot(df, self.path(name), snapshot_id)
+    def publish(self, name: str, df: DataFrame, snapshot_id: int, operation: str = "write",
+                keep: Iterable[storage.Part] = (), slice_by: str | None = None) -> None:
+        storage.write_snapshot(df, self.path(name), snapshot_id, operation, keep, slice_by)
+
+    def parts(self, name: str, replaced: Iterable = ()) -> list[storage.Part]:
+        """What the table is made of now, without the slices that are replaced."""
+        return storage.snapshot_parts(self.spark, self.path(name), self.current_id(name), replaced)
+
+
+def merge_silver(store: Warehouse, source: DataFrame, snapshot_id: int) -> None:
+    """Merge cleaned claims into stored silver, writing only the service months they touch.
+
+    These are the months of the new rows and those of the rows they replace; a
+    claim can move to another month.  Files of all other months stay as they are.
+    """
+    target = store.read(SILVER, schemas.SILVER_CLAIMS)
+    months = changes.touched_slices(target, source, ["claim_id"], "service_month")
+    merged = changes.merge_upsert(target.filter(changes.in_slices("service_month", months)), source,
+                                  ["claim_id"], check=False)
+    store.publish(SILVER, merged, snapshot_id, "merge", store.parts(SILVER, months), "service_month")
 
 
 def seed_warehouse(spark: SparkSession, raw: RawTables, warehouse: Warehouse) -> None:
@@ -189,8 +209,11 @@ def month_end_refresh(spark: SparkSession, raw: RawTables, warehouse: Warehouse,
        quality report on it; a FAIL stops the run.
     4. Write denials, receivables aging and daily KPIs, and upsert the month's
        KPI row into the monthly KPI table.
-    5. Write bronze claims with the new rows appended, which makes all these
-       snapshots current at once, and return the month's run summary.
+    5. Append the new rows to bronze claims, which makes all these snapshots
+       current at once, and return the month's run summary.
+
+    Incrementally, the run writes only the new rows of bronze claims and the
+    service months of silver that they touch.
 
     A run that stops earlier changes no current table, and a rerun does all of
     it again.  Rerunning a finished batch finds nothing new and writes nothing.
@@ -207,8 +230,10 @@ def month_end_refresh(spark: SparkSession, raw: RawTables, warehouse: Warehouse,
     bronze_id = warehouse.current_id(BRONZE_CLAIMS)
     bronze = warehouse.read(BRONZE_CLAIMS, schemas.CLAIMS)
     providers = warehouse.read(BRONZE_PROVIDERS, schemas.PROVIDERS)
-    fresh = changes.new_rows(bronze, batch, "claim_id")
-    has_new = fresh.limit(1).count() > 0
+    new_id = warehouse.next_id()
+    fresh = storage.write_and_read_back(spark, changes.new_rows(bronze, batch, "claim_id"),
+                                        f"{warehouse.root}/_incoming/{uuid.uuid4().hex}")
+    has_new = not fresh.isEmpty()
     silver_id = warehouse.current_id(SILVER)
     built_from_current = silver_id is not None and silver_id == bronze_id
 
@@ -216,14 +241,11 @@ def month_end_refresh(spark: SparkSession, raw: RawTables, warehouse: Warehouse,
         silver_now = warehouse.read(SILVER, schemas.SILVER_CLAIMS)
         return quality.run_summary(silver_now, report_month)
 
-    new_id = warehouse.next_id()
     if mode == "incremental" and built_from_current:
-        new_silver = changes.merge_upsert(
-            warehouse.read(SILVER, schemas.SILVER_CLAIMS),
-            medallion.clean_batch(fresh, providers, load_ts), ["claim_id"], check=False)
+        merge_silver(warehouse, medallion.clean_batch(fresh, providers, load_ts), new_id)
     else:
-        new_silver = medallion.silver_claims(bronze.unionByName(fresh), providers, load_ts)
-    warehouse.publish(SILVER, new_silver, new_id)
+        warehouse.publish(SILVER, medallion.silver_claims(bronze.unionByName(fresh), providers, load_ts), new_id,
+                          slice_by="service_month")
     silver = warehouse.read(SILVER, schemas.SILVER_CLAIMS, new_id)
     quality.raise_on_failure(quality.dq_report(silver, report_month))
 
@@ -242,6 +264,6 @@ def month_end_refresh(spark: SparkSession, raw: RawTables, warehouse: Warehouse,
                     else medallion.silver_claims(bronze, providers, load_ts))
         target = medallion.kpi_monthly(previous)
     warehouse.publish(KPI_MONTHLY, changes.merge_upsert(target, kpi_row, ["kpi_date"]), new_id)
-    warehouse.publish(BRONZE_CLAIMS, bronze.unionByName(fresh), new_id)
+    warehouse.publish(BRONZE_CLAIMS, fresh, new_id, "append", warehouse.parts(BRONZE_CLAIMS))
     return quality.run_summary(silver, report_month)
 

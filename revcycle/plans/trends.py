@@ -27,6 +27,7 @@ from revcycle.functions.rounding import (
     round_half_away_int,
     round_ratio,
 )
+from revcycle.operators.ranking import competition_ranks
 
 UP_WORSE, DOWN_BETTER, FLAT = "↑ Worse", "↓ Better", "→ Flat"
 FIRST_MONTH = "— (first month)"
@@ -229,15 +230,9 @@ def _provider_rates(silver: DataFrame, providers: DataFrame, keys: list[str],
 
 def _scorecard(rated: DataFrame, peers: list[str]) -> DataFrame:
     """Competition ranks within peer groups, composite score, percentile and tier."""
-    w = Window.partitionBy(*peers)
-    ranks = (rated
-             .withColumn("denial_rank", F.rank().over(w.orderBy(
-                 F.col("denial_rate_pct").asc_nulls_last())).cast("bigint"))
-             .withColumn("collection_rank", F.rank().over(w.orderBy(
-                 F.col("collection_rate_pct").desc_nulls_last())).cast("bigint"))
-             .withColumn("volume_rank", F.rank().over(w.orderBy(
-                 F.col("total_claims").desc())).cast("bigint"))
-             .withColumn("specialty_provider_count", F.count(F.lit(1)).over(w)))
+    ranks = competition_ranks(rated, peers, {
+        "denial_rank": ("denial_rate_pct", False), "collection_rank": ("collection_rate_pct", True),
+        "volume_rank": ("total_claims", True)}, "specialty_provider_count")
     rank_sum = F.col("denial_rank") + F.col("collection_rank") + F.col("volume_rank")
     pct4 = round_half_away_int(as_integer(rank_sum) * 10_000,
                                as_integer(F.col("specialty_provider_count")) * 3)
@@ -279,10 +274,8 @@ def scorecard_oon_vs_specialty(silver: DataFrame, providers: DataFrame, top: flo
                                min_claims: int = 20) -> DataFrame:
     """Out-of-network top performers with their denial rate against the specialty mean."""
     scored = _scorecard(_provider_rates(silver, providers, [], min_claims), ["specialty"])
-    w = Window.partitionBy("specialty")
     rate_units = as_integer(fixed("denial_rate_pct", 2), 2)
-    scored = (scored.withColumn("_sum", F.sum(rate_units).over(w))
-              .withColumn("_n", F.count(F.lit(1)).over(w)))
+    scored = _with_peers(scored, ["specialty"], rate_units)
     diff_units = round_half_away_int(rate_units * as_integer(F.col("_n")) - F.col("_sum"),
                                      F.col("_n"))
     return scored.filter((F.col("is_network") == F.lit(False)) & _top_filter(top)).select(
@@ -290,6 +283,14 @@ def scorecard_oon_vs_specialty(silver: DataFrame, providers: DataFrame, top: flo
         "composite_score", "performance_tier", _signed_ppts(diff_units).alias("vs_specialty"))
 
 
+def _with_peers(rated: DataFrame, peers: list[str], rate_units: Column) -> DataFrame:
+    """Add the peer group's number of rows and sum of rates, taken from one small row per group."""
+    sums = rated.groupBy(*[F.col(p).alias(f"_{p}") for p in peers]).agg(
+        F.sum(rate_units).cast("decimal(38,0)").alias("_sum"), F.count(F.lit(1)).alias("_n"))
+    same = [rated[p].eqNullSafe(sums[f"_{p}"]) for p in peers]
+    return rated.join(sums, reduce(lambda a, b: a & b, same)).drop(*[f"_{p}" for p in peers])
+
+
 def _state_candidates(silver: DataFrame, providers: DataFrame, min_claims: int) -> DataFrame:
     return _provider_rates(silver, providers, ["state"], min_claims)
 
@@ -298,14 +299,9 @@ def provider_rank_in_state(silver: DataFrame, providers: DataFrame, min_claims:
                            k: int = 3) -> DataFrame:
     """Providers with the highest denial rates in each claim state (ties at the cut kept)."""
     cand = _state_candidates(silver, providers, min_claims)
-    peers = Window.partitionBy("state", "specialty")
-    rate2 = fixed("denial_rate_pct", 2)
-    ranked = (cand
-              .withColumn("denial_rank_in_state", F.rank().over(
-                  Window.partitionBy("state").orderBy(F.desc("denial_rate_pct"))).cast("bigint"))
-              .withColumn("state_specialty_avg_denial_rate",
-                          mean(F.sum(rate2).over(peers), F.count(rate2).over(peers), 2,
-                               scale=2)))
+    ranked = competition_ranks(cand, ["state"], {"denial_rank_in_state": ("denial_rate_pct", True)}, "_candidates")
+    ranked = _with_peers(ranked, ["state", "specialty"], as_integer(fixed("denial_rate_pct", 2), 2)).withColumn(
+        "state_specialty_avg_denial_rate", round_ratio(F.col("_sum"), as_integer(F.col("_n")) * 100, 2))
     return ranked.filter(F.col("denial_rank_in_state") <= k).select(
         "state", "provider_id", "provider_name", "specialty", "provider_tier", "total_claims",
         "denial_rate_pct", "denial_rank_in_state", "state_specialty_avg_denial_rate")
@@ -318,10 +314,8 @@ def provider_peer_deviation(silver: DataFrame, providers: DataFrame, min_claims:
                             margin: float = 2) -> DataFrame:
     """Each provider's denial rate in a state against its state and specialty peers."""
     cand = _state_candidates(silver, providers, min_claims)
-    peers = Window.partitionBy("state", "specialty")
     units = as_integer(fixed("denial_rate_pct", 2), 2)
-    cand = (cand.withColumn("_sum", F.sum(units).over(peers))
-            .withColumn("_n", F.count(F.lit(1)).over(peers)))
+    cand = _with_peers(cand, ["state", "specialty"], units)
     n = as_integer(F.col("_n"))
     above = units * n - F.col("_sum")          # (rate - peer mean) * n, in hundredths
     margin_units = as_integer(F.lit(str(margin)).cast("decimal(24,2)"), 2)

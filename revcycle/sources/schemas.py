@@ -63,6 +63,12 @@ ACTUAL_LINES = _schema(
     ("amount", D), ("memo", S),
 )
 
+REMITTANCES = _schema(("remit_id", L), ("claim_id", S), ("payer_id", L), ("paid_at", TS), ("paid_amount", D))
+
+BUDGET_SPLITS = _schema(("split_id", L), ("line_id", L), ("expense_type", S), ("split_amount", D))
+
+ENTRY_TYPES = _schema(("entry_id", L), ("expense_type", S))
+
 RAW = {
     "claims": CLAIMS,
     "claim_arrivals": CLAIM_ARRIVALS,
@@ -72,6 +78,9 @@ RAW = {
     "denial_codes": DENIAL_CODES,
     "budget_lines": BUDGET_LINES,
     "actual_lines": ACTUAL_LINES,
+    "remittances": REMITTANCES,
+    "budget_splits": BUDGET_SPLITS,
+    "entry_types": ENTRY_TYPES,
 }
 
 # The cleaned silver claims table: bronze columns, provider attributes, typed dates.

@@ -66,3 +66,15 @@ class RawTables:
     @property
     def actual_lines(self) -> DataFrame:
         return self.read("actual_lines")
+
+    @property
+    def remittances(self) -> DataFrame:
+        return self.read("remittances")
+
+    @property
+    def budget_splits(self) -> DataFrame:
+        return self.read("budget_splits")
+
+    @property
+    def entry_types(self) -> DataFrame:
+        return self.read("entry_types")

@@ -14,6 +14,7 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StringType, StructField, StructType
 
 from revcycle.sources.schemas import CLAIMS
+from revcycle.sources.storage import CSV_AS_WRITTEN
 
 LANDING_COLUMNS = [f.name for f in CLAIMS.fields] + ["file_name"]
 
@@ -26,7 +27,7 @@ def landing_stream(spark: SparkSession, landing_dir: str, name_prefix: str = "",
     `landing_dir`."""
     reader = (spark.readStream.schema(CLAIMS).option("header", True)
               .option("recursiveFileLookup", True).option("mode", "PERMISSIVE").option("enforceSchema", True)
-              .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False))
+              .options(**CSV_AS_WRITTEN))
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     rows = reader.csv(landing_dir)

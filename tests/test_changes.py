@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 import tempfile
+from types import SimpleNamespace
 
 import pytest
 from pyspark.sql import functions as F
@@ -78,13 +79,13 @@ def test_snapshots_restore_keeps_history(spark):
                                             "load_timestamp": ts("2025-05-01 00:00:00")}])
     storage.write_snapshot(df, path, 0)
     storage.write_snapshot(df.filter("claim_id = 'A'"), path, 1)
-    new_id = storage.restore_snapshot(spark, path, schemas.CLAIMS, 0)
+    new_id = storage.restore_snapshot(spark, path, 0)
     assert new_id == 2
     assert storage.read_snapshot(spark, path, schemas.CLAIMS).count() == 2
     assert storage.read_snapshot(spark, path, schemas.CLAIMS, 1).count() == 1
-    hist = storage.snapshot_history(spark, path, {2: "RESTORE"}).collect()
+    hist = storage.snapshot_history(spark, path).collect()
     assert [(r.snapshot_id, r.operation, r.row_count) for r in hist] == [
-        (0, "WRITE", 2), (1, "WRITE", 1), (2, "RESTORE", 2)]
+        (0, "write", 2), (1, "write", 1), (2, "restore", 2)]
 
 
 def test_export_csv_round_trip(spark):
@@ -163,10 +164,10 @@ def test_month_end_refresh_survives_interruptions_and_goes_on(spark, small_dir,
     refresh.seed_warehouse(spark, raw, wh)
     publish, before = refresh.Warehouse.publish, {t: wh.current_id(t) for t in refresh.TABLES}
     for stop in ("silver_denials", "gold_kpi_daily", "bronze_claims"):
-        def fail(self, name, df, snapshot_id, stop=stop):
+        def fail(self, name, df, snapshot_id, *how, stop=stop, **also):
             if name == stop:
                 raise InterruptedError(name)
-            publish(self, name, df, snapshot_id)
+            publish(self, name, df, snapshot_id, *how, **also)
         monkeypatch.setattr(refresh.Warehouse, "publish", fail)
         with pytest.raises(InterruptedError):
             refresh.month_end_refresh(spark, raw, wh, raw.claim_arrivals, "2025-07")
@@ -207,8 +208,36 @@ def test_inventory_leaves_out_temporary_views(spark, tmp_path):
 
 
 def test_export_csv_keeps_spaces_line_breaks_and_all_digits(spark, tmp_path):
-    rows = [(" MA ", 1e-12), ("two\nlines", 1e30), ('say "x", y', 0.1), (None, None), ("whole", 25.0)]
+    rows = [(" MA ", 1e-12), ("two\nlines", 1e30), ("", 2.5), ('say "x", y', 0.1), (None, None), ("whole", 25.0)]
     df = spark.createDataFrame(rows, "name string, amount double")
     storage.export_csv(df, f"{tmp_path}/out")
     back = storage.read_csv(spark, f"{tmp_path}/out", df.schema).collect()
     assert {tuple(r) for r in back} == set(rows)
+
+
+def test_month_end_leaves_files_of_untouched_months(spark):
+    """A correction moves a claim to another month; the month it leaves has no other claim."""
+    rows = [dict(claim_id=f"C{m}", service_date=f"2024-{m:02d}-10") for m in range(1, 7)] + [
+        dict(claim_id="none", service_date="?")]
+    raw = SimpleNamespace(members=spark.createDataFrame([], schemas.MEMBERS), claims=claims(spark, rows),
+                          providers=providers(spark, [dict(provider_id="PRV-1")]))
+    wh = refresh.Warehouse(spark, f"{_fresh_dir()}/wh")
+    refresh.seed_warehouse(spark, raw, wh)
+    wh.publish("silver_claims", medallion.silver_claims(raw.claims, raw.providers), 0, slice_by="service_month")
+
+    def files():
+        found = wh.read("silver_claims", schemas.SILVER_CLAIMS).select("service_month", "_metadata.file_path").distinct()
+        return {(r.service_month.month if r.service_month else None): r.file_path for r in found.collect()}
+
+    before = files()
+    moved = claims(spark, [dict(claim_id="C2", service_date="2024-05-01", load_timestamp=ts("2025-01-01"))])
+    refresh.merge_silver(wh, medallion.clean_batch(moved, raw.providers), 1)
+    wh.publish("bronze_claims", moved, 1, "append", wh.parts("bronze_claims"))
+    after = files()
+    assert before.keys() - after.keys() == {2} and after[5] != before[5]
+    assert {m: f for m, f in after.items() if m != 5} == {m: f for m, f in before.items() if m not in (2, 5)}
+    assert sorted(r.claim_id for r in wh.read("silver_claims", schemas.SILVER_CLAIMS).collect()) == sorted(r["claim_id"] for r in rows)
+    assert wh.read("silver_claims", schemas.SILVER_CLAIMS, 0).count() == len(rows)
+    history = storage.snapshot_history(spark, wh.path("silver_claims")).collect()
+    assert [(h.operation, h.row_count) for h in history] == [("write", 7), ("merge", 7)]
+    assert history[0].committed_at <= history[1].committed_at
