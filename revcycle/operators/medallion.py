@@ -310,3 +310,36 @@ def upsert_source(batch: DataFrame, providers: DataFrame,
     sent twice with different values stays twice (and the merge rejects it)."""
     rows = valid_claims(batch.select(*[c for c in SILVER_COLUMNS[:15]]).distinct())
     return enrich_claims(rows, providers, load_ts)
+
+
+def silver_rejects(bronze: DataFrame) -> DataFrame:
+    """Every distinct bronze claims row that silver does not keep, how often it occurs, and why.
+
+    A multiset difference over all columns, in which NULLs are equal: silver's
+    rows are counted beside bronze's, so that rows are dealt by their whole
+    content and one claim's many rows do not meet in one task.  Distinct bronze
+    rows are these rejects plus silver's rows.
+    """
+    columns = bronze.columns
+    kept = dedup_claims(valid_claims(bronze)).select(*columns, F.lit(0).alias("_copy"), F.lit(1).alias("_kept"))
+    rows = bronze.select("*", F.lit(1).alias("_copy"), F.lit(0).alias("_kept")).unionByName(kept)
+    counted = rows.groupBy(*columns).agg(F.sum("_copy").cast("bigint").alias("copies"), F.max("_kept").alias("_kept"))
+    invalid = F.col("billed_amount").isNull() | (F.col("billed_amount") <= 0)
+    reason = (F.when(F.col("claim_id").isNull(), "missing_claim_id").when(invalid, "invalid_amount")
+              .otherwise("superseded"))
+    return counted.filter(F.col("_kept") == 0).select(*columns, "copies", reason.alias("reject_reason"))
+
+
+# Reference SQL over the raw claims; which of several differing latest loads is kept follows silver's order of columns.
+SILVER_REJECTS_SQL = """
+, counted AS (SELECT *, count(*) AS copies FROM claims GROUP BY ALL),
+ranked AS (SELECT *, row_number() OVER (PARTITION BY claim_id ORDER BY (load_timestamp IS NOT NULL) DESC,
+    load_timestamp DESC NULLS LAST, {ties}) AS place, claim_id IS NULL AS nameless,
+    coalesce(billed_amount <= 0, true) AS invalid
+  FROM counted WHERE claim_id IS NOT NULL AND billed_amount > 0
+  UNION ALL SELECT *, 2, claim_id IS NULL, coalesce(billed_amount <= 0, true) FROM counted
+  WHERE claim_id IS NULL OR billed_amount IS NULL OR billed_amount <= 0)
+SELECT * EXCLUDE (place, nameless, invalid), CASE WHEN nameless THEN 'missing_claim_id' WHEN invalid THEN 'invalid_amount'
+  ELSE 'superseded' END AS reject_reason
+FROM ranked WHERE place > 1
+"""

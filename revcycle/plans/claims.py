@@ -298,3 +298,44 @@ def provider_write_off(silver: DataFrame, providers: DataFrame, denials: DataFra
         "written_off_claims",
         pct(F.col("written_off_claims"), F.col("total_claims")).alias("write_off_rate_pct"))
     return out.orderBy(F.desc("write_off_rate_pct"), "provider_id").limit(n)
+
+
+def denial_rate_by_claim_type_month(silver: DataFrame) -> DataFrame:
+    """Monthly denial rate per claim type, as stored."""
+    return (silver.filter(F.col("service_month").isNotNull()).groupBy("service_month", "claim_type")
+            .agg(F.count(F.lit(1)).alias("total_claims"), count_status(DENIED).alias("denied_claims"))
+            .withColumn("denial_rate_pct", pct(F.col("denied_claims"), F.col("total_claims"))))
+
+
+def member_liability_share(silver: DataFrame) -> DataFrame:
+    """Member liability as a share of the allowed amount per lob and month, over all claims and over
+    paid ones only, in which a change in denials does not look like a cost shift."""
+    paid = F.col("claim_status") == PAID
+    sums = silver.filter(F.col("service_month").isNotNull()).groupBy("lob", "service_month").agg(
+        sum_cents("allowed_amount").alias("_allowed"), sum_cents("member_liability").alias("_liability"),
+        F.sum(F.when(paid, cents("allowed_amount"))).alias("_paid_allowed"),
+        F.sum(F.when(paid, cents("member_liability"))).alias("_paid_liability"))
+    return sums.select(
+        "lob", "service_month", round_exact(F.col("_allowed"), 2).alias("total_allowed"),
+        round_exact(F.col("_liability"), 2).alias("total_member_liability"),
+        pct(F.col("_liability"), F.col("_allowed"), 2, scale=2).alias("liability_share_pct"),
+        pct(F.col("_paid_liability"), F.col("_paid_allowed"), 2, scale=2).alias("paid_liability_share_pct"))
+
+
+# Reference SQL, after the table silver.
+DENIAL_RATE_BY_CLAIM_TYPE_MONTH_SQL = """
+SELECT service_month, claim_type, count(*) AS total_claims, count(*) FILTER (claim_status = 'DENIED') AS denied_claims,
+  {rate} AS denial_rate_pct
+FROM silver WHERE service_month IS NOT NULL GROUP BY ALL
+"""
+
+MEMBER_LIABILITY_SHARE_SQL = """
+, sums AS (SELECT lob, service_month, (sum(allowed_amount::DECIMAL(18,2)) * 100)::HUGEINT AS allowed,
+    (sum(member_liability::DECIMAL(18,2)) * 100)::HUGEINT AS liability,
+    (sum(allowed_amount::DECIMAL(18,2)) FILTER (claim_status = 'PAID') * 100)::HUGEINT AS paid_allowed,
+    (sum(member_liability::DECIMAL(18,2)) FILTER (claim_status = 'PAID') * 100)::HUGEINT AS paid_liability
+  FROM silver WHERE service_month IS NOT NULL GROUP BY lob, service_month)
+SELECT lob, service_month, allowed / 100.0 AS total_allowed, liability / 100.0 AS total_member_liability,
+  {share} AS liability_share_pct, {paid_share} AS paid_liability_share_pct
+FROM sums
+"""

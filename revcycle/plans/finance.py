@@ -21,6 +21,7 @@ from revcycle.functions.rounding import (
     round_exact,
     round_ratio,
 )
+from revcycle.operators.ranking import ranks_and_running_totals
 
 OLDEST = "120+"
 
@@ -49,6 +50,54 @@ def _bucket_order(df: DataFrame) -> DataFrame:
                       F.col("lob").asc_nulls_last())
 
 
+def recovery_worklist(ar: DataFrame, denials: DataFrame) -> DataFrame:
+    """Every open receivable, ranked by the money it should still bring in.
+
+    ``net_recoverable_amount`` is the balance times the recovery score.  Equal
+    amounts share a rank; ``cumulative_share_pct`` is the share of all
+    recoverable money in this and better ranks.
+    """
+    actions = denials.select("claim_id", "denial_category", "recommended_action", "is_appealed")
+    net = F.round(cents("balance_amount") * F.col("recovery_score").cast(SCORE), 2)
+    listed = ar.join(actions, "claim_id", "left").withColumn("_cents", (net * 100).cast("bigint"))
+    ranked = ranks_and_running_totals(listed, "_cents", "priority_rank", "_running", "_total")
+    return ranked.select(
+        "ar_id", "claim_id", "provider_id", "lob", "state", "aging_bucket", "balance_amount", "denial_category",
+        "recommended_action", "is_appealed",
+        (F.col("_cents").cast("decimal(20,0)") / 100).cast("double").alias("net_recoverable_amount"), "priority_rank",
+        pct(F.col("_running"), F.col("_total")).alias("cumulative_share_pct"))
+
+
+def budget_line_type_mix(budget_lines: DataFrame, budget_splits: DataFrame, actual_lines: DataFrame,
+                         entry_types: DataFrame) -> DataFrame:
+    """Planned and actual spend per year, department and expense type, with each type's share."""
+    def by_type(rows: DataFrame, amount: str, name: str) -> DataFrame:
+        kind = F.lower(F.trim("expense_type"))
+        return (rows.filter(F.col(amount).isNotNull())
+                .groupBy(F.substring("period", 1, 4).cast("bigint").alias("year"), "department",
+                         F.when(kind != "", kind).otherwise("unclassified").alias("expense_type"))
+                .agg(sum_cents(amount).alias(name)))
+
+    planned = by_type(budget_splits.join(budget_lines.select("line_id", "department", "period"), "line_id"),
+                      "split_amount", "_planned")
+    spent = actual_lines.filter(F.col("department").isNotNull()).dropDuplicates(["entry_id"])
+    actual = by_type(spent.join(entry_types, "entry_id", "left"), "amount", "_actual")
+    # One row per type, so a department's year has a handful of rows.
+    both = planned.unionByName(actual, allowMissingColumns=True).groupBy("year", "department", "expense_type").agg(
+        *[F.coalesce(F.sum(c), F.lit(0)).cast("decimal(28,2)").alias(c) for c in ("_planned", "_actual")])
+    year = Window.partitionBy("year", "department")
+    all_planned, all_actual = (F.sum(c).over(year).cast("decimal(28,2)") for c in ("_planned", "_actual"))
+    both = both.withColumn("_all_planned", all_planned).withColumn("_all_actual", all_actual)
+    # The gap of the unrounded shares, over their common divisor.
+    p, a, ps, as_ = (as_integer(F.col(c), 2) for c in ("_planned", "_actual", "_all_planned", "_all_actual"))
+    return both.select(
+        "year", "department", "expense_type", round_exact(F.col("_planned"), 2).alias("planned_amount"),
+        round_exact(F.col("_actual"), 2).alias("actual_amount"),
+        pct(F.col("_planned"), F.col("_all_planned"), 2, scale=2).alias("planned_share_pct"),
+        pct(F.col("_actual"), F.col("_all_actual"), 2, scale=2).alias("actual_share_pct"),
+        round_ratio((a * ps - p * as_) * 100, as_ * ps, 2).alias("share_gap_pct"))
+
+
 def ar_bucket_share(ar: DataFrame) -> DataFrame:
     """Per bucket and lob: counts, balances, mean score and days, and the lob's
     share of the bucket's (rounded) balance."""
@@ -248,3 +297,32 @@ def budget_chronic_overspend(budget: DataFrame, year: int = 2024, tolerance: flo
         "department", "months_tracked", "months_over_budget",
         mean(F.col("_sum"), F.col("months_tracked"), 2, scale=2).alias("avg_variance_pct"),
         "worst_variance_pct").orderBy(F.desc("months_over_budget"), "department")
+
+
+# Reference SQL, after the tables silver, denials and ar.
+RECOVERY_WORKLIST_SQL = """
+, listed AS (SELECT a.*, d.denial_category AS category, d.recommended_action, d.is_appealed,
+    round(a.balance_amount::DECIMAL(18,2) * a.recovery_score::DECIMAL(9,4), 2)::DECIMAL(38,2) AS net
+  FROM ar a LEFT JOIN denials d ON a.claim_id = d.claim_id),
+ranked AS (SELECT *, rank() OVER (ORDER BY net DESC) AS place, sum(net) OVER (ORDER BY net DESC) AS upto,
+    sum(net) OVER () AS total FROM listed)
+SELECT ar_id, claim_id, provider_id, lob, state, aging_bucket, balance_amount, category AS denial_category,
+  recommended_action, is_appealed, net::DOUBLE AS net_recoverable_amount, place::BIGINT AS priority_rank,
+  {share} AS cumulative_share_pct
+FROM ranked
+"""
+
+BUDGET_LINE_TYPE_MIX_SQL = """
+WITH planned AS (SELECT l.period, l.department, s.expense_type, s.split_amount::DECIMAL(18,2) AS planned, 0 AS actual
+  FROM budget_splits s JOIN budget_lines l ON s.line_id = l.line_id WHERE s.split_amount IS NOT NULL),
+spent AS (SELECT a.period, a.department, t.expense_type, 0, a.amount::DECIMAL(18,2)
+  FROM (SELECT DISTINCT ON (entry_id) * FROM actual_lines WHERE department IS NOT NULL) a
+  LEFT JOIN entry_types t ON a.entry_id = t.entry_id WHERE a.amount IS NOT NULL),
+sums AS (SELECT period[1:4]::BIGINT AS year, department, coalesce(nullif(lower(trim(expense_type)), ''), 'unclassified') AS kind,
+    (sum(planned) * 100)::HUGEINT AS p, (sum(actual) * 100)::HUGEINT AS a
+  FROM (SELECT * FROM planned UNION ALL SELECT * FROM spent) GROUP BY ALL),
+shared AS (SELECT *, sum(p) OVER g AS ps, sum(a) OVER g AS al FROM sums WINDOW g AS (PARTITION BY year, department))
+SELECT year, department, kind AS expense_type, p / 100.0 AS planned_amount, a / 100.0 AS actual_amount,
+  {planned} AS planned_share_pct, {actual} AS actual_share_pct, {gap} AS share_gap_pct
+FROM shared
+"""

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from revcycle.functions.dates import utc
 from revcycle.operators import changes, medallion
-from revcycle.plans import claims, dashboard, finance, metrics, quality, refresh, trends
+from revcycle.plans import claims, dashboard, finance, metrics, payments, quality, refresh, trends
 from revcycle.session import new_run_dir
 from revcycle.sources import schemas, storage
 from revcycle.sources.tables import RawTables, raw_path
@@ -61,9 +61,9 @@ class Inputs:
 
 # --- bronze, silver and gold builds -----------------------------------------
 
-def bronze_load(spark: SparkSession, data_dir: str) -> DataFrame:
+def bronze_load(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Load members, providers and claims into bronze as received; row counts."""
-    return refresh.bronze_load(spark, RawTables(spark, data_dir), new_run_dir(spark, "bronze"))
+    return refresh.bronze_load(spark, RawTables(spark, data_dir), root or new_run_dir(spark, "bronze"))
 
 
 def member_plan_type(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -72,34 +72,34 @@ def member_plan_type(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _write_build(spark: SparkSession, df: DataFrame, name: str,
-                 partition_by: list[str] | None = None) -> DataFrame:
-    path = f"{new_run_dir(spark, name)}/{name}"
-    return storage.write_and_read_back(spark, df, path, partition_by)
+                 partition_by: list[str] | None = None, root: str | None = None) -> DataFrame:
+    """Write a table under `root`, where it replaces an earlier build, or in a folder of its own."""
+    return storage.write_and_read_back(spark, df, f"{root or new_run_dir(spark, name)}/{name}", partition_by)
 
 
-def silver_claims_build(spark: SparkSession, data_dir: str) -> DataFrame:
+def silver_claims_build(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Write silver claims (partitioned by service month) and return it."""
-    return _write_build(spark, Inputs(spark, data_dir).silver, "silver_claims", ["service_month"])
+    return _write_build(spark, Inputs(spark, data_dir).silver, "silver_claims", ["service_month"], root=root)
 
 
-def silver_denials_build(spark: SparkSession, data_dir: str) -> DataFrame:
+def silver_denials_build(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Write silver denials and return it."""
-    return _write_build(spark, Inputs(spark, data_dir).denials, "silver_denials")
+    return _write_build(spark, Inputs(spark, data_dir).denials, "silver_denials", root=root)
 
 
-def ar_aging_build(spark: SparkSession, data_dir: str) -> DataFrame:
+def ar_aging_build(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Write the receivables aging table as of 2025-07-31 and return it."""
-    return _write_build(spark, Inputs(spark, data_dir).ar, "gold_ar_aging")
+    return _write_build(spark, Inputs(spark, data_dir).ar, "gold_ar_aging", root=root)
 
 
-def budget_actuals_build(spark: SparkSession, data_dir: str) -> DataFrame:
+def budget_actuals_build(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Write budget against actuals per period and department and return it."""
-    return _write_build(spark, Inputs(spark, data_dir).budget, "gold_budget_actuals")
+    return _write_build(spark, Inputs(spark, data_dir).budget, "gold_budget_actuals", root=root)
 
 
-def kpi_daily_build(spark: SparkSession, data_dir: str) -> DataFrame:
+def kpi_daily_build(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Write the daily KPI table and return it."""
-    return _write_build(spark, Inputs(spark, data_dir).kpi, "gold_kpi_daily")
+    return _write_build(spark, Inputs(spark, data_dir).kpi, "gold_kpi_daily", root=root)
 
 
 def kpi_month_row(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -113,9 +113,9 @@ def mask_member_dob(spark: SparkSession, data_dir: str) -> DataFrame:
                                   allowed=False)
 
 
-def gold_rebuild(spark: SparkSession, data_dir: str) -> DataFrame:
+def gold_rebuild(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Rebuild silver and all gold tables in one run; row counts per table."""
-    return refresh.gold_rebuild(spark, RawTables(spark, data_dir), new_run_dir(spark, "gold"))
+    return refresh.gold_rebuild(spark, RawTables(spark, data_dir), root or new_run_dir(spark, "gold"))
 
 
 # --- claim, denial and provider summaries -----------------------------------
@@ -429,7 +429,7 @@ def mv_point_lookup(spark, data_dir):
 
 def mv_prior_auth_by_state(spark, data_dir):
     """Claims-rooted: prior-authorization denials as a share of all claims per state."""
-    return metrics.mv_prior_auth_by_state(Inputs(spark, data_dir).silver)
+    return metrics.mv_prior_auth_by_state(Inputs(spark, data_dir).metric_tables)
 
 
 def mv_aging_trend(spark, data_dir):
@@ -439,7 +439,7 @@ def mv_aging_trend(spark, data_dir):
 
 def mv_lob_collection_compare(spark, data_dir):
     """Claims-rooted: monthly collection rate of the given lobs side by side."""
-    return metrics.mv_lob_collection_compare(Inputs(spark, data_dir).silver)
+    return metrics.mv_lob_collection_compare(Inputs(spark, data_dir).metric_tables)
 
 
 # --- dashboard ------------------------------------------------------------------
@@ -492,10 +492,10 @@ def kpi_threshold_flags(spark, data_dir):
     return dashboard.kpi_threshold_flags(dashboard.ds_kpi_trend(Inputs(spark, data_dir).kpi))
 
 
-def dashboard_refresh(spark, data_dir):
+def dashboard_refresh(spark, data_dir, root=None):
     """Rebuild the gold state once, then write all five dashboard datasets from it."""
     return refresh.dashboard_refresh(spark, RawTables(spark, data_dir),
-                                     new_run_dir(spark, "dashboard"))
+                                     root or new_run_dir(spark, "dashboard"))
 
 
 # --- quality checks and the month-end job -----------------------------------------
@@ -637,3 +637,69 @@ def export_report_csv(spark, data_dir):
     path = f"{new_run_dir(spark, 'export')}/ds_claims_trend_csv"
     storage.export_csv(ds, path)
     return storage.read_csv(spark, path, ds.schema)
+
+
+# --- stored tables, payments and worklists ---------------------------------------------
+
+def late_claims_restatement(spark, data_dir, root=None, month="2025-07"):
+    """Merge the month's arrivals into silver claims stored under `root` and show how the figures
+    of closed service months moved."""
+    store = refresh.Warehouse(spark, root or new_run_dir(spark, "restatement"))
+    return refresh.late_claims_restatement(store, RawTables(spark, data_dir), month)
+
+
+def bronze_version_history(spark, data_dir):
+    """Change bronze claims four times and return the history of versions that this leaves."""
+    return refresh.bronze_version_history(spark, RawTables(spark, data_dir),
+                                          f"{new_run_dir(spark, 'history')}/bronze_claims", DEFAULT_FILL_TS)
+
+
+def stored_report_pack(spark, data_dir, root=None, rebuild=True):
+    """Answer the standing finance reports from the tables stored under `root` and store them there."""
+    return refresh.stored_report_pack(spark, RawTables(spark, data_dir), root or new_run_dir(spark, "reports"), rebuild)
+
+
+def silver_rejects(spark, data_dir):
+    """Write and return every bronze claims row that silver does not keep, with the reason."""
+    return _write_build(spark, medallion.silver_rejects(RawTables(spark, data_dir).claims), "silver_rejects")
+
+
+def recovery_worklist(spark, data_dir):
+    """Every open receivable, ranked by the money it should still bring in."""
+    i = Inputs(spark, data_dir)
+    return finance.recovery_worklist(i.ar, i.denials)
+
+
+def remittance_posting(spark, data_dir):
+    """Write remittances reconciled with claims, and lines without a claim as a table of their own."""
+    i = Inputs(spark, data_dir)
+    root = new_run_dir(spark, "remittances")
+    storage.write_overwrite(payments.unassigned_lines(i.raw.remittances), f"{root}/unassigned_remittances")
+    return _write_build(spark, payments.remittance_posting(i.silver, i.raw.remittances), "posted_remittances", root=root)
+
+
+def payer_payment_lag(spark, data_dir):
+    """Days from claim submission to payment, and money remitted, per payer."""
+    i = Inputs(spark, data_dir)
+    return payments.payer_payment_lag(i.silver, i.raw.remittances)
+
+
+def claims_metric_query(spark, data_dir):
+    """All measures over all claims per service year, line of business and provider tier."""
+    return metrics.claims_metric_query(Inputs(spark, data_dir).metric_tables)
+
+
+def denial_rate_by_claim_type_month(spark, data_dir):
+    """Monthly denial rate per claim type."""
+    return claims.denial_rate_by_claim_type_month(Inputs(spark, data_dir).silver)
+
+
+def member_liability_share(spark, data_dir):
+    """Member liability as a share of the allowed amount per line of business and month."""
+    return claims.member_liability_share(Inputs(spark, data_dir).silver)
+
+
+def budget_line_type_mix(spark, data_dir):
+    """Actual spend per year, department and expense type against the planned mix."""
+    raw = RawTables(spark, data_dir)
+    return finance.budget_line_type_mix(raw.budget_lines, raw.budget_splits, raw.actual_lines, raw.entry_types)

@@ -13,7 +13,8 @@ bucket never touches claims, denials or providers.
 from __future__ import annotations
 
 import datetime as dt
-from dataclasses import dataclass, field
+from collections.abc import Callable
+from dataclasses import dataclass, field, replace
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -22,7 +23,7 @@ from revcycle.functions.dates import add_months, month_start, to_date
 from revcycle.functions.measures import BUCKETS, DENIED, bucket_sort, count_if, sum_cents
 from revcycle.functions.rounding import SCORE, cents, fixed, mean, pct, round_exact
 
-CLAIMS, DENIALS, PROVIDERS = "claims", "denials", "providers"
+CLAIMS, DENIALS, PROVIDERS, RECEIVABLES = "claims", "denials", "providers", "receivables"
 
 
 @dataclass(frozen=True)
@@ -85,17 +86,21 @@ def _measures() -> dict[str, Measure]:
 
 @dataclass(frozen=True)
 class MetricView:
-    """A metric view: dimensions and measures over the receivables base."""
+    """A metric view: dimensions and measures over a base, by default the receivables'.
+
+    `base` is a function of the tables and the joins that a query needs.
+    """
 
     name: str
     dimensions: dict = field(default_factory=_dims)
     measures: dict = field(default_factory=_measures)
+    base: Callable = field(default_factory=lambda: metric_base)
 
     def with_dimension(self, name: str, dim: Dimension) -> MetricView:
-        return MetricView(self.name, {**self.dimensions, name: dim}, dict(self.measures))
+        return replace(self, dimensions={**self.dimensions, name: dim})
 
     def with_measure(self, name: str, measure: Measure) -> MetricView:
-        return MetricView(self.name, dict(self.dimensions), {**self.measures, name: measure})
+        return replace(self, measures={**self.measures, name: measure})
 
 
 def rcm_finance() -> MetricView:
@@ -103,6 +108,57 @@ def rcm_finance() -> MetricView:
     return MetricView("mv_rcm_finance")
 
 
+def _claim_dims() -> dict[str, Dimension]:
+    c = F.col
+    own = ["lob", "claim_type", "state", "denial_category", "provider_tier", "specialty", "is_network", "service_month",
+           "service_year"]
+    return {**{name: Dimension(c(name)) for name in own},
+            **{name: Dimension(c(name), _j(RECEIVABLES)) for name in ("aging_bucket", "denial_related")},
+            "carc_code": Dimension(c("carc_code"), _j(DENIALS))}
+
+
+def _claim_measures() -> dict[str, Measure]:
+    c = F.col
+    denied, appealed, zero = count_if(c("claim_status") == DENIED), count_if(c("is_appealed")), F.lit(0.0)
+    return {
+        "claim_count": Measure(F.count(F.lit(1))),
+        "denial_rate": Measure(pct(denied, F.count(F.lit(1)))),
+        "collection_rate": Measure(pct(sum_cents("paid_amount"), sum_cents("billed_amount"), 2, scale=2)),
+        "appeal_rate": Measure(pct(appealed, denied), _j(DENIALS)),
+        "appeal_approval_rate": Measure(pct(count_if(c("is_appealed") & (c("appeal_outcome") == "approved")), appealed),
+                                        _j(DENIALS)),
+        "total_billed": Measure(round_exact(sum_cents("billed_amount"), 2)),
+        "total_paid": Measure(round_exact(sum_cents("paid_amount"), 2)),
+        "total_ar_balance": Measure(F.coalesce(round_exact(sum_cents("balance_amount"), 2), zero), _j(RECEIVABLES)),
+        "net_recoverable_amount": Measure(F.coalesce(round_exact(F.sum(
+            cents("balance_amount") * c("recovery_score").cast(SCORE)), 2), zero), _j(RECEIVABLES)),
+    }
+
+
+def rcm_claims() -> MetricView:
+    """The finance view rooted in all claims, with or without an open receivable."""
+    return MetricView("mv_rcm_claims", _claim_dims(), _claim_measures(), claims_base)
+
+
+def claims_base(tables: MetricTables, joins: frozenset | set | None = None) -> DataFrame:
+    """Silver claims, one row each, with their denial and receivable where `joins` asks for them.
+
+    Provider attributes and the category of a denial are in silver already.
+    """
+    joins = {DENIALS, RECEIVABLES} if joins is None else joins
+    base = tables.claims.select(
+        "claim_id", "lob", "claim_type", "state", "provider_tier", "specialty", "is_network", "claim_status",
+        "billed_amount", "paid_amount", F.trunc("service_date_dt", "month").alias("service_month"),
+        F.year("service_date_dt").cast("bigint").alias("service_year"),
+        F.when(F.col("claim_status") == DENIED, F.col("denial_category")).alias("denial_category"))
+    if DENIALS in joins:
+        base = base.join(tables.denials.select("claim_id", "carc_code", "is_appealed", "appeal_outcome"), "claim_id", "left")
+    if RECEIVABLES in joins:
+        base = base.join(tables.ar.select("claim_id", "aging_bucket", "denial_related", "balance_amount", "recovery_score"),
+                         "claim_id", "left")
+    return base
+
+
 def high_value_risk() -> Dimension:
     """Flag added by the high-value-risk extension: balance over 10,000 in the oldest bucket."""
     return Dimension(F.coalesce(
@@ -178,12 +234,14 @@ def metric_query(view: MetricView, tables: MetricTables, dims: list[str] | tuple
     for m in measures:
         if m not in view.measures:
             raise MetricQueryError(f"unknown measure {m}")
-    joins: set = {CLAIMS, DENIALS, PROVIDERS} if where is not None and not where_dims else set()
+    joins: set = set()
+    if where is not None and not where_dims:
+        joins = set().union(*[d.joins for d in view.dimensions.values()])
     for d in list(dims) + list(where_dims):
         joins |= view.dimensions[d].joins
     for m in measures:
         joins |= view.measures[m].joins
-    base = metric_base(tables, joins)
+    base = view.base(tables, joins)
     base = base.withColumns({d: view.dimensions[d].expr for d in [*dims, *where_dims]})
     if where is not None:
         base = base.filter(where)
@@ -315,34 +373,54 @@ def mv_aging_trend(tables: MetricTables, as_of: str | dt.date = "2025-07-31", lo
     return q.orderBy("service_month", bucket_sort("aging_bucket").asc_nulls_last())
 
 
-def mv_prior_auth_by_state(silver: DataFrame, year: int = 2024,
+def claims_metric_query(tables: MetricTables, dims: list[str] | tuple = ("service_year", "lob", "provider_tier"),
+                        where: Column | None = None, where_dims: list[str] | tuple = ()) -> DataFrame:
+    """Every measure of the claims view per combination of any dimensions, after any filter."""
+    view = rcm_claims()
+    return metric_query(view, tables, dims, list(view.measures), where, where_dims)
+
+
+def mv_prior_auth_by_state(tables: MetricTables, year: int = 2024,
                            category: str = "prior_auth") -> DataFrame:
     """Claims-rooted: prior-authorization denials as a share of all claims per state.
 
     The divisor is every claim of the year, not only those with the category.
     """
-    rows = silver.filter(F.col("service_date_dt").between(F.lit(dt.date(year, 1, 1)),
-                                                          F.lit(dt.date(year, 12, 31))))
-    g = rows.groupBy("state").agg(
-        F.count(F.lit(1)).alias("total_claims"),
-        count_if((F.col("claim_status") == DENIED) & (F.col("denial_category") == category))
-        .alias("prior_auth_denials"))
+    view = rcm_claims().with_measure("prior_auth_denials", Measure(count_if(F.col("denial_category") == category)))
+    g = metric_query(view, tables, ["state"], ["claim_count", "prior_auth_denials"],
+                     where=F.col("service_month").between(F.lit(dt.date(year, 1, 1)), F.lit(dt.date(year, 12, 1))),
+                     where_dims=["service_month"]).withColumnRenamed("claim_count", "total_claims")
     return g.select("state", "total_claims", "prior_auth_denials",
                     pct(F.col("prior_auth_denials"), F.col("total_claims"))
                     .alias("prior_auth_denial_rate"))
 
 
-def mv_lob_collection_compare(silver: DataFrame, lobs: tuple[str, ...] = ("MA", "MCD")
+def mv_lob_collection_compare(tables: MetricTables, lobs: tuple[str, ...] = ("MA", "MCD")
                               ) -> DataFrame:
     """Claims-rooted: monthly collection rate of the given lobs side by side."""
-    rows = silver.filter(F.col("service_month").isNotNull() & F.col("lob").isin(*lobs))
-    aggs = []
-    for lob in lobs:
-        mine = F.col("lob") == lob
-        aggs.append(pct(F.sum(F.when(mine, cents("paid_amount"))),
-                        F.sum(F.when(mine, cents("billed_amount"))), 2, scale=2)
-                    .alias(f"{lob.lower()}_collection_rate"))
-    return rows.groupBy("service_month").agg(*aggs).orderBy("service_month")
+    rates = metric_query(rcm_claims(), tables, ["service_month", "lob"], ["collection_rate"],
+                         where=F.col("service_month").isNotNull() & F.col("lob").isin(*lobs),
+                         where_dims=["service_month", "lob"])
+    return rates.groupBy("service_month").agg(*[
+        F.max(F.when(F.col("lob") == lob, F.col("collection_rate"))).alias(f"{lob.lower()}_collection_rate")
+        for lob in lobs]).orderBy("service_month")
 
 
 __all__ = ["BUCKETS", "MetricView", "MetricTables", "metric_base", "metric_query"]
+
+
+# Reference SQL of the claims view at its default grain, after the tables silver, denials and ar.
+CLAIMS_METRIC_QUERY_SQL = """
+, base AS (SELECT s.*, year(s.service_date_dt)::BIGINT AS service_year, d.is_appealed, d.appeal_outcome,
+    a.balance_amount::DECIMAL(18,2) AS balance, a.recovery_score::DECIMAL(9,4) AS score
+  FROM silver s LEFT JOIN denials d ON s.claim_id = d.claim_id LEFT JOIN ar a ON s.claim_id = a.claim_id),
+sums AS (SELECT service_year, lob, provider_tier, count(*) AS n, count(*) FILTER (claim_status = 'DENIED') AS denied,
+    count(*) FILTER (is_appealed) AS appealed, count(*) FILTER (is_appealed AND appeal_outcome = 'approved') AS won,
+    (sum(billed_amount::DECIMAL(18,2)) * 100)::HUGEINT AS billed, (sum(paid_amount::DECIMAL(18,2)) * 100)::HUGEINT AS paid,
+    coalesce(sum(balance), 0)::DOUBLE AS balance, coalesce(round(sum(balance * score), 2), 0)::DOUBLE AS net
+  FROM base GROUP BY ALL)
+SELECT service_year, lob, provider_tier, n AS claim_count, {denied} AS denial_rate, {paid} AS collection_rate,
+  {appealed} AS appeal_rate, {won} AS appeal_approval_rate, billed / 100.0 AS total_billed, paid / 100.0 AS total_paid,
+  balance AS total_ar_balance, net AS net_recoverable_amount
+FROM sums
+"""

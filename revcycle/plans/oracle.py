@@ -8,6 +8,8 @@ compare the rows.
 
 from __future__ import annotations
 
+from revcycle.operators import medallion
+from revcycle.plans import claims, finance, metrics, payments, refresh
 from revcycle.functions.sqltext import bucket_sort, cents, money, pct, pdate, ri, rr
 
 _TIE_BREAK = ", ".join(f"{c} DESC NULLS LAST" for c in [
@@ -1006,9 +1008,23 @@ _PRELUDED = {
     "dashboard_refresh": DASHBOARD_REFRESH,
     "appeal_turnaround": APPEAL_TURNAROUND,
     "metric_query": METRIC_QUERY,
+    "remittance_posting": payments.REMITTANCE_POSTING_SQL,
+    "payer_payment_lag": payments.PAYER_PAYMENT_LAG_SQL,
+    "silver_rejects": medallion.SILVER_REJECTS_SQL.format(ties=_TIE_BREAK),
+    "recovery_worklist": finance.RECOVERY_WORKLIST_SQL.format(share=pct("upto * 100", "total * 100")),
+    "denial_rate_by_claim_type_month": claims.DENIAL_RATE_BY_CLAIM_TYPE_MONTH_SQL.format(
+        rate=pct("count(*) FILTER (claim_status = 'DENIED')", "count(*)")),
+    "member_liability_share": claims.MEMBER_LIABILITY_SHARE_SQL.format(
+        share=pct("liability", "allowed"), paid_share=pct("paid_liability", "paid_allowed")),
+    "claims_metric_query": metrics.CLAIMS_METRIC_QUERY_SQL.format(
+        denied=pct("denied", "n"), paid=pct("paid", "billed"), appealed=pct("appealed", "denied"), won=pct("won", "appealed")),
 }
 
 _PLAIN = {
+    "budget_line_type_mix": finance.BUDGET_LINE_TYPE_MIX_SQL.format(
+        planned=pct("p", "ps"), actual=pct("a", "al"), gap=pct("(a * ps - p * al)", "(al * ps)")),
+    "late_claims_restatement": refresh.LATE_CLAIMS_RESTATEMENT_SQL.format(
+        ties=_TIE_BREAK, service_date=pdate("service_date"), before=pct("d0", "n0"), after=pct("d1", "n1")),
     "providers_by_specialty": PROVIDERS_BY_SPECIALTY,
     "member_plan_type": MEMBER_PLAN_TYPE,
     "claims_as_of_load": CLAIMS_AS_OF_LOAD,

@@ -14,14 +14,17 @@ import datetime as dt
 import uuid
 from collections.abc import Iterable
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
 from revcycle.functions.dates import add_months, month_start
+from revcycle.functions.measures import DENIED, count_status, sum_cents
+from revcycle.functions.rounding import pct, round_exact
 from revcycle.operators import changes, medallion
-from revcycle.plans import dashboard, quality
+from revcycle.plans import claims, dashboard, finance, quality
 from revcycle.sources import schemas, storage
 from revcycle.sources.tables import RawTables
 
@@ -68,10 +71,10 @@ class GoldState:
 def rebuild_gold(spark: SparkSession, raw: RawTables, out_dir: str,
                  as_of: dt.date | str = medallion.DEFAULT_AS_OF,
                  load_ts: dt.datetime | str = medallion.DEFAULT_LOAD_TS,
-                 claims: DataFrame | None = None) -> GoldState:
+                 bronze: DataFrame | None = None) -> GoldState:
     """Rebuild silver claims and every gold table, each step reading the
     previous one from storage.  Silver is partitioned by service month."""
-    bronze = raw.claims if claims is None else claims
+    bronze = raw.claims if bronze is None else bronze
     silver = storage.write_and_read_back(
         spark, medallion.silver_claims(bronze, raw.providers, load_ts),
         f"{out_dir}/silver_claims", partition_by=["service_month"])
@@ -267,3 +270,118 @@ def month_end_refresh(spark: SparkSession, raw: RawTables, warehouse: Warehouse,
     warehouse.publish(BRONZE_CLAIMS, fresh, new_id, "append", warehouse.parts(BRONZE_CLAIMS))
     return quality.run_summary(silver, report_month)
 
+
+def late_claims_restatement(store: Warehouse, raw: RawTables, month: str | dt.date = "2025-07",
+                            load_ts: dt.datetime | str = medallion.DEFAULT_LOAD_TS) -> DataFrame:
+    """Merge the month's arrivals into stored silver claims and show how closed months moved.
+
+    Stores silver first where the warehouse has none.  Arrivals that it has
+    merged already change nothing, and the figures then read the same before
+    and after.  One row per service month found after the merge.
+    """
+    if not store.exists(BRONZE_CLAIMS):
+        store.publish(BRONZE_CLAIMS, raw.claims, 0, "load")
+    if not store.exists(SILVER):
+        store.publish(SILVER, medallion.silver_claims(store.read(BRONZE_CLAIMS, schemas.CLAIMS), raw.providers, load_ts),
+                      store.current_id(BRONZE_CLAIMS), "load", slice_by="service_month")
+    before_id = store.current_id(SILVER)
+    new_id = store.next_id()
+    fresh = storage.write_and_read_back(
+        store.spark, changes.new_rows(store.read(BRONZE_CLAIMS, schemas.CLAIMS), raw.claim_arrivals, "claim_id"),
+        f"{store.root}/_incoming/{uuid.uuid4().hex}")
+    if not fresh.isEmpty():
+        merge_silver(store, medallion.clean_batch(fresh, raw.providers, load_ts), new_id)
+        store.publish(BRONZE_CLAIMS, fresh, new_id, "append", store.parts(BRONZE_CLAIMS))
+
+    def figures(snapshot_id: int | None, when: str) -> DataFrame:
+        rows = store.read(SILVER, schemas.SILVER_CLAIMS, snapshot_id)
+        return rows.groupBy(F.col("service_month").alias(f"_{when}")).agg(
+            F.count(F.lit(1)).alias(f"claims_{when}"),
+            round_exact(sum_cents("billed_amount"), 2).alias(f"billed_{when}"),
+            round_exact(sum_cents("paid_amount"), 2).alias(f"paid_{when}"),
+            pct(count_status(DENIED), F.count(F.lit(1))).alias(f"denial_rate_{when}_pct"))
+
+    both = figures(None, "after").join(figures(before_id, "before"), F.col("_after").eqNullSafe(F.col("_before")), "left")
+    both = both.fillna(0, ["claims_before", "billed_before", "paid_before"])
+    restated = (F.col("_after") < F.lit(month_start(month))) & (F.col("claims_after") > F.col("claims_before"))
+    return both.select(
+        F.col("_after").alias("service_month"),
+        *[f"{name}_{when}" for name in ("claims", "billed", "paid") for when in ("before", "after")],
+        "denial_rate_before_pct", "denial_rate_after_pct", F.coalesce(restated, F.lit(False)).alias("is_restated"))
+
+
+def bronze_version_history(spark: SparkSession, raw: RawTables, path: str, fill_ts: dt.datetime) -> DataFrame:
+    """Load bronze claims, append the arrivals, fill in load times and restore the first version;
+    then the history that these changes left: operation, commit time and rows of each version."""
+    storage.write_snapshot(raw.claims, path, 0, "load")
+    loaded = storage.read_snapshot(spark, path, schemas.CLAIMS, 0)
+    storage.write_snapshot(changes.new_rows(loaded, raw.claim_arrivals), path, 1, "append",
+                           storage.snapshot_parts(spark, path, 0))
+    appended = storage.read_snapshot(spark, path, schemas.CLAIMS, 1)
+    storage.write_snapshot(changes.backfill_nulls(appended, "load_timestamp", fill_ts), path, 2, "update")
+    storage.restore_snapshot(spark, path, 0)
+    return storage.snapshot_history(spark, path).withColumnRenamed(storage.SNAPSHOT_COL, "version").select(
+        "version", "operation", "committed_at", "row_count")
+
+
+GOLD_TABLES = ("silver_claims", "silver_denials", "gold_ar_aging", "gold_budget_actuals", "gold_kpi_daily")
+
+
+def stored_gold(spark: SparkSession, root: str) -> GoldState:
+    """The silver and gold tables that an earlier rebuild stored under `root`."""
+    return GoldState(*[spark.read.parquet(f"{root}/{name}") for name in GOLD_TABLES])
+
+
+def standing_reports(state: GoldState) -> dict[str, tuple[DataFrame, str | None]]:
+    """The standing finance reports over stored tables, and the column that counts their records."""
+    return {
+        "claims_by_status": (claims.claims_by_status(state.silver), "claim_count"),
+        "monthly_volume": (claims.monthly_volume(state.silver), "claims_submitted"),
+        "lob_summary": (claims.lob_summary(state.silver), "total_claims"),
+        "state_financials": (claims.state_financials(state.silver), "claim_count"),
+        "denial_category_summary": (claims.denial_category_summary(state.denials), "denial_count"),
+        "denial_heatmap": (claims.denial_heatmap(state.denials), "denial_count"),
+        "ar_bucket_share": (finance.ar_bucket_share(state.ar), "record_count"),
+        "ar_recovery_waterfall": (finance.ar_recovery_waterfall(state.ar), "record_count"),
+        "budget_status_monthly": (finance.budget_status_monthly(state.budget), None),
+        "budget_ytd": (finance.budget_ytd(state.budget), None),
+    }
+
+
+def stored_report_pack(spark: SparkSession, raw: RawTables, root: str, rebuild: bool = True) -> DataFrame:
+    """Answer the standing reports from the tables stored under `root`, and store the answers beside them.
+
+    With `rebuild`, the silver and gold tables are built anew first and replace
+    those of an earlier run; without, the reports show the tables as they are.
+    """
+    if rebuild:
+        rebuild_gold(spark, raw, root)
+    counted = []
+    for name, (report, records) in standing_reports(stored_gold(spark, root)).items():
+        stored = storage.write_and_read_back(spark, report, f"{root}/reports/{name}")
+        total = F.sum(records) if records else F.lit(None)
+        counted.append(stored.agg(F.count(F.lit(1)).alias("row_count"), total.cast("bigint").alias("record_total"))
+                       .select(F.lit(name).alias("report_name"), "row_count", "record_total"))
+    return reduce(DataFrame.unionByName, counted)
+
+
+# Reference SQL over the raw tables: silver of the claims before the batch and after its keyed append.
+LATE_CLAIMS_RESTATEMENT_SQL = """
+WITH appended AS (SELECT *, 0 AS is_new FROM claims UNION ALL BY NAME
+  SELECT * EXCLUDE (file_name, arrived_at), 1 AS is_new FROM claim_arrivals a
+  WHERE claim_id NOT IN (SELECT claim_id FROM claims WHERE claim_id IS NOT NULL)),
+valid AS (SELECT * FROM appended WHERE claim_id IS NOT NULL AND billed_amount > 0),
+picked AS (SELECT * EXCLUDE (place), date_trunc('month', {service_date})::DATE AS service_month,
+    upper(trim(claim_status)) AS status
+  FROM (SELECT *, row_number() OVER (PARTITION BY claim_id ORDER BY (load_timestamp IS NOT NULL) DESC,
+    load_timestamp DESC NULLS LAST, {ties}) AS place FROM valid) WHERE place = 1),
+sums AS (SELECT service_month, count(*) AS n1, count(*) FILTER (is_new = 0) AS n0,
+    coalesce(sum(billed_amount::DECIMAL(18,2)) FILTER (is_new = 0), 0)::DOUBLE AS b0, sum(billed_amount::DECIMAL(18,2))::DOUBLE AS b1,
+    coalesce(sum(paid_amount::DECIMAL(18,2)) FILTER (is_new = 0), 0)::DOUBLE AS p0, sum(paid_amount::DECIMAL(18,2))::DOUBLE AS p1,
+    count(*) FILTER (status = 'DENIED' AND is_new = 0) AS d0, count(*) FILTER (status = 'DENIED') AS d1
+  FROM picked GROUP BY service_month)
+SELECT service_month, n0 AS claims_before, n1 AS claims_after, b0 AS billed_before, b1 AS billed_after, p0 AS paid_before,
+  p1 AS paid_after, {before} AS denial_rate_before_pct, {after} AS denial_rate_after_pct,
+  coalesce(service_month < DATE '2025-07-01' AND n1 > n0, false) AS is_restated
+FROM sums
+"""

@@ -9,7 +9,7 @@ from collections import Counter
 import duckdb
 
 RAW_TABLES = ["claims", "claim_arrivals", "members", "providers", "appeals", "denial_codes",
-              "budget_lines", "actual_lines"]
+              "budget_lines", "actual_lines", "remittances", "budget_splits", "entry_types"]
 
 
 def duck(folder: str) -> duckdb.DuckDBPyConnection:
