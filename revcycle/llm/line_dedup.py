@@ -76,12 +76,14 @@ def _without(docs: DataFrame, lost: DataFrame, id_col: str, text_col: str) -> Da
             .groupBy("__id", "__version").agg(F.collect_set("at").alias("__cut")))
     same = (F.col(id_col).eqNullSafe(F.col("__id"))
             & (F.xxhash64(F.col(text_col)) == F.col("__version")))
-    joined = docs.join(cuts, same, "left").drop("__id", "__version")
-    lines, cut = _lines(F.col(text_col)), F.col("__cut")
-    kept = F.array_join(F.filter(lines, lambda _, i: ~F.array_contains(cut, i)), "\n")
+    joined = docs.join(cuts, same, "left").drop("__id", "__version").withColumn("__lines", _lines(F.col(text_col)))
+    lines, cut = F.col("__lines"), F.col("__cut")
+    # All positions less the cut ones, found by hash: linear in the text's lines.
+    left = F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), cut)
+    kept = F.array_join(F.transform(left, lambda i: F.get(lines, i)), "\n")
     text = F.when(cut.isNull(), F.coalesce(F.col(text_col), F.lit(""))).otherwise(kept)
     return joined.withColumns({
         text_col: text,
         "n_lines": F.size(lines).cast("long"),
         "n_dropped": F.coalesce(F.size("__cut"), F.lit(0)).cast("long"),
-    }).drop("__cut")
+    }).drop("__cut", "__lines")

@@ -72,6 +72,31 @@ def test_shared_lines(make_docs):
                    (6, "short", 2, 1), (7, "short", 2, 1), last, last]
 
 
+def shared_lines_by_hand(rows, min_chars=20, min_documents=3):
+    strip = lambda line: line.strip(" \t\n\x0b\x0c\r").translate(LOWER)
+    holders = defaultdict(list)
+    for i, text in rows:
+        for key in {strip(line) for line in (text or "").split("\n")}:
+            holders[key].append(i)
+    shared = {k: max(ids) for k, ids in holders.items() if len(k) >= min_chars and len(ids) >= min_documents}
+    found = set()
+    for i, text in rows:
+        lines = (text or "").split("\n")
+        left = [line for line in lines if shared.get(strip(line), i) == i]
+        found.add((i, "\n".join(left), len(lines), len(lines) - len(left)))
+    return found
+
+
+def test_shared_lines_equal_brute_force(make_docs, odd_texts):
+    """Texts of many lines, some in a few documents and some in all, and one of thousands."""
+    rng = np.random.default_rng(3)
+    lines = [f"{'  ' * (k % 3)}A line that is number {k} of them{chr(9) * (k % 2)}" for k in range(60)] + ["", "short", "é" * 20, "É" * 20]
+    texts = ["\n".join(rng.choice(lines, rng.integers(1, 40))) for _ in range(40)]
+    rows = list(enumerate([*odd_texts, *texts, "\n".join(lines * 200)]))
+    got = {(r.doc_id, r.text, r.n_lines, r.n_dropped) for r in drop_shared_lines(make_docs(rows)).collect()}
+    assert got == shared_lines_by_hand(rows)
+
+
 def test_benchmark_passages(make_docs, spark, odd_texts):
     items = [("a", " ".join(odd_texts[8].split()[100:140])), ("b", "One, two!"), (None, "three"), ("c", ""), ("d", None),
              ("e", " ".join(odd_texts[8].split()[120:160]))]
