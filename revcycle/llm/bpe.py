@@ -58,14 +58,20 @@ def load_vocabulary(content: str) -> Vocabulary:
 
 
 class BoundedCache(dict):
-    """A dictionary that fills itself through `compute` and starts anew when full."""
+    """A dictionary that fills itself through `compute` and starts anew when full.
 
-    def __init__(self, compute, most: int):
+    It is full at `most` entries, or when its keys have `most_letters` letters.
+    """
+
+    def __init__(self, compute, most: int, most_letters: int = 1 << 23):
         super().__init__()
-        self.compute, self.most = compute, most
+        self.compute, self.most, self.most_letters, self.letters = compute, most, most_letters, 0
 
     def __missing__(self, key):
-        if len(self) >= self.most:
+        value = self.compute(key)
+        if len(self) >= self.most or self.letters > self.most_letters:
             self.clear()
-        self[key] = value = self.compute(key)
+            self.letters = 0
+        self.letters += len(key)
+        self[key] = value
         return value

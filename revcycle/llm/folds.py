@@ -14,6 +14,13 @@ def in_fold(id_col: str, folds: int, fold: int) -> Column:
 
 def sample_per_class(rows: DataFrame, class_col: str, id_col: str, most: int) -> DataFrame:
     """At most `most` rows of each class, the same ones in every run."""
+    # Rows with the least hashes are taken.  How many a class has tells below which hash they lie, give or
+    # take chance, so one task never receives many more rows of a class than it keeps.
+    sizes = rows.groupBy(F.col(class_col).alias("__class")).agg(F.count(F.lit(1)).alias("__size"))
+    place = F.xxhash64(id_col) / float(1 << 64) + 0.5
+    enough = most + 8 * most ** 0.5 + 50
+    rows = (rows.join(sizes, F.col(class_col).eqNullSafe(F.col("__class")))
+            .filter(place * F.col("__size") <= enough).drop("__class", "__size"))
     order = Window.partitionBy(class_col).orderBy(F.xxhash64(id_col), id_col)
     return rows.withColumn("__n", F.row_number().over(order)).filter(F.col("__n") <= most).drop("__n")
 

@@ -140,18 +140,20 @@ def annotate(docs: DataFrame, text_col: str, start: Callable[[], Callable[[pa.Ar
     """
     fields = StructType.fromDDL(new)
     kept = [c for c in (docs.columns if carry is None else carry) if c not in fields.names]
+    # A text that is carried anyway is not sent a second time.
+    sent = [] if text_col in kept else [F.col(text_col).alias("__text")]
+    skip, at = (1, 0) if sent else (0, kept.index(text_col))
     schema = StructType([docs.schema[c] for c in kept] + fields.fields)
     types = to_arrow_schema(fields).types
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         work = start()
         for batch in batches:
-            texts = batch.column(0).fill_null("")
+            texts = batch.column(at).fill_null("")
             for row, end, _, _ in text_slices(texts):
                 found = work(texts.slice(row, end - row))
                 yield pa.RecordBatch.from_arrays(
-                    [c.slice(row, end - row) for c in batch.columns[1:]]
+                    [c.slice(row, end - row) for c in batch.columns[skip:]]
                     + [pa.array(v, t) for v, t in zip(found, types)], names=schema.names)
 
-    text = F.col(text_col).alias("__text")
-    return docs.select(text, *kept).mapInArrow(run, schema)
+    return docs.select(*sent, *kept).mapInArrow(run, schema)
