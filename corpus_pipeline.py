@@ -23,6 +23,17 @@ from revcycle.llm.shared import keep, rows_with_ids, shared_folder
 from revcycle.llm.token_codec import encode_texts
 
 
+def _packed(docs: DataFrame, *apart: str) -> DataFrame:
+    """`docs` with all columns but `apart` in one column, so that no operator's own columns replace them."""
+    return docs.select(*apart, F.struct(*[c for c in docs.columns if c not in apart]).alias("__other"))
+
+
+def _unpacked(docs: DataFrame, columns: list[str]) -> DataFrame:
+    """The columns that `docs` had before it was packed."""
+    other = docs.schema["__other"].dataType.names
+    return docs.select(*[F.col(f"__other.`{c}`") if c in other else F.col(c) for c in columns])
+
+
 def identify_languages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Reject documents without letters; fill in the language where none was given.
 
@@ -31,14 +42,14 @@ def identify_languages(spark: SparkSession, docs: DataFrame, folder: str) -> Dat
     field = learn_languages(docs)
     if not field.languages:
         return docs.filter(F.col("text").rlike(r"\p{L}"))
-    labelled = label_languages(docs, field).filter(F.col("lang_pred") != UNKNOWN)
-    return labelled.withColumn("lang", F.coalesce("lang", "lang_pred")).select(docs.columns)
+    labelled = label_languages(_packed(docs, "text", "lang"), field).filter(F.col("lang_pred") != UNKNOWN)
+    return _unpacked(labelled.withColumn("lang", F.coalesce("lang", "lang_pred")), docs.columns)
 
 
 def remove_shared_lines(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Cut lines that three or more documents share, except from one of them."""
-    return (drop_shared_lines(docs).withColumn("n_chars", F.char_length("text").cast("long"))
-            .select(docs.columns))
+    cut = drop_shared_lines(_packed(docs, "doc_id", "text", "n_chars"))
+    return _unpacked(cut.withColumn("n_chars", F.char_length("text").cast("long")), docs.columns)
 
 
 def remove_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
@@ -50,20 +61,20 @@ def remove_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) ->
     text = F.coalesce("text", F.lit(""))
     row = F.struct(F.col("doc_id").isNull().alias("nameless"), F.coalesce("doc_id", F.lit(0)).alias("doc_id"),
                    F.xxhash64(text).alias("a"), F.xxhash64(F.lit(1), text).alias("b"))
-    known = docs.withColumn("row", row)
-    groups = keep(group_similar(known.select("row", "text"), id_col="row").filter("n_shingles > 0")
+    known = docs.withColumn("__row", row)
+    groups = keep(group_similar(known.select(F.col("__row").alias("row"), "text"), id_col="row").filter("n_shingles > 0")
                   .groupBy("row", "component_id").count())
     surplus = keep(groups.filter("row <> component_id").select(F.col("row").alias("id")))
     repeated = keep(groups.filter("row = component_id and count > 1").select(F.col("row").alias("id")))
-    left = rows_with_ids(known, "row", surplus, "left_anti")
-    once = rows_with_ids(left, "row", repeated, "left_anti")
-    return once.union(rows_with_ids(left, "row", repeated).dropDuplicates(["row"])).select(docs.columns)
+    left = rows_with_ids(known, "__row", surplus, "left_anti")
+    once = rows_with_ids(left, "__row", repeated, "left_anti")
+    return once.union(rows_with_ids(left, "__row", repeated).dropDuplicates(["__row"])).select(docs.columns)
 
 
 def remove_benchmark_texts(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Remove documents of which benchmark passages make up a twentieth or more."""
     benchmark = spark.read.parquet(f"{folder}/benchmark.parquet")
-    return find_passages(docs, benchmark).filter("not contaminated").select(docs.columns)
+    return _unpacked(find_passages(_packed(docs, "text"), benchmark).filter("not contaminated"), docs.columns)
 
 
 def encode(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
