@@ -53,7 +53,7 @@ def drop_shared_lines(docs: DataFrame, min_chars: int = MIN_CHARS,
     docs = docs.drop("n_lines", "n_dropped")
     keyed = docs.select(F.col(id_col).alias("id"), F.xxhash64(F.col(text_col)).alias("version"),
                         F.transform(_lines(F.col(text_col)), _key).alias("keys"))
-    long_enough = lambda key: F.char_length(key) >= min_chars
+    long_enough = lambda key: F.char_length(key) >= min_chars
 
     once = keyed.select("id", F.explode(F.array_distinct(F.filter("keys", long_enough))).alias("key"))
     # Kept, so that the join below has plain inputs, and Spark can split a line that very many share.

@@ -50,7 +50,7 @@ def describe(texts: pa.Array) -> np.ndarray:
         order = np.lexsort((hashes, text))
         new = np.ones(len(order), bool)
         new[1:] = (hashes[order][1:] != hashes[order][:-1]) | (text[order][1:] != text[order][:-1])
-        count = lambda flags: np.bincount(text[flags], minlength=n)
+        count = lambda flags: np.bincount(text[flags], minlength=n)
         again = np.zeros(len(hashes), bool)
         again[1:] = (hashes[1:] == hashes[:-1]) & (text[1:] == text[:-1])
         length = found.ends - found.starts
@@ -159,7 +159,7 @@ def learn_quality(docs: DataFrame, trusted_ids: DataFrame, trusted: int = TRUSTE
     rows = measured.join(ids, F.col(id_col) == F.col("id")).select("kind", "id", "measures").collect()
     rows.sort(key=lambda r: (r.kind, r.id, r.measures))
     width = describe(pa.array(["a"])).shape[1]
-    of = lambda kind: np.array([r.measures for r in rows if r.kind == kind]).reshape(-1, width)
+    of = lambda kind: np.array([r.measures for r in rows if r.kind == kind]).reshape(-1, width)
     return train(of("trusted"), of("unlabelled"))
 
 

@@ -67,7 +67,7 @@ def divergence_by_hand(rows, min_docs, top):
         sources[lang].add(source)
         used[lang, source].update(found)
         within[lang].update(set(found))
-    apart = lambda p, q: (p - q) ** 2 // (p + q)
+    apart = lambda p, q: (p - q) ** 2 // (p + q)
     out = set()
     for lang, names in sources.items():
         kept = [t for t, n in within[lang].items() if n >= min_docs]

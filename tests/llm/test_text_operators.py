@@ -73,7 +73,7 @@ def test_shared_lines(make_docs):
 
 
 def shared_lines_by_hand(rows, min_chars=20, min_documents=3):
-    strip = lambda line: line.strip(" \t\n\x0b\x0c\r").translate(LOWER)
+    strip = lambda line: line.strip(" \t\n\x0b\x0c\r").translate(LOWER)
     holders = defaultdict(list)
     for i, text in rows:
         for key in {strip(line) for line in (text or "").split("\n")}:
