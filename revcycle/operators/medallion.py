@@ -102,6 +102,26 @@ def silver_claims(bronze: DataFrame, providers: DataFrame,
     return enrich_claims(dedup_claims(valid_claims(bronze)), providers, load_ts)
 
 
+def claims_at(bronze: DataFrame, days: list[dt.date]) -> DataFrame:
+    """Valid claims as they stood at the end of each of `days` (UTC), with the day as ``as_of``.
+
+    One pass over the claims: each load of a claim is current until its next
+    one, so it is repeated only for the days on which it was current.  A NULL
+    load time is the initial load.
+    """
+    columns = [c for c in bronze.columns if c not in ("claim_id", "load_timestamp")]
+    ts = F.col("load_timestamp")
+    loads = Window.partitionBy("claim_id").orderBy(ts.asc_nulls_first(), *[F.col(c).asc_nulls_first() for c in columns])
+    ends = [(day, utc(f"{day + dt.timedelta(days=1)} 00:00:00")) for day in days]
+    listed = F.array(*[F.struct(F.lit(day).alias("day"), F.lit(end).alias("until")) for day, end in ends])
+    rows = (valid_claims(bronze).withColumn("_next", F.lead(F.struct(ts.alias("at"))).over(loads))
+            .withColumn("_day", F.explode(listed)))
+    end = F.col("_day.until")
+    loaded = ts.isNull() | (ts < end)
+    replaced = F.col("_next").isNotNull() & (F.col("_next.at").isNull() | (F.col("_next.at") < end))
+    return rows.filter(loaded & ~replaced).withColumn("as_of", F.col("_day.day")).drop("_next", "_day")
+
+
 def member_plan_type(members: DataFrame) -> DataFrame:
     """Plan type from the line of business: MA -> HMO, MCD -> Managed_Medicaid, COM -> PPO."""
     lob = F.col("lob")

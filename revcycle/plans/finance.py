@@ -7,10 +7,13 @@ score, summed exactly as DECIMAL.  Running and whole-partition sums run on
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from revcycle.functions.measures import bucket_sort, count_if, sum_cents
+from revcycle.functions.dates import add_months, month_start, parse_iso_date
+from revcycle.functions.measures import DENIED, PENDING, bucket_sort, count_if, sum_cents
 from revcycle.functions.rounding import (
     SCORE,
     as_integer,
@@ -21,6 +24,7 @@ from revcycle.functions.rounding import (
     round_exact,
     round_ratio,
 )
+from revcycle.operators.medallion import claims_at
 from revcycle.operators.ranking import ranks_and_running_totals
 
 OLDEST = "120+"
@@ -98,6 +102,42 @@ def budget_line_type_mix(budget_lines: DataFrame, budget_splits: DataFrame, actu
         round_ratio((a * ps - p * as_) * 100, as_ * ps, 2).alias("share_gap_pct"))
 
 
+def month_ends(first: str | dt.date, last: str | dt.date) -> list[dt.date]:
+    """The last days of all months from that of `first` to that of `last`."""
+    start, stop = month_start(first), month_start(last)
+    months = (stop.year - start.year) * 12 + stop.month - start.month
+    return [add_months(start, k + 1) - dt.timedelta(days=1) for k in range(months + 1)]
+
+
+def ar_roll_forward(bronze: DataFrame, ends: list[dt.date] | None = None) -> DataFrame:
+    """Receivables from one month-end to the next per lob: opening, new, resolved, revalued, closing.
+
+    A receivable counts twice: at its own month-end, and as the previous state
+    of the next one.  Both meet in one aggregation, without a join.
+    """
+    ends = ends or month_ends("2024-12-31", "2025-07-31")
+    status, submitted = F.upper(F.trim("claim_status")), parse_iso_date("submit_date")
+    balance = cents("billed_amount") - cents("paid_amount") - cents("member_liability")
+    rows = claims_at(bronze, ends).filter(status.isin(DENIED, PENDING) & (submitted <= F.col("as_of"))).select(
+        "claim_id", "lob", "as_of", F.coalesce(balance, F.lit(0)).cast("decimal(20,2)").alias("_balance"))
+    following = F.create_map(*[F.lit(d) for pair in zip(ends, ends[1:]) for d in pair])
+    states = rows.select("claim_id", "lob", F.inline(F.array(
+        F.struct(F.col("as_of").alias("month_end"), F.col("_balance").alias("_now"), F.lit(None).cast("decimal(20,2)").alias("_was")),
+        F.struct(F.try_element_at(following, "as_of").alias("month_end"), F.lit(None).cast("decimal(20,2)").alias("_now"),
+                 F.col("_balance").alias("_was"))))).filter(F.col("month_end") > F.lit(ends[0]))
+    claims = states.groupBy("month_end", "lob", "claim_id").agg(F.max("_now").alias("_now"), F.max("_was").alias("_was"))
+    now, was = F.col("_now"), F.col("_was")
+
+    def money(value: Column) -> Column:
+        return F.coalesce(round_exact(F.sum(value), 2), F.lit(0.0))
+
+    return claims.groupBy("month_end", "lob").agg(
+        money(was).alias("opening_balance"), money(F.when(was.isNull(), now)).alias("new_balance"),
+        money(F.when(now.isNull(), was)).alias("resolved_balance"), money(now - was).alias("revalued_balance"),
+        money(now).alias("closing_balance"), count_if(was.isNull()).alias("new_claims"),
+        count_if(now.isNull()).alias("resolved_claims"), F.count(now).alias("closing_claims"))
+
+
 def ar_bucket_share(ar: DataFrame) -> DataFrame:
     """Per bucket and lob: counts, balances, mean score and days, and the lob's
     share of the bucket's (rounded) balance."""
@@ -326,3 +366,25 @@ SELECT year, department, kind AS expense_type, p / 100.0 AS planned_amount, a /
   {planned} AS planned_share_pct, {actual} AS actual_share_pct, {gap} AS share_gap_pct
 FROM shared
 """
+
+
+# Reference SQL over the raw claims; `month_ends` lists the days.
+AR_ROLL_FORWARD_SQL = """
+WITH ends AS (SELECT unnest([{month_ends}])::DATE AS day),
+latest AS (SELECT *, row_number() OVER (PARTITION BY day, claim_id ORDER BY (load_timestamp IS NOT NULL) DESC,
+    load_timestamp DESC NULLS LAST, {ties}) AS place
+  FROM claims, ends WHERE claim_id IS NOT NULL AND billed_amount > 0
+    AND (load_timestamp IS NULL OR load_timestamp < (day + INTERVAL 1 DAY)::TIMESTAMP AT TIME ZONE 'UTC')),
+open AS (SELECT day, claim_id, lob, billed_amount::DECIMAL(18,2) - paid_amount::DECIMAL(18,2) - member_liability::DECIMAL(18,2) AS b
+  FROM latest WHERE place = 1 AND upper(trim(claim_status)) IN ('DENIED', 'PENDING') AND {submit_date} <= day),
+both_ends AS (SELECT coalesce(n.day, (p.day + INTERVAL 1 DAY + INTERVAL 1 MONTH - INTERVAL 1 DAY)::DATE) AS month_end,
+    coalesce(n.lob, p.lob) AS lob, n.b AS now, p.b AS was
+  FROM open n FULL JOIN open p ON n.claim_id = p.claim_id AND n.lob IS NOT DISTINCT FROM p.lob
+    AND n.day = (p.day + INTERVAL 1 DAY + INTERVAL 1 MONTH - INTERVAL 1 DAY)::DATE)
+SELECT month_end, lob, coalesce(sum(was), 0)::DOUBLE AS opening_balance,
+  coalesce(sum(now) FILTER (was IS NULL), 0)::DOUBLE AS new_balance,
+  coalesce(sum(was) FILTER (now IS NULL), 0)::DOUBLE AS resolved_balance,
+  coalesce(sum(now - was), 0)::DOUBLE AS revalued_balance, coalesce(sum(now), 0)::DOUBLE AS closing_balance,
+  count(*) FILTER (was IS NULL) AS new_claims, count(*) FILTER (now IS NULL) AS resolved_claims, count(now) AS closing_claims
+FROM both_ends WHERE month_end > (SELECT min(day) FROM ends) AND month_end <= (SELECT max(day) FROM ends) GROUP BY month_end, lob
+"""

@@ -703,3 +703,28 @@ def budget_line_type_mix(spark, data_dir):
     """Actual spend per year, department and expense type against the planned mix."""
     raw = RawTables(spark, data_dir)
     return finance.budget_line_type_mix(raw.budget_lines, raw.budget_splits, raw.actual_lines, raw.entry_types)
+
+
+def ar_roll_forward(spark, data_dir):
+    """Receivables from month-end to month-end per lob, December 2024 to July 2025."""
+    return finance.ar_roll_forward(RawTables(spark, data_dir).claims)
+
+
+def collections_runout(spark, data_dir):
+    """Money still to come in for each service month."""
+    i = Inputs(spark, data_dir)
+    return payments.collections_runout(i.silver, i.raw.remittances)
+
+
+def denial_change_drivers(spark, data_dir):
+    """What each claim type, state, specialty and provider added to monthly changes in denial rates."""
+    return trends.denial_change_drivers(Inputs(spark, data_dir).silver)
+
+
+def reference_integrity(spark, data_dir):
+    """Write the orphan keys of every reference as a table, and count them per reference."""
+    keys = storage.write_and_read_back(spark, quality.key_counts(RawTables(spark, data_dir).read),
+                                       f"{new_run_dir(spark, 'references')}/key_counts")
+    storage.write_overwrite(keys.filter("is_orphan").drop("is_orphan", "has_amount"),
+                            f"{new_run_dir(spark, 'references')}/orphan_keys")
+    return quality.reference_integrity(keys)

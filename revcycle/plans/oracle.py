@@ -1021,6 +1021,9 @@ _PRELUDED = {
 }
 
 _PLAIN = {
+    "ar_roll_forward": finance.AR_ROLL_FORWARD_SQL.format(
+        month_ends=", ".join(f"'{d}'" for d in finance.month_ends("2024-12-31", "2025-07-31")), ties=_TIE_BREAK,
+        submit_date=pdate("submit_date")),
     "budget_line_type_mix": finance.BUDGET_LINE_TYPE_MIX_SQL.format(
         planned=pct("p", "ps"), actual=pct("a", "al"), gap=pct("(a * ps - p * al)", "(al * ps)")),
     "late_claims_restatement": refresh.LATE_CLAIMS_RESTATEMENT_SQL.format(

@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import datetime as dt
 from collections.abc import Callable
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -134,3 +135,58 @@ def run_summary(silver: DataFrame, month: str | dt.date = "2025-06") -> DataFram
         round_exact(F.col("_b"), 0).alias("total_billed"),
         round_exact(F.col("_p"), 0).alias("total_collected"),
         pct(F.col("denied_claims"), F.col("total_claims")).alias("denial_rate_pct"))
+
+
+# Each reference: table, key column, the table that should hold the key, and the money a row carries.
+REFERENCES = [
+    ("claims", "provider_id", "providers", "billed_amount"),
+    ("claims", "member_id", "members", "billed_amount"),
+    ("claims", "denial_category", "denial_codes", "billed_amount"),
+    ("claim_arrivals", "provider_id", "providers", "billed_amount"),
+    ("claim_arrivals", "member_id", "members", "billed_amount"),
+    ("claim_arrivals", "denial_category", "denial_codes", "billed_amount"),
+    ("appeals", "claim_id", "claims", None),
+    ("remittances", "claim_id", "claims", "paid_amount"),
+    ("actual_lines", "cost_center_id", "budget_lines", "amount"),
+    ("budget_splits", "line_id", "budget_lines", "split_amount"),
+    ("entry_types", "entry_id", "actual_lines", None),
+]
+
+
+def key_counts(read: Callable[[str], DataFrame], references: list = REFERENCES) -> DataFrame:
+    """Per reference and key: rows, their money, and whether the other table lacks the key.
+
+    Rows are added up per key before they meet the other table, so a key that
+    very many rows share counts as one row.
+    """
+    parts = []
+    for table, key, target, amount in references:
+        money = sum_cents(amount) if amount else F.lit(None)
+        keys = read(table).groupBy(F.col(key).alias("_key")).agg(F.count(F.lit(1)).alias("row_count"),
+                                                                 money.cast("decimal(38,2)").alias("amount"))
+        known = read(target).select(F.col(key).alias("_known")).distinct()
+        joined = keys.join(known, F.col("_key") == F.col("_known"), "left")
+        parts.append(joined.select(
+            F.lit(table).alias("table_name"), F.lit(key).alias("key_column"), F.lit(target).alias("refers_to"),
+            F.col("_key").cast("string").alias("key"), "row_count", "amount",
+            (F.col("_key").isNotNull() & F.col("_known").isNull()).alias("is_orphan"), F.lit(amount is not None).alias("has_amount")))
+    return reduce(DataFrame.unionByName, parts)
+
+
+def reference_integrity(keys: DataFrame, references: list = REFERENCES) -> DataFrame:
+    """One row per reference: its rows, those without a key, and those whose key the other table lacks.
+
+    `keys` comes from :func:`key_counts`.  A reference without any rows has a row too.
+    """
+    names = ["table_name", "key_column", "refers_to"]
+    listed = keys.sparkSession.createDataFrame([(t, k, r, a is not None) for t, k, r, a in references],
+                                               "table_name string, key_column string, refers_to string, _money boolean")
+    orphan = F.col("is_orphan")
+    found = keys.groupBy(*names).agg(
+        F.sum("row_count").alias("row_count"), F.sum(F.when(F.col("key").isNull(), F.col("row_count"))).alias("null_keys"),
+        F.sum(F.when(orphan, F.col("row_count"))).alias("orphan_rows"), F.count(F.when(orphan, 1)).alias("orphan_keys"),
+        F.sum(F.when(orphan, F.col("amount"))).alias("_amount"))
+    counts = ["row_count", "null_keys", "orphan_rows", "orphan_keys"]
+    return listed.join(found, names, "left").select(
+        *names, *[F.coalesce(c, F.lit(0)).cast("bigint").alias(c) for c in counts],
+        F.when(F.col("_money"), F.coalesce(round_exact(F.col("_amount"), 2), F.lit(0.0))).alias("orphan_amount"))

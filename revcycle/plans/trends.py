@@ -95,6 +95,53 @@ def denial_mom(silver: DataFrame, start: str | dt.date = "2024-01-01") -> DataFr
         .alias("trend"))
 
 
+DRIVERS = ("claim_type", "state", "specialty", "provider_id")
+
+
+def denial_change_drivers(silver: DataFrame, year: int = 2024) -> DataFrame:
+    """What each claim type, state, specialty and provider added to the monthly change in a lob's denial rate.
+
+    ``rate_effect_ppts`` is the change of a value's own denial rate, weighed by
+    its share of claims now; ``mix_effect_ppts`` the change of its share, weighed
+    by how far its earlier rate lay from the lob's.  Per dimension, both add up
+    to the lob's change.  A month is compared with the lob's previous one present.
+    """
+    rows = _year_months(silver, year)
+    lob = Window.partitionBy("lob").orderBy("service_month")
+    totals = rows.groupBy("lob", "service_month").agg(F.count(F.lit(1)).alias("_n"), count_status(DENIED).alias("_D"))
+    # One row per lob and month.
+    totals = totals.select("lob", "service_month", F.col("_n").alias("_N"), F.lag("_n").over(lob).alias("_N0"),
+                           F.lag("_D").over(lob).alias("_D0"),
+                           F.lead("service_month").over(lob).alias("_later"))
+    values = F.array(*[F.struct(F.lit(d).alias("dimension"), F.col(d).alias("dimension_value")) for d in DRIVERS])
+    counts = (rows.select("lob", "service_month", "claim_status", F.inline(values))
+              .groupBy("lob", "service_month", "dimension", "dimension_value")
+              .agg(F.count(F.lit(1)).alias("n"), count_status(DENIED).alias("d")))
+    months = totals.select(F.col("lob").alias("_lob"), F.col("service_month").alias("_month"), "_later")
+    counts = counts.join(months, F.col("lob").eqNullSafe(F.col("_lob")) & (F.col("service_month") == F.col("_month")))
+    zero = F.lit(0).cast("bigint")
+    # Each count stands for its own month, and for the earlier state of the next.
+    keys = ["lob", "dimension", "dimension_value"]
+    both = counts.select(*keys, F.inline(F.array(
+        F.struct(F.col("service_month"), F.col("n"), F.col("d"), zero.alias("n0"), zero.alias("d0")),
+        F.struct(F.col("_later").alias("service_month"), zero.alias("n"), zero.alias("d"), F.col("n").alias("n0"),
+                 F.col("d").alias("d0"))))).filter(F.col("service_month").isNotNull())
+    both = both.groupBy("service_month", *keys).agg(*[F.sum(c).cast("bigint").alias(c) for c in ("n", "d", "n0", "d0")])
+    compared = totals.filter(F.col("_N0").isNotNull()).select(
+        F.col("lob").alias("_lob"), F.col("service_month").alias("_month"), "_N", "_N0", "_D0")
+    both = both.join(compared, F.col("lob").eqNullSafe(F.col("_lob")) & (F.col("service_month") == F.col("_month")))
+    n, d, n0, d0, all_n, all_n0, all_d0 = (as_integer(F.col(c)) for c in ("n", "d", "n0", "d0", "_N", "_N0", "_D0"))
+    rate = (F.when(F.col("n") == 0, 0.0)
+            .when(F.col("n0") == 0, round_ratio((d * all_n0 - all_d0 * n) * 100, all_n * all_n0, 4))
+            .otherwise(round_ratio((d * n0 - d0 * n) * 100, all_n * n0, 4)))
+    # (s - s0) * (r0 - R0) over one divisor; exact for lobs of up to some ten million claims a month.
+    mix = F.when(F.col("n0") == 0, 0.0).otherwise(round_ratio(
+        ((n * all_n0 - n0 * all_n) * (d0 * all_n0 - all_d0 * n0)).cast("decimal(38,0)") * 100,
+        (all_n * all_n0).cast("decimal(38,0)") * (all_n0 * n0).cast("decimal(38,0)"), 4))
+    return both.select("service_month", "lob", "dimension", "dimension_value", F.col("n").alias("total_claims"),
+                       F.col("d").alias("denied_claims"), rate.alias("rate_effect_ppts"), mix.alias("mix_effect_ppts"))
+
+
 def ytd_collections(silver: DataFrame, start: str | dt.date = "2024-01-01") -> DataFrame:
     """PAID claims per lob and month with year-to-date running totals of the rounded sums."""
     paid = silver.filter((F.col("claim_status") == PAID)

@@ -57,7 +57,7 @@ def test_reports_of_stored_tables(spark, small_dir, data_root, tmp_path):
 
 def test_every_remitted_cent_is_posted_or_set_aside(spark, data_root):
     inputs = jobs.Inputs(spark, os.path.join(data_root, "odd"))
-    total = lambda df, c: df.agg(F.coalesce(F.sum(F.col(c).cast("decimal(18,2)")), F.lit(0))).first()[0]
+    total = lambda df, c: df.agg(F.coalesce(F.sum(F.col(c).cast("decimal(18,2)")), F.lit(0))).first()[0]
     posted = payments.remittance_posting(inputs.silver, inputs.raw.remittances)
     aside = payments.unassigned_lines(inputs.raw.remittances)
     feed = inputs.raw.remittances.dropDuplicates(["remit_id"])
