@@ -63,7 +63,7 @@ class BoundedCache(dict):
     It is full at `most` entries, or when its keys have `most_letters` letters.
     """
 
-    def __init__(self, compute, most: int, most_letters: int = 1 << 23):
+    def __init__(self, compute, most: int, most_letters: int = 1 << 24):
         super().__init__()
         self.compute, self.most, self.most_letters, self.letters = compute, most, most_letters, 0
 

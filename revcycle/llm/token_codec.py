@@ -19,8 +19,8 @@ from tokenizers import Tokenizer
 from revcycle.llm.bpe import SPACE, BoundedCache, Vocabulary, load_vocabulary
 from revcycle.llm.words import annotate
 
-# Entries of a Python worker's cache of words.
-CACHED_WORDS = 400_000
+# Entries of each of a Python worker's two caches.  Words recur in many chunks, so theirs fills more slowly.
+CACHED_WORDS = 500_000
 
 CHUNKS = re.compile(rf"[^{SPACE}]+")
 # Words of printable ASCII (in lower case) split without the library.
@@ -93,6 +93,7 @@ class TokenCodec:
         self._split = rules.pre_tokenizer.pre_tokenize_str
         self._ranked = rank_pairs(self.vocabulary.merges)
         self._special = self.vocabulary.special_pattern()
+        self._words = BoundedCache(self._encode_word, cached_words)
         self._chunks = BoundedCache(self._encode_chunk, cached_words)
 
     def _encode_word(self, word: str) -> bytes:
@@ -102,10 +103,8 @@ class TokenCodec:
 
     def _encode_chunk(self, chunk: str) -> bytes:
         if chunk.isascii() and chunk.isprintable():
-            words = _ASCII_WORDS.findall(chunk.lower())
-            # A word is a chunk of one word, so one cache serves both.
-            return self._encode_word(chunk) if words == [chunk] else b"".join(map(self._chunks.__getitem__, words))
-        return b"".join(self._encode_word(word) for word, _ in self._split(self._normalize(chunk)))
+            return b"".join(map(self._words.__getitem__, _ASCII_WORDS.findall(chunk.lower())))
+        return b"".join(self._words[word] for word, _ in self._split(self._normalize(chunk)))
 
     def encode(self, text: str) -> array:
         """Token ids; a special token's own string becomes that token."""
