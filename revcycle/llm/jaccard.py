@@ -5,13 +5,18 @@ in any order that holds for all sets; here rare n-grams come first.  An index
 lists, for each such n-gram, the sets that have it, with its place in the set.
 Lists use two relations between sets:
 
-* Places skip blocks.  If an n-gram stands so late in a set that the rest
-  cannot make up the overlap needed, the set skips that block of the list.
+* Places skip blocks.  Lists are cut into blocks of sets of about one size.  The
+  later an n-gram stands in a set, the less can follow it, and the fewer blocks
+  of larger sets the set has to meet; from a certain place on it meets none.
 * Answers carry over.  In each list, every set is first compared with one
   pivot, the set where the n-gram stands earliest.  Sets similar to a pivot
   take over its answers: they are in its group, and whatever it leads to.
   Only sets of a list that are still in different groups are compared.
 
+How many documents each one is similar to follows from the groups.  A set is
+described by its difference from the first set of its group, and whether two
+sets are similar is worked out from their two differences, which are short.
+
 Equal sets count as one throughout, so copies cost nothing.
 """
 
@@ -25,7 +30,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from revcycle.llm.components import components
-from revcycle.llm.shared import BROADCAST_IDS, keep, rows_with_ids
+from revcycle.llm.shared import BROADCAST_IDS, keep, rows_with_ids, small
 from revcycle.llm.words import SPACED, annotate, find_words, mix, run_hashes, text_slices
 
 WORDS = 5
@@ -34,6 +39,9 @@ PERCENT = 80
 COUNTERS = 1 << 17
 # Least size of the outlines that rule out most pairs before their sets are compared.
 OUTLINE_BITS = 2048
+# Sets of a group that are counted against each other at a time, and n-grams in which they differ from its first set.
+BLOCK_SETS = 512
+BLOCK_GRAMS = 1 << 20
 
 
 def shingles(texts: pa.Array, words: int) -> Iterator[np.ndarray]:
@@ -163,8 +171,15 @@ def _open_pairs(entries: DataFrame, groups: DataFrame, percent: int) -> DataFram
     undecided = (placed.groupBy("gram").agg(F.min("component").alias("low"), F.max("component").alias("high"))
                  .filter("low < high").select("gram"))
     left = placed.join(undecided, "gram")
-    return (left.alias("x").join(left.alias("y"), "gram")
-            .filter((F.col("x.component") < F.col("y.component")) & _can_link(percent))
+    block = lambda size: F.floor(F.log(size) / float(np.log(100 / percent) / 2))
+    # The size of the largest set that this one can still be similar to, if what they share starts here.
+    largest = F.floor((100 + percent) * (F.col("n") - F.col("place")) / percent + 1e-9) - F.col("n")
+    larger = left.withColumn("block", block(F.col("n")))
+    smaller = left.filter(largest >= F.col("n")).withColumn(
+        "block", F.explode(F.sequence(block(F.col("n")), block(largest))))
+    ordered = (F.col("y.n") < F.col("x.n")) | ((F.col("y.n") == F.col("x.n")) & (F.col("y.id") < F.col("x.id")))
+    return (larger.alias("x").join(smaller.alias("y"), ["gram", "block"])
+            .filter(ordered & (F.col("x.component") != F.col("y.component")) & _can_link(percent))
             .select(F.greatest("x.id", "y.id").alias("x"), F.least("x.id", "y.id").alias("y")).distinct())
 
 
@@ -231,10 +246,79 @@ def _links(pairs: DataFrame, docs: DataFrame, words: int, percent: int, id_col:
         F.col("x").alias("a"), F.col("y").alias("b"))
 
 
+def _similar_copies(sets: pa.Table, percent: int, across: bool) -> np.ndarray:
+    """For each set, the copies of all others that are similar to it; with `across`, of those in the other block."""
+    apart = [np.frombuffer(x, np.uint64) for x in sets["apart"].to_pylist()]
+    n, copies, block = (sets[c].to_numpy() for c in ("n", "copies", "block"))
+    size = np.array([len(x) for x in apart])
+    _, gram, times = np.unique(np.concatenate(apart), return_inverse=True, return_counts=True)
+    which = np.flatnonzero(times[gram] > 1)  # an n-gram that only one set has is in no overlap
+    which = which[np.argsort(gram[which], kind="stable")]
+    row, (kinds, column) = np.repeat(np.arange(len(n)), size)[which], np.unique(gram[which], return_inverse=True)
+    both, width = np.zeros((len(n), len(n))), 4096
+    for first in range(0, len(kinds), width):
+        a, b = np.searchsorted(column, (first, first + width))
+        has = np.zeros((len(n), width), np.float32)
+        has[row[a:b], column[a:b] - first] = 1
+        both += has @ has.T
+    total = n[:, None] + n
+    shared = (total - (size[:, None] + size - 2 * both)) / 2
+    similar = (shared > 0) & (100 * shared >= percent * (total - shared))
+    np.fill_diagonal(similar, False)
+    if across:
+        similar &= block[:, None] != block
+    return similar @ copies
+
+
+def _links_to_others(sets: DataFrame, docs: DataFrame, words: int, percent: int, id_col: str,
+                     text_col: str) -> DataFrame:
+    """For sets (`a`, `b`) with others in their component: `links`, the documents that have a similar other set.
+
+    A large component is cut into blocks, and each two blocks are counted apart,
+    so no task holds more than two, and no pair is ever a row.
+    """
+    def start():
+        def describe(texts):
+            made = [(*_set_key(v), v.tobytes()) for v in shingles(texts, words)]
+            return list(zip(*made)) if made else [[], [], []]
+        return describe
+
+    def grams(known: DataFrame) -> DataFrame:
+        texts = rows_with_ids(docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text")), "id",
+                              known.select(F.col("least").alias("id")).distinct())
+        made = annotate(texts, "text", start, "a long, b long, grams binary", ["id"])
+        return made.join(small(known), ["a", "b"]).filter("id = least")
+
+    @F.udf("binary", useArrow=True)
+    def difference(x: bytes, y: bytes) -> bytes:
+        return np.setxor1d(np.frombuffer(x, np.uint64), np.frombuffer(y, np.uint64), assume_unique=True).tobytes()
+
+    def count(key: tuple, unit: pa.Table) -> pa.Table:
+        links = _similar_copies(unit, percent, key[1].as_py() != key[2].as_py())
+        return pa.table({"a": unit["a"], "b": unit["b"], "links": pa.array(links, pa.int64())})
+
+    several = sets.groupBy("component").agg(F.count(F.lit(1)).alias("members")).filter("members > 1")
+    members = keep(sets.join(several.select("component"), "component"))
+    first = members.filter("least = component").dropDuplicates(["component"])
+    apart = keep(grams(members).join(grams(first).select("component", F.col("grams").alias("of_first")), "component")
+                 .select("component", "a", "b", "n", "copies", difference("grams", "of_first").alias("apart"))
+                 .dropDuplicates(["a", "b"]))
+    blocks = apart.groupBy("component").agg(F.ceil(F.greatest(
+        F.count(F.lit(1)) / BLOCK_SETS, F.sum(F.octet_length("apart")) / (8 * BLOCK_GRAMS))).alias("blocks"))
+    units = (apart.join(blocks, "component").withColumn("block", F.pmod(F.xxhash64("a", "b"), "blocks"))
+             .withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)))
+             .withColumns({"low": F.least("block", "other"), "high": F.greatest("block", "other")}))
+    return (units.groupBy("component", "low", "high").applyInArrow(count, "a long, b long, links long")
+            .groupBy("a", "b").agg(F.sum("links").alias("links")))
+
+
 def group_similar(docs: DataFrame, words: int = WORDS, percent: int = PERCENT, id_col: str = "doc_id",
-                  text_col: str = "text") -> DataFrame:
+                  text_col: str = "text", count_links: bool = False) -> DataFrame:
     """One row per row of `docs`: its id, `n_shingles`, and `component_id`.
 
+    With `count_links` also `n_links`: how many other rows with an id have an
+    equal or similar set (null for rows without an id).
+
     Documents link when the sets of their word n-grams have `percent` of their
     union in common; `component_id` is the least id that links lead to, the
     document's own included.  Words end at white space, and A-Z equal a-z.  A
@@ -253,9 +337,16 @@ def group_similar(docs: DataFrame, words: int = WORDS, percent: int = PERCENT, i
     left = keep(_open_pairs(entries, groups, percent).join(tried, ["x", "y"], "left_anti"))
     groups = components(links.union(_links(left, docs, words, percent, id_col, text_col)))
 
-    sets = (facts.filter("n > 0").groupBy("a", "b").agg(F.min("id").alias("least"))
+    sets = (facts.filter("n > 0").groupBy("a", "b")
+            .agg(F.min("id").alias("least"), F.min("n").alias("n"), F.count("id").alias("copies"))
             .join(groups.withColumnRenamed("id", "least"), "least", "left")
-            .select("a", "b", F.coalesce("component", "least").alias("component")))
-    found = facts.filter("n is not null").join(sets, ["a", "b"], "left")
-    return found.select(F.col("id").alias(id_col), F.col("n").alias("n_shingles"),
-                        F.coalesce("component", "id").alias("component_id"))
+            .select("a", "b", "n", "least", "copies", F.coalesce("component", "least").alias("component")))
+    result = {id_col: F.col("id"), "n_shingles": F.col("n"), "component_id": F.coalesce("component", "id")}
+    if count_links:
+        sets = keep(sets)
+        others = _links_to_others(sets.filter("least is not null"), docs, words, percent, id_col, text_col)
+        sets = sets.join(others, ["a", "b"], "left")
+        result["n_links"] = F.when(F.col("id").isNotNull(), F.coalesce(
+            F.col("copies") - 1 + F.coalesce("links", F.lit(0)), F.lit(0)))
+    found = facts.filter("n is not null").join(sets.drop("n"), ["a", "b"], "left")
+    return found.select(*[value.alias(name) for name, value in result.items()])

@@ -23,8 +23,9 @@ def _documents(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def similar_documents(spark: SparkSession, folder: str) -> DataFrame:
-    """Groups of documents whose three-word shingles are 90 percent alike."""
-    return jaccard.group_similar(_documents(spark, folder).select("doc_id", "text"), words=3, percent=90)
+    """Groups of documents whose three-word shingles are 90 percent alike, and how many each one is alike to."""
+    return jaccard.group_similar(_documents(spark, folder).select("doc_id", "text"), words=3, percent=90,
+                                 count_links=True)
 
 
 def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:

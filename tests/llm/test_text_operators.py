@@ -10,6 +10,7 @@ import numpy as np
 import pytest
 from tokenizers import Tokenizer
 
+from revcycle.llm import jaccard
 from revcycle.llm.decontaminate import find_passages
 from revcycle.llm.jaccard import group_similar
 from revcycle.llm.line_dedup import drop_shared_lines
@@ -27,18 +28,20 @@ def groups_by_brute_force(rows, words, percent):
         found = re.findall(r"[^\x20\x09-\x0D]+", (text or "").translate(LOWER))
         grams = [tuple(found[k:k + words]) for k in range(len(found) - words + 1)]
         sets[i] = set(grams) or ({tuple(found)} if found else set())
-    group = {i: i for i in sets}
+    group, links = {i: i for i in sets}, Counter()
     for i in sorted(sets):
         for j in sorted(sets):
             both = len(sets[i] & sets[j])
-            if i < j and both and 100 * both >= percent * len(sets[i] | sets[j]) and group[i] != group[j]:
+            if i < j and both and 100 * both >= percent * len(sets[i] | sets[j]):
+                links.update((i, j))
                 old, new = max(group[i], group[j]), min(group[i], group[j])
                 group = {k: new if g == old else g for k, g in group.items()}
-    return {(i, len(sets[i]), group[i]) for i in sets}
+    return {(i, len(sets[i]), group[i], links[i]) for i in sets}
 
 
 @pytest.mark.parametrize("words,percent", [(3, 90), (5, 80)])
-def test_similar_groups_equal_brute_force(make_docs, odd_texts, words, percent):
+def test_similar_groups_equal_brute_force(make_docs, odd_texts, words, percent, monkeypatch):
+    monkeypatch.setattr(jaccard, "BLOCK_SETS", 16)  # the large group takes several blocks
     rng = np.random.default_rng(words)
     base = [f"t{k}" for k in rng.integers(0, 5000, 120)]
     texts = list(odd_texts)
@@ -48,8 +51,28 @@ def test_similar_groups_equal_brute_force(make_docs, odd_texts, words, percent):
             copy[k] = f"n{rng.integers(0, 9)}"
         texts.append(" ".join(copy))
     rows = list(enumerate(texts))
-    found = {tuple(r) for r in group_similar(make_docs(rows), words, percent).collect()}
+    found = {tuple(r) for r in group_similar(make_docs(rows), words, percent, count_links=True).collect()}
     assert found == groups_by_brute_force(rows, words, percent)
+    without = {tuple(r) for r in group_similar(make_docs(rows), words, percent).collect()}
+    assert without == {r[:3] for r in found}
+
+
+def test_similar_groups_of_common_sentences(make_docs):
+    """Texts of many sizes from few sentences: n-grams are common, and most pairs share some of them."""
+    rng = np.random.default_rng(4)
+    sentences = [" ".join(f"s{k}w{w}" for w in range(8)) for k in range(12)]
+    rows = [(i, " ".join(sentences[k] for k in rng.permutation(12)[:rng.integers(1, 13)])) for i in range(150)]
+    rows += [(200 + i, " ".join(sentences[:k])) for i, k in enumerate(range(1, 13))]
+    found = {tuple(r) for r in group_similar(make_docs(rows), 3, 80, count_links=True).collect()}
+    assert found == groups_by_brute_force(rows, 3, 80)
+
+
+def test_similar_groups_with_odd_ids(make_docs):
+    """Repeated ids and missing ones: links are those to rows with an id."""
+    text = " ".join(f"w{k}" for k in range(60))
+    rows = [(1, text), (1, text), (1, "another text altogether"), (2, text + " end"), (None, text), (None, "no one else"), (3, None)]
+    found = Counter((r.doc_id, r.component_id, r.n_links) for r in group_similar(make_docs(rows), 3, 90, count_links=True).collect())
+    assert found == Counter([(1, 1, 2), (1, 1, 2), (1, 1, 0), (2, 1, 2), (None, 1, None), (None, None, None), (3, 3, 0)])
 
 
 def test_similar_groups_of_long_texts(make_docs):
@@ -57,9 +80,9 @@ def test_similar_groups_of_long_texts(make_docs):
     base = [f"t{k}" for k in range(4200)]
     texts = [base, base[:4000], base[:3700], base[1000:], base[:2000] + ["new"] + base[2000:], base[:2100], base[:2040]]
     rows = list(enumerate(map(" ".join, texts)))
-    found = {tuple(r) for r in group_similar(make_docs(rows), 3, 90).collect()}
+    found = {tuple(r) for r in group_similar(make_docs(rows), 3, 90, count_links=True).collect()}
     assert found == groups_by_brute_force(rows, 3, 90)
-    assert len({group for _, _, group in found}) == 3
+    assert len({group for _, _, group, _ in found}) == 3
 
 
 def test_shared_lines(make_docs):
@@ -177,7 +200,7 @@ def test_empty_tables(make_docs, spark):
     folder = os.environ["TOKENIZER_DIR"]
     ledger = Ledger.fresh(spark)
     ledger.update(none)
-    for result in (group_similar(none), drop_shared_lines(none), find_passages(none, benchmark), assign_shards(none),
+    for result in (group_similar(none), group_similar(none, count_links=True), drop_shared_lines(none), find_passages(none, benchmark), assign_shards(none),
                    count_tokens(none, os.path.join(folder, "byte_bpe_50k.json")), ledger.findings(none),
                    encode_texts(none, os.path.join(folder, "word_bpe_49k.json"))):
         assert result.count() == 0
