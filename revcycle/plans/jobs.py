@@ -22,6 +22,7 @@ from revcycle.plans import claims, dashboard, finance, metrics, payments, qualit
 from revcycle.session import new_run_dir
 from revcycle.sources import schemas, storage
 from revcycle.sources.tables import RawTables, raw_path
+from revcycle.streaming import file_log
 
 DEFAULT_FILL_TS = utc("2025-01-01 00:00:00")
 DEFAULT_AS_OF_TS = utc("2025-03-31 23:59:59.999999")
@@ -728,3 +729,9 @@ def reference_integrity(spark, data_dir):
     storage.write_overwrite(keys.filter("is_orphan").drop("is_orphan", "has_amount"),
                             f"{new_run_dir(spark, 'references')}/orphan_keys")
     return quality.reference_integrity(keys)
+
+
+def landing_file_log(spark, data_dir, root=None):
+    """Per landed claim file, its new, repeated, known and invalid rows; with a lasting `root`, runs go on from the last."""
+    return file_log.log_landed_files(spark, raw_path(data_dir, "claim_arrivals"), schemas.CLAIM_ARRIVALS,
+                                     RawTables(spark, data_dir).claims, root or new_run_dir(spark, "landed-files"))

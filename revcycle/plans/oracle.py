@@ -11,6 +11,7 @@ from __future__ import annotations
 from revcycle.operators import medallion
 from revcycle.plans import claims, finance, metrics, payments, refresh
 from revcycle.functions.sqltext import bucket_sort, cents, money, pct, pdate, ri, rr
+from revcycle.streaming import file_log
 
 _TIE_BREAK = ", ".join(f"{c} DESC NULLS LAST" for c in [
     "member_id", "provider_id", "claim_type", "service_date", "submit_date", "billed_amount",
@@ -1021,6 +1022,8 @@ _PRELUDED = {
 }
 
 _PLAIN = {
+    "landing_file_log": file_log.LANDING_FILE_LOG_SQL.format(denial_rate=pct(
+        "count(*) FILTER (kind = 'new' AND upper(trim(claim_status)) = 'DENIED')", "count(*) FILTER (kind = 'new')")),
     "ar_roll_forward": finance.AR_ROLL_FORWARD_SQL.format(
         month_ends=", ".join(f"'{d}'" for d in finance.month_ends("2024-12-31", "2025-07-31")), ties=_TIE_BREAK,
         submit_date=pdate("submit_date")),
