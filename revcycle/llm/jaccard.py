@@ -167,7 +167,7 @@ def _pivot_pairs(entries: DataFrame, percent: int) -> DataFrame:
 
 def _open_pairs(entries: DataFrame, groups: DataFrame, percent: int) -> DataFrame:
     """Pairs of a list that can still be similar although no pivot put them in one group."""
-    placed = entries.join(groups, "id", "left").withColumn("component", F.coalesce("component", "id"))
+    placed = entries.join(small(groups), "id", "left").withColumn("component", F.coalesce("component", "id"))
     undecided = (placed.groupBy("gram").agg(F.min("component").alias("low"), F.max("component").alias("high"))
                  .filter("low < high").select("gram"))
     left = placed.join(undecided, "gram")
