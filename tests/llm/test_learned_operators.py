@@ -92,3 +92,19 @@ def test_nothing_to_search_or_learn(spark):
     assert score_quality(docs, model).first().score == 0.5
     field = learn_languages(docs.limit(0).withColumn("lang", F.lit("x")))
     assert label_languages(docs, field).first().lang_pred == "und"
+
+
+def test_search_over_many_segments_takes_few_jobs(spark, monkeypatch):
+    monkeypatch.setattr(neighbours, "LEAST_SEGMENT", 400, raising=False)
+    rows = np.random.default_rng(6).normal(size=(3000, 32))
+    rows[100:160] = rows[7]  # more equal vectors than a result has room for
+    table = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(rows)], "vec_id long, embedding array<double>")
+    spark.sparkContext.setJobGroup("nearest", "nearest")
+    got = nearest(table, F.col("vec_id") % 50 == 0).collect()
+    assert len(spark.sparkContext.statusTracker().getJobIdsForGroup("nearest")) < 15
+    assert [r.vec_id for r in sorted(got, key=lambda r: r.rank) if r.query_id == 100] == [7, 101, 102, 103, 104]
+    unit = rows / np.linalg.norm(rows, axis=1, keepdims=True)
+    near = unit[::50] @ unit.T
+    near[np.arange(60), np.arange(0, 3000, 50)] = -2
+    fifth = np.sort(near, axis=1)[:, -5]
+    assert len(got) == 300 and sum(r.score >= fifth[r.query_id // 50] - 1e-9 for r in got) >= 0.9 * 300
