@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from revcycle.functions.dates import month_start
 from revcycle.functions.measures import DENIED, PAID, count_status, sum_cents
-from revcycle.functions.rounding import pct, round_exact
+from revcycle.functions.rounding import CENTS, cents, pct, round_exact
 
 PASS, WARN, FAIL = "PASS", "WARN", "FAIL"
 CHECK_SCHEMA = "check string, observed double, status string"
@@ -156,20 +156,22 @@ REFERENCES = [
 def key_counts(read: Callable[[str], DataFrame], references: list = REFERENCES) -> DataFrame:
     """Per reference and key: rows, their money, and whether the other table lacks the key.
 
-    Rows are added up per key before they meet the other table, so a key that
-    very many rows share counts as one row.
+    Rows and the other table's keys are added up together, in one aggregation
+    and without a join: a key that very many rows share counts as one row, and
+    a task holds each of its keys once.
     """
     parts = []
     for table, key, target, amount in references:
-        money = sum_cents(amount) if amount else F.lit(None)
-        keys = read(table).groupBy(F.col(key).alias("_key")).agg(F.count(F.lit(1)).alias("row_count"),
-                                                                 money.cast("decimal(38,2)").alias("amount"))
-        known = read(target).select(F.col(key).alias("_known")).distinct()
-        joined = keys.join(known, F.col("_key") == F.col("_known"), "left")
-        parts.append(joined.select(
+        money = cents(amount) if amount else F.lit(None).cast(CENTS)
+        rows = read(table).select(F.col(key).alias("_key"), F.lit(1).alias("_n"), money.alias("_money"), F.lit(False).alias("_known"))
+        known = read(target).select(F.col(key).alias("_key"), F.lit(0).alias("_n"), F.lit(None).cast(CENTS).alias("_money"),
+                                    F.lit(True).alias("_known"))
+        keys = rows.union(known).groupBy("_key").agg(
+            F.sum("_n").alias("row_count"), F.sum("_money").cast("decimal(38,2)").alias("amount"), F.max("_known").alias("_known"))
+        parts.append(keys.filter("row_count > 0").select(
             F.lit(table).alias("table_name"), F.lit(key).alias("key_column"), F.lit(target).alias("refers_to"),
             F.col("_key").cast("string").alias("key"), "row_count", "amount",
-            (F.col("_key").isNotNull() & F.col("_known").isNull()).alias("is_orphan"), F.lit(amount is not None).alias("has_amount")))
+            (F.col("_key").isNotNull() & ~F.col("_known")).alias("is_orphan"), F.lit(amount is not None).alias("has_amount")))
     return reduce(DataFrame.unionByName, parts)
 
 

@@ -86,3 +86,10 @@ def test_references_equal_plain_sql(spark, folder):
             f"SELECT count(*), count(*) FILTER ({key} IS NULL), count(*) FILTER ({orphan}), "
             f"count(DISTINCT {key}) FILTER ({orphan}), {money} FROM {table}").fetchone()
     assert not found
+
+
+def test_references_need_no_join(spark, data_root, capsys):
+    """A join would hold each key several times in a task: counted, known, and sorted on both sides."""
+    read = lambda name: spark.read.parquet(os.path.join(data_root, "sf0.001", f"{name}.parquet"))
+    quality.key_counts(read).explain()
+    assert "Join" not in capsys.readouterr().out
