@@ -4,7 +4,6 @@ from __future__ import annotations
 
 import json
 from dataclasses import dataclass
-from functools import lru_cache
 
 import regex
 
@@ -39,7 +38,6 @@ class Vocabulary:
         return regex.compile("(" + "|".join(map(regex.escape, names)) + ")") if names else None
 
 
-@lru_cache(maxsize=2)
 def load_vocabulary(content: str) -> Vocabulary:
     """Parse the content of a tokenizer's JSON file."""
     spec = json.loads(content)

@@ -12,6 +12,7 @@ so that it sees languages change.
 
 from __future__ import annotations
 
+import uuid
 from dataclasses import dataclass
 
 import numpy as np
@@ -21,7 +22,7 @@ from pyspark.sql import functions as F
 
 from revcycle.llm.folds import sample_per_class
 from revcycle.llm.shared import keep, rows_with_ids
-from revcycle.llm.words import Words, annotate, byte_class, find_words, run_hashes, text_slices
+from revcycle.llm.words import Words, annotate, byte_class, find_words, held_by_worker, run_hashes, text_slices
 
 # Training excerpts per language, and their length in characters.
 EXCERPTS = 1000
@@ -194,10 +195,10 @@ def label_languages(docs: DataFrame, field: LanguageField, text_col: str = "text
     text without letters, an empty or a null one is `und` with score 0.
     Columns of `docs` with the three names are replaced.
     """
-    model = docs.sparkSession.sparkContext.broadcast(field)
+    model, name = docs.sparkSession.sparkContext.broadcast(field), uuid.uuid4().hex
 
     def start():
-        field = model.value
+        field = held_by_worker(name, lambda: model.value)
 
         def label(texts: pa.Array) -> list[list]:
             names, scores, counts = [], [], []

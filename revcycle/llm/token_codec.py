@@ -10,14 +10,13 @@ from __future__ import annotations
 
 import re
 from array import array
-from functools import lru_cache
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from tokenizers import Tokenizer
 
 from revcycle.llm.bpe import SPACE, BoundedCache, Vocabulary, load_vocabulary
-from revcycle.llm.words import annotate
+from revcycle.llm.words import annotate, held_by_worker
 
 # Entries of each of a Python worker's two caches.  Words recur in many chunks, so theirs fills more slowly.
 CACHED_WORDS = 500_000
@@ -122,10 +121,9 @@ class TokenCodec:
         return " ".join(map(self.vocabulary.tokens.__getitem__, ids))
 
 
-@lru_cache(maxsize=2)
 def _codec(content: str) -> TokenCodec:
     """One per Python worker, so that its caches outlive a task."""
-    return TokenCodec(content)
+    return held_by_worker(("codec", content), lambda: TokenCodec(content))
 
 
 def encode_texts(docs: DataFrame, tokenizer_path: str, text_col: str = "text",

@@ -9,7 +9,6 @@ put together.
 from __future__ import annotations
 
 import re
-from functools import lru_cache
 from heapq import heapify, heappop, heappush
 
 import pyarrow as pa
@@ -19,7 +18,7 @@ from pyspark.sql import functions as F
 from tokenizers.pre_tokenizers import ByteLevel
 
 from revcycle.llm.bpe import SPACE, BoundedCache, Vocabulary, byte_letters, load_vocabulary
-from revcycle.llm.words import annotate
+from revcycle.llm.words import annotate, held_by_worker
 
 # Entries of each of a Python worker's two caches (words, and words with their punctuation).
 CACHED_WORDS = 400_000
@@ -91,10 +90,9 @@ class TokenCounter:
             sum(map(self._chunks.__getitem__, CHUNKS.findall(part))) for part in parts[::2])
 
 
-@lru_cache(maxsize=2)
 def _counter(content: str) -> TokenCounter:
     """One per Python worker, so that its caches outlive a task."""
-    return TokenCounter(load_vocabulary(content))
+    return held_by_worker(("counter", content), lambda: TokenCounter(load_vocabulary(content)))
 
 
 def count_tokens(docs: DataFrame, tokenizer_path: str, limit: int = 512, text_col: str = "text",

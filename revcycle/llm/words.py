@@ -130,6 +130,20 @@ def text_slices(column: pa.Array | pa.ChunkedArray,
         row = end
 
 
+_held: dict[object, object] = {}
+
+
+def held_by_worker(key: object, make: Callable[[], object]) -> object:
+    """What `make` returns, held in this Python worker until a task asks for something else.
+
+    Workers serve one job after another, so what a finished job held would take memory from the next.
+    """
+    if key not in _held:
+        _held.clear()
+        _held[key] = make()
+    return _held[key]
+
+
 def annotate(docs: DataFrame, text_col: str, start: Callable[[], Callable[[pa.Array], list]],
              new: str, carry: list[str] | None = None) -> DataFrame:
     """The columns `carry` of `docs` (default: all) plus those of the schema `new`.

@@ -4,13 +4,14 @@ from __future__ import annotations
 
 import os
 import re
+import weakref
 from collections import Counter, defaultdict
 
 import numpy as np
 import pytest
 from tokenizers import Tokenizer
 
-from revcycle.llm import jaccard
+from revcycle.llm import jaccard, words
 from revcycle.llm.decontaminate import find_passages
 from revcycle.llm.jaccard import group_similar
 from revcycle.llm.line_dedup import drop_shared_lines
@@ -204,3 +205,15 @@ def test_empty_tables(make_docs, spark):
                    count_tokens(none, os.path.join(folder, "byte_bpe_50k.json")), ledger.findings(none),
                    encode_texts(none, os.path.join(folder, "word_bpe_49k.json"))):
         assert result.count() == 0
+
+
+def test_workers_let_go_of_what_finished_work_held():
+    class Cache:
+        pass
+
+    first = words.held_by_worker("first", Cache)
+    assert words.held_by_worker("first", Cache) is first
+    gone = weakref.ref(first)
+    del first
+    words.held_by_worker("second", Cache)
+    assert gone() is None
