@@ -55,6 +55,13 @@ def load_vocabulary(content: str) -> Vocabulary:
     return Vocabulary(tokens, ids, merges, special, end)
 
 
+def without_model(content: str) -> str:
+    """The same JSON file without tokens and merges: the rules for normalizing and splitting, in little memory."""
+    spec = json.loads(content)
+    model = {**spec["model"], "vocab": {}, "merges": [], "unk_token": None}
+    return json.dumps({**spec, "added_tokens": [], "model": model})
+
+
 class BoundedCache(dict):
     """A dictionary that fills itself through `compute` and starts anew when full.
 

@@ -3,32 +3,40 @@
 A word's symbols lie in a row, and the ranks of adjacent pairs are the leaves
 of a segment tree whose nodes hold the least (rank, place) below them.  The
 root is therefore the leftmost pair of lowest rank.  A merge changes three
-leaves at most, each mended on its way to the root, until the root is empty.
+leaves at most, and the nodes above them, until the root is empty.
 """
 
 from __future__ import annotations
 
 import re
 from array import array
+from dataclasses import replace
 
 import pyarrow as pa
+import regex
 from pyspark.sql import DataFrame
 from tokenizers import Tokenizer
 
-from revcycle.llm.bpe import SPACE, BoundedCache, Vocabulary, load_vocabulary
+from revcycle.llm.bpe import SPACE, BoundedCache, Vocabulary, byte_letters, load_vocabulary, without_model
 from revcycle.llm.words import annotate, held_by_worker
 
 # Entries of each of a Python worker's two caches.  Words recur in many chunks, so theirs fills more slowly.
-CACHED_WORDS = 500_000
+CACHED_WORDS = 200_000
 
 CHUNKS = re.compile(rf"[^{SPACE}]+")
-# Words of printable ASCII (in lower case) split without the library.
+# Words of printable Latin text (in lower case) split without the library.  No Latin character below the last one
+# here is changed by normalization to composed characters.
+_LATIN = "\u024f"
 _ASCII_WORDS = re.compile(r"'s|'t|'re|'ve|'m|'ll|'d|[a-z]+|[0-9]|[^a-z0-9]+")
+_LATIN_WORDS = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d|\p{L}+|\p{N}|[^\p{L}\p{N}]+")
+_BYTE_LETTERS = dict(enumerate(byte_letters()))
 
 # A pair in the tree is one number: its rank, then its place in the word, then the merged id.
 _ID_BITS, _PLACE_BITS = 24, 32
 _ID, _PLACE = (1 << _ID_BITS) - 1, (1 << _PLACE_BITS) - 1
 _EMPTY = 1 << 100
+# Nodes below each node of the tree.  Most words have fewer pairs, so their tree is a root over its leaves.
+_FAN = 32
 
 
 def rank_pairs(merges: dict[tuple[int, int], tuple[int, int]]) -> dict[tuple[int, int], int]:
@@ -41,40 +49,34 @@ def merge_word(symbols: list[int], ranked: dict[tuple[int, int], int]) -> list[i
     pairs, find = len(symbols) - 1, ranked.get
     if pairs < 1:
         return symbols
-    leaves = 1 << (pairs - 1).bit_length()
-    tree = [_EMPTY] * (2 * leaves)
-    for i, pair in enumerate(zip(symbols, symbols[1:])):
-        if (value := find(pair)) is not None:
-            tree[leaves + i] = value + (i << _ID_BITS)
-    for node in range(leaves - 1, 0, -1):
-        a, b = tree[2 * node], tree[2 * node + 1]
-        tree[node] = a if a < b else b
+    leaves = [_EMPTY if (value := find(pair)) is None else value + (i << _ID_BITS)
+              for i, pair in enumerate(zip(symbols, symbols[1:]))]
+    tree = [leaves]
+    while len(below := tree[-1]) > _FAN:
+        tree.append([min(below[i:i + _FAN]) for i in range(0, len(below), _FAN)])
+    top, deep = tree[-1], len(tree) > 1
     after, before = [*range(1, pairs + 2)], [*range(-1, pairs)]
 
-    while (root := tree[1]) != _EMPTY:
-        left = root >> _ID_BITS & _PLACE
-        right = after[left]
-        symbols[left], symbols[right] = root & _ID, -1
+    while (root := min(top)) != _EMPTY:
+        left, merged = root >> _ID_BITS & _PLACE, root & _ID
+        right, ahead = after[left], before[left]
+        symbols[left], symbols[right] = merged, -1
         after[left] = beyond = after[right]
+        value = None
         if beyond <= pairs:
             before[beyond] = left
-        for place in (right, left, before[left]):
-            if place < 0 or place >= pairs:
-                continue
-            value, follower = _EMPTY, after[place]
-            if place != right and follower <= pairs:
-                value = find((symbols[place], symbols[follower]))
-                value = _EMPTY if value is None else value + (place << _ID_BITS)
-            node = leaves + place
-            tree[node] = value
-            while node > 1:
-                other = tree[node ^ 1]
-                if other < value:
-                    value = other
-                node >>= 1
-                if tree[node] == value:
-                    break
-                tree[node] = value
+            leaves[right] = _EMPTY
+            value = find((merged, symbols[beyond]))
+        leaves[left] = _EMPTY if value is None else value + (left << _ID_BITS)
+        if ahead >= 0:
+            value = find((symbols[ahead], merged))
+            leaves[ahead] = _EMPTY if value is None else value + (ahead << _ID_BITS)
+        if deep:
+            for place in {right, left, ahead}:
+                if 0 <= place < pairs:
+                    for below, above in zip(tree, tree[1:]):
+                        place //= _FAN
+                        above[place] = min(below[place * _FAN:(place + 1) * _FAN])
     return [s for s in symbols if s >= 0]
 
 
@@ -86,11 +88,12 @@ class TokenCodec:
     """
 
     def __init__(self, content: str, cached_words: int = CACHED_WORDS):
-        self.vocabulary: Vocabulary = load_vocabulary(content)
-        rules = Tokenizer.from_str(content)
+        vocabulary = load_vocabulary(content)
+        self._ranked = rank_pairs(vocabulary.merges)
+        self.vocabulary: Vocabulary = replace(vocabulary, merges={})  # the ranked pairs take their place
+        rules = Tokenizer.from_str(without_model(content))
         self._normalize = rules.normalizer.normalize_str
         self._split = rules.pre_tokenizer.pre_tokenize_str
-        self._ranked = rank_pairs(self.vocabulary.merges)
         self._special = self.vocabulary.special_pattern()
         self._words = BoundedCache(self._encode_word, cached_words)
         self._chunks = BoundedCache(self._encode_chunk, cached_words)
@@ -101,8 +104,13 @@ class TokenCodec:
         return array("I", merge_word(symbols, self._ranked)).tobytes()
 
     def _encode_chunk(self, chunk: str) -> bytes:
-        if chunk.isascii() and chunk.isprintable():
-            return b"".join(map(self._words.__getitem__, _ASCII_WORDS.findall(chunk.lower())))
+        if chunk.isprintable() and max(chunk) <= _LATIN:
+            if chunk.isascii():
+                words = _ASCII_WORDS.findall(chunk.lower())
+            else:
+                words = [word.encode().decode("latin-1").translate(_BYTE_LETTERS)
+                         for word in _LATIN_WORDS.findall(chunk.lower())]
+            return b"".join(map(self._words.__getitem__, words))
         return b"".join(self._words[word] for word, _ in self._split(self._normalize(chunk)))
 
     def encode(self, text: str) -> array:

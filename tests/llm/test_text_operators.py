@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 import re
+import tracemalloc
 import weakref
 from collections import Counter, defaultdict
 
@@ -11,7 +12,7 @@ import numpy as np
 import pytest
 from tokenizers import Tokenizer
 
-from revcycle.llm import jaccard, words
+from revcycle.llm import jaccard, token_codec, words
 from revcycle.llm.decontaminate import find_passages
 from revcycle.llm.jaccard import group_similar
 from revcycle.llm.line_dedup import drop_shared_lines
@@ -217,3 +218,37 @@ def test_workers_let_go_of_what_finished_work_held():
     del first
     words.held_by_worker("second", Cache)
     assert gone() is None
+
+
+def test_token_codec_stays_small_however_many_words_it_meets():
+    with open(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"), encoding="utf-8") as file:
+        content = file.read()
+    tracemalloc.start()
+    try:
+        codec = token_codec.TokenCodec(content)
+        for i in range(0, 450_000, 1000):
+            codec.encode(" ".join(map(str, range(i, i + 1000))))
+        held = tracemalloc.get_traced_memory()[0]
+    finally:
+        tracemalloc.stop()
+    assert held < 50 << 20
+
+
+def test_latin_words_are_encoded_as_the_library_does():
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    with open(path, encoding="utf-8") as file:
+        codec = token_codec.TokenCodec(file.read())
+    library = Tokenizer.from_file(path)
+    for letter in map(chr, range(0x21, 0x252)):
+        text = f"{letter} a{letter}b {letter}{letter}1 \u00c9{letter}'s '{letter} !{letter}\u00e9 {letter}\u0301"
+        assert codec.encode(text).tolist() == library.encode(text, add_special_tokens=False).ids
+
+
+def test_long_words_merge_as_the_library_does():
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    with open(path, encoding="utf-8") as file:
+        codec = token_codec.TokenCodec(file.read())
+    library = Tokenizer.from_file(path)
+    for size in (31, 32, 33, 34, 65, 1025, 1100):
+        text = ("etaoinshrdlu" * size)[::7][:size]
+        assert codec.encode(text).tolist() == library.encode(text, add_special_tokens=False).ids
